@@ -308,3 +308,66 @@ def validate_fences(fences: DataFrame) -> DataFrame:
     errs = fence_errors(F.col("boundary"), F.col("fence_type"), F.col("buffer_zone_meters"),
                         F.col("notification_delay_seconds"))
     return fences.select("fence_id", (F.size(errs) == 0).alias("is_valid"), errs.alias("errors"))
+
+
+def _rule_rows(df: DataFrame, rules: list[Rule], suite: str) -> DataFrame:
+    return check_rows(df, rules, suite).select(F.lit(suite).alias("suite"), "rule_id", "success")
+
+
+def _const(spark, suite: str, rule_id: str, ok: bool) -> DataFrame:
+    return spark.createDataFrame([(suite, rule_id, ok)], "suite string, rule_id string, success boolean")
+
+
+def run_quality_suites(telemetry: DataFrame, entities: DataFrame, alerts: DataFrame, as_of: dt.datetime,
+                       good_rate: float = 0.9) -> DataFrame:
+    """Run the telemetry (16 rules), entity (9) and alert (7) suites over whole
+    tables. One row per suite with its pass rate and success, and an overall
+    row with the share of suites passing, the mean pass rate and advice."""
+    spark = telemetry.sparkSession
+    tel_rows = [Rule(f"not_null_{c}", c, "not_null") for c in ["timestamp", "sensor_id", "entity_id", "location"]] + [
+        Rule("temperature_range", "temperature", "between", -10, 50),
+        Rule("battery_range", "battery_level", "between", 0, 100),
+        Rule("signal_range", "signal_strength", "between", -120, -30),
+        Rule("quality_range", "data_quality_score", "between", 0, 1),
+        Rule("heart_rate_range", "metrics", "json_between", 40, 200, key="heart_rate"),
+        Rule("activity_range", "metrics", "json_between", 0, 10, key="activity_level"),
+        Rule("steps_range", "metrics", "json_between", 0, 50000, key="step_count"),
+    ]
+    table = check_table(telemetry, entities, as_of)
+    tel = _rule_rows(telemetry, tel_rows, "telemetry").unionByName(
+        table.filter(F.col("rule_id").isin("t1", "t2", "t3", "t4", "t5"))
+        .select(F.lit("telemetry").alias("suite"), "rule_id", "success"))
+    ent_rows = [Rule("not_null_id", "id", "not_null"), Rule("not_null_farm_id", "farm_id", "not_null"),
+                Rule("not_null_entity_type", "entity_type", "not_null"),
+                Rule("not_null_entity_metadata", "entity_metadata", "not_null"),
+                Rule("not_null_entity_metadata_again", "entity_metadata", "not_null"),
+                Rule("entity_type_set", "entity_type", "in_set", values=["livestock", "aquaculture", "equipment"]),
+                Rule("farm_id_pattern", "farm_id", "regex", pattern="^FARM_[A-Z0-9]{6,12}$")]
+    recent = entities.withColumn("__old", F.col("created_at") < F.lit(as_of - dt.timedelta(days=365)).cast("timestamp"))
+    ent = _rule_rows(entities, ent_rows, "entities").unionByName(
+        recent.agg(F.count_if("__old").alias("n")).select(F.lit("entities").alias("suite"),
+                                                           F.lit("created_recently").alias("rule_id"),
+                                                           (F.col("n") == 0).alias("success"))).unionByName(
+        table.filter(F.col("rule_id") == "t6").select(F.lit("entities").alias("suite"), F.lit("id_unique").alias("rule_id"),
+                                                      "success"))
+    al_rows = [Rule(f"not_null_{c}", c, "not_null") for c in ["id", "entity_id", "alert_type", "severity"]] + [
+        Rule("severity_set", "severity", "in_set", values=["low", "medium", "high", "critical"]),
+        Rule("resolved_after_created", "resolved_at", "column_ge", other="alert_timestamp")]
+    ts_ok = isinstance(alerts.schema["alert_timestamp"].dataType, T.TimestampType)
+    al = _rule_rows(alerts, al_rows, "health_alerts").unionByName(_const(spark, "health_alerts", "created_is_time", ts_ok))
+    rules = tel.unionByName(ent).unionByName(al)
+    per = rules.groupBy("suite").agg(F.count(F.lit(1)).alias("rules"), F.count_if("success").alias("passed")) \
+        .withColumn("pass_rate", F.col("passed") / F.col("rules")) \
+        .withColumn("success", F.col("passed") == F.col("rules"))
+    overall = per.agg(F.count(F.lit(1)).alias("rules"), F.count_if("success").alias("passed"),
+                      F.avg("pass_rate").alias("mean_rate")) \
+        .select(F.lit("overall").alias("suite"), "rules", "passed", (F.col("passed") / F.col("rules")).alias("pass_rate"),
+                (F.col("passed") == F.col("rules")).alias("success"), "mean_rate")
+    advice = F.when(~F.col("success"), "investigate_failed_expectations") \
+        .when(F.col("pass_rate") < good_rate, "improve_data_quality")
+    overall_advice = F.when(F.col("mean_rate") < good_rate, "improve_data_quality") \
+        .when(~F.col("success"), "investigate_failed_expectations")
+    return per.select("suite", "rules", "passed", "pass_rate", "success", advice.alias("advice"),
+                      F.col("pass_rate").alias("mean_pass_rate")) \
+        .unionByName(overall.select("suite", "rules", "passed", "pass_rate", "success", overall_advice.alias("advice"),
+                                    F.col("mean_rate").alias("mean_pass_rate")))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from herdlens.functions.fields import parse_doc, with_metadata, as_double
-from herdlens.session import broadcast_if_small, path_exists
+from herdlens.session import broadcast_if_small, cut_lineage, path_exists
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None,
@@ -166,7 +166,7 @@ def upsert_by_key(target: DataFrame, incoming: DataFrame, keys: list[str], updat
 
 
 def compact_partitions(spark: SparkSession, path: str, as_of: dt.datetime, older_than_days: int = 7,
-                       date_col: str = "date", files_per_partition: int = 1) -> DataFrame:
+                       date_col: str = "date", files_per_partition: int = 1, staging: str | None = None) -> DataFrame:
     """Rewrite day partitions older than the cutoff as few files grouped by
     entity and sorted by (timestamp, sensor_id); rows are unchanged.
 
@@ -178,7 +178,9 @@ def compact_partitions(spark: SparkSession, path: str, as_of: dt.datetime, older
     table = spark.read.parquet(path)
     old = table.filter(F.col(date_col) < F.lit(str(cutoff)).cast("date"))
     counts = old.groupBy(date_col).agg(F.count(F.lit(1)).alias("row_count"))
-    staged = f"{path.rstrip('/')}/_compact_staging"
+    # Materialise the counts before any file is replaced.
+    counts = cut_lineage(counts)
+    staged = staging or f"{path.rstrip('/')}/_compact_staging"
     (old.repartition(files_per_partition, F.col(date_col), F.col("entity_id"))
      .sortWithinPartitions(date_col, "entity_id", "timestamp", "sensor_id")
      .write.mode("overwrite").partitionBy(date_col).parquet(staged))
@@ -186,6 +188,7 @@ def compact_partitions(spark: SparkSession, path: str, as_of: dt.datetime, older
     # Switch: dynamic overwrite replaces exactly the rewritten partitions.
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     rewritten.select(*table.columns).write.mode("overwrite").partitionBy(date_col).parquet(path)
+    spark.catalog.clearCache()
     return counts.select(F.col(date_col).alias("date"), "row_count")
 
 
