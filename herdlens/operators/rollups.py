@@ -65,33 +65,36 @@ def time_rollup(df: DataFrame, width: str, keys: list[str], aggs: list[Column],
     return df.groupBy(*keys, bucket(time_col, width).alias("bucket")).agg(*aggs)
 
 
-HOURLY_AGGS = [
-    F.count(F.lit(1)).alias("reading_count"),
-    F.avg("temperature").alias("avg_temperature"),
-    F.min("temperature").alias("min_temperature"),
-    F.max("temperature").alias("max_temperature"),
-    F.avg("battery_level").alias("avg_battery"),
-    F.avg("data_quality_score").alias("avg_quality"),
-]
-
-DAILY_AGGS = [
-    F.count(F.lit(1)).alias("reading_count"),
-    F.avg("temperature").alias("avg_temperature"),
-    F.min("temperature").alias("min_temperature"),
-    F.max("temperature").alias("max_temperature"),
-    F.avg("battery_level").alias("avg_battery"),
-    F.count_if(F.col("is_anomaly")).alias("anomaly_count"),
-]
+def hourly_aggs() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("reading_count"),
+        F.avg("temperature").alias("avg_temperature"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.avg("battery_level").alias("avg_battery"),
+        F.avg("data_quality_score").alias("avg_quality"),
+    ]
+
+
+def daily_aggs() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("reading_count"),
+        F.avg("temperature").alias("avg_temperature"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.avg("battery_level").alias("avg_battery"),
+        F.count_if(F.col("is_anomaly")).alias("anomaly_count"),
+    ]
 
 
 def rollup_hourly(readings: DataFrame) -> DataFrame:
     """Per entity and UTC hour: count, temperature mean/min/max, mean battery and quality."""
-    return time_rollup(readings, "hour", ["entity_id"], HOURLY_AGGS)
+    return time_rollup(readings, "hour", ["entity_id"], hourly_aggs())
 
 
 def rollup_daily(readings: DataFrame) -> DataFrame:
     """Per entity and UTC day: count, temperature mean/min/max, mean battery, anomalies."""
-    return time_rollup(readings, "day", ["entity_id"], DAILY_AGGS)
+    return time_rollup(readings, "day", ["entity_id"], daily_aggs())
 
 
 def widen_to_hours(since: dt.datetime, until: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
