@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from herdlens.session import broadcast_if_small
+from herdlens.session import broadcast_if_small, cut_lineage
 
 
 @dataclass(frozen=True)
@@ -139,32 +139,40 @@ def _resize_bilinear(img: np.ndarray, size: int) -> np.ndarray:
     return (a * (1 - wx) + b * wx) * (1 - wy) + (c * (1 - wx) + d * wx) * wy
 
 
-def _prepare_batches(size: int):
+def _prepare_batches(size: int, keep_tensor: bool):
     import hashlib
 
     mean = np.array(IMAGE_MEAN, dtype=np.float64)
     std = np.array(IMAGE_STD, dtype=np.float64)
+    cell = size // POOL_GRID
+    schema = pa.schema([("origin", pa.string()), ("pixel_hash", pa.string()), ("tensor", pa.list_(pa.float32())),
+                        ("features", pa.list_(pa.float64()))])
 
     def run(batches):
         for batch in batches:
+            images = batch.column("image")
             origin, hashes, tensors, feats = [], [], [], []
-            for row in batch.to_pylist():
-                im = row["image"]
+            for i in range(len(images)):
+                im = images[i].as_py()
                 h, w, c = im["height"], im["width"], im["nChannels"]
-                arr = np.frombuffer(im["data"], dtype=np.uint8).reshape(h, w, c).astype(np.float64)
-                rgb = arr[:, :, [2, 1, 0]] if c >= 3 else np.repeat(arr[:, :, :1], 3, axis=2)
-                rgb8 = rgb.astype(np.uint8)
-                out = (_resize_bilinear(rgb, size) / 255.0 - mean) / std
+                arr = np.frombuffer(im["data"], dtype=np.uint8).reshape(h, w, c)
+                rgb8 = arr[:, :, [2, 1, 0]] if c >= 3 else np.repeat(arr[:, :, :1], 3, axis=2)
+                out = (_resize_bilinear(rgb8.astype(np.float64), size) / 255.0 - mean) / std
                 origin.append(im["origin"])
-                hashes.append(hashlib.sha256(rgb8.tobytes()).hexdigest())
-                tensors.append(out.transpose(2, 0, 1).astype(np.float32).ravel().tolist())
-                cell = size // POOL_GRID
+                hashes.append(hashlib.sha256(np.ascontiguousarray(rgb8).tobytes()).hexdigest())
+                if keep_tensor:
+                    tensors.append(out.transpose(2, 0, 1).astype(np.float32).ravel())
                 lum = out.mean(axis=2)[:cell * POOL_GRID, :cell * POOL_GRID]
-                feats.append(lum.reshape(POOL_GRID, cell, POOL_GRID, cell).mean(axis=(1, 3)).ravel().tolist())
-            yield pa.RecordBatch.from_pydict(
-                {"origin": origin, "pixel_hash": hashes, "tensor": tensors, "features": feats},
-                schema=pa.schema([("origin", pa.string()), ("pixel_hash", pa.string()),
-                                  ("tensor", pa.list_(pa.float32())), ("features", pa.list_(pa.float64()))]))
+                feats.append(lum.reshape(POOL_GRID, cell, POOL_GRID, cell).mean(axis=(1, 3)).ravel())
+            n = len(origin)
+            tensor_len = 3 * size * size if keep_tensor else 0
+            flat_t = np.concatenate(tensors) if tensors else np.zeros(0, dtype=np.float32)
+            t_arr = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * tensor_len), pa.array(flat_t))
+            flat_f = np.concatenate(feats) if feats else np.zeros(0)
+            f_arr = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * POOL_GRID * POOL_GRID),
+                                             pa.array(flat_f))
+            yield pa.RecordBatch.from_arrays([pa.array(origin, pa.string()), pa.array(hashes, pa.string()), t_arr, f_arr],
+                                             schema=schema)
     return run
 
 
@@ -177,7 +185,7 @@ def image_problems(image: Column) -> Column:
     return F.when(undecodable, "undecodable").when(tiny, "too_small")
 
 
-def prepare_images(images: DataFrame, size: int = 224) -> tuple[DataFrame, DataFrame]:
+def prepare_images(images: DataFrame, size: int = 224, keep_tensor: bool = True) -> tuple[DataFrame, DataFrame]:
     """(prepared, set_aside): RGB pixel hash, a normalised CHW tensor and an
     8 x 8 mean-pooled feature vector per usable image; undecodable and tiny
     images set aside with a reason.
@@ -188,7 +196,7 @@ def prepare_images(images: DataFrame, size: int = 224) -> tuple[DataFrame, DataF
     aside = tagged.filter(F.col("__why").isNotNull()).select(F.col("image.origin").alias("origin"),
                                                              F.col("__why").alias("reason"))
     ok = tagged.filter(F.col("__why").isNull()).select("image")
-    prepared = ok.mapInArrow(_prepare_batches(size), PREPARED)
+    prepared = ok.mapInArrow(_prepare_batches(size, keep_tensor), PREPARED)
     return prepared, aside
 
 
@@ -210,3 +218,31 @@ def prediction_stats(predictions: DataFrame, start, end, labels: DataFrame | Non
     if labels is not None:
         out = out.join(broadcast_if_small(labels), "predicted_class", "left")
     return out
+
+
+def classify_images(images: DataFrame, model: LinearModel, store: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Prepare images, score each distinct pixel content once with ``model``
+    over the pooled features, and return (prediction log, set-aside images,
+    new store rows). The log has origin, pixel_hash, class, confidence,
+    model version and whether the result was reused."""
+    prepared, aside = prepare_images(images, keep_tensor=False)
+    # Preparation is the expensive step; checkpoint its small output once so
+    # the scoring and the join back both read it without recomputing.
+    keyed = cut_lineage(prepared.select("origin", "pixel_hash", F.col("features").alias("embedding")))
+    firsts = keyed.groupBy("pixel_hash").agg(F.min("origin").alias("__first"), F.first("embedding").alias("embedding"))
+    todo = firsts
+    if store is not None:
+        known = store.filter(F.col("model_version") == model.version).select("pixel_hash").distinct()
+        todo = firsts.join(known, "pixel_hash", "left_anti")
+    fresh = score_batch(todo, model, keep=["pixel_hash"])
+    results = fresh if store is None else fresh.unionByName(
+        store.filter(F.col("model_version") == model.version).select(*fresh.columns))
+    j = keyed.join(firsts.select("pixel_hash", "__first"), "pixel_hash").join(results, "pixel_hash")
+    reused = F.col("origin") != F.col("__first")
+    if store is not None:
+        stored = store.filter(F.col("model_version") == model.version).select("pixel_hash").distinct() \
+            .withColumn("__stored", F.lit(True))
+        j = j.join(stored, "pixel_hash", "left")
+        reused = reused | F.coalesce("__stored", F.lit(False))
+    log = j.select("origin", "pixel_hash", "predicted_class", "confidence", "model_version", reused.alias("cache_hit"))
+    return log, aside, fresh

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from herdlens.operators import geo as GO
 from herdlens.operators.quality import validate_fences as validate_fences_op
-from herdlens.sources.tables import Tables
+from herdlens.session import scratch_path
+from herdlens.sources.tables import Tables, read_table, table_path
+from herdlens.streaming import fences as SF
 
 AS_OF = dt.datetime(2024, 4, 1)
 
@@ -94,3 +96,17 @@ def fence_monitoring(spark: SparkSession, root: str) -> DataFrame:
     graded, with confidence, after the per-fence alert delay."""
     t = Tables(spark, root)
     return kept_violations(t).select(*GO.VIOLATION_COLUMNS, "confidence_score")
+
+
+def stream_fence_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Run the live fence monitor over the stored fixes as a stream and return
+    the alerts it keeps (violations with confidence after each fence's delay)."""
+    run = scratch_path(spark, "fence-stream")
+    path = table_path(root, "fixes")
+    head, _, name = path.rpartition("/")
+    fixes = spark.readStream.schema(read_table(spark, root, "fixes").schema).parquet(f"{head}/[{name[0]}]{name[1:]}")
+    q = SF.start_fence_alerts(spark, fixes, lambda s: read_table(s, root, "entities"),
+                              lambda s: read_table(s, root, "fences"), f"{run}/fixes", f"{run}/alerts",
+                              f"{run}/checkpoint")
+    q.awaitTermination()
+    return SF.read_alerts(spark, f"{run}/alerts")
