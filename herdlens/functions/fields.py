@@ -33,10 +33,20 @@ def text_struct(keys: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(k, T.StringType(), True) for k in keys])
 
 
-def parse_doc(col: Column | str, keys: Iterable[str]) -> Column:
-    """Parse a JSON object into a struct of text fields (NULL for malformed text)."""
+CORRUPT_FIELD = "__corrupt"
+
+
+def parse_doc(col: Column | str, keys: Iterable[str], keep_corrupt: bool = False) -> Column:
+    """Parse a JSON object into a struct of text fields (NULL fields for malformed text).
+
+    With ``keep_corrupt`` the struct also has ``__corrupt``, holding the raw text
+    when it is not a JSON object (truncated, an array, a bare value).
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(c, text_struct(keys))
+    if not keep_corrupt:
+        return F.from_json(c, text_struct(keys))
+    return F.from_json(c, text_struct([*keys, CORRUPT_FIELD]),
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
 def as_double(text: Column) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdlens.functions.fields import as_double, parse_doc
+from herdlens.functions.fields import CORRUPT_FIELD, as_double, parse_doc
 from herdlens.session import broadcast_if_small
 from herdlens.streaming.parse import ISO_UTC
 
@@ -26,8 +26,8 @@ def ingest_payloads(messages: DataFrame, sensors: DataFrame) -> tuple[DataFrame,
     """(telemetry rows, rejects). Messages whose value is not a JSON object with a
     device_id and an ISO-8601 UTC timestamp are not considered."""
     v = F.col("value")
-    is_object = F.try_parse_json(v).isNotNull() & F.ltrim(v).startswith("{")
-    p = messages.filter(is_object).withColumn("__p", parse_doc(v, PAYLOAD_KEYS))
+    p = messages.withColumn("__p", parse_doc(v, PAYLOAD_KEYS, keep_corrupt=True)) \
+        .filter(v.isNotNull() & F.col(f"__p.{CORRUPT_FIELD}").isNull())
     ts_text = F.col("__p.timestamp")
     p = p.withColumn("__ts", F.when(ts_text.rlike(ISO_UTC), ts_text.try_cast("timestamp"))) \
         .filter(F.col("__p.device_id").isNotNull() & F.col("__ts").isNotNull())

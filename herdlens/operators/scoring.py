@@ -46,32 +46,46 @@ def eligible(vec: Column, dim: int) -> Column:
     return vec.isNotNull() & (F.size(vec) == dim) & ~bad
 
 
-def logits(vec: Column, model: LinearModel) -> Column:
-    w = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in model.weights])
-    x = F.transform(vec, lambda v: v.cast("double"))
-    return F.transform(w, lambda row: F.aggregate(F.zip_with(x, row, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v))
+def _softmax_scorer(model: LinearModel, vector_col: str, keep: list[str], with_probabilities: bool):
+    """Arrow-batch scorer: one matrix product per batch in NumPy."""
+    w = np.asarray(model.weights, dtype=np.float64)
 
-
-def softmax_columns(lg: Column) -> tuple[Column, Column, Column]:
-    """(probabilities, best class with ties to the smallest, its probability)."""
-    m = F.array_max(lg)
-    ex = F.transform(lg, lambda v: F.exp(v - m))
-    total = F.aggregate(ex, F.lit(0.0), lambda s, v: s + v)
-    probs = F.transform(ex, lambda v: v / total)
-    best = (F.array_position(lg, m) - 1).cast("int")
-    return probs, best, F.get(probs, best)
+    def run(batches):
+        for batch in batches:
+            vec = batch.column(vector_col)
+            n = len(vec)
+            flat = vec.flatten().to_numpy(zero_copy_only=False).astype(np.float64) if n else np.zeros(0)
+            x = flat.reshape(n, model.dim)
+            lg = x @ w.T
+            m = lg.max(axis=1, keepdims=True) if n else np.zeros((0, 1))
+            ex = np.exp(lg - m)
+            probs = ex / ex.sum(axis=1, keepdims=True)
+            best = lg.argmax(axis=1) if n else np.zeros(0, dtype=np.int64)
+            conf = probs[np.arange(n), best] if n else np.zeros(0)
+            cols = [batch.column(c) for c in keep]
+            cols += [pa.array(best.astype(np.int32)), pa.array(conf.astype(np.float64)),
+                     pa.array([model.version] * n, pa.string())]
+            if with_probabilities:
+                cols.append(pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * model.classes),
+                                                     pa.array(probs.ravel())))
+            yield pa.RecordBatch.from_arrays(cols, names=[*keep, "predicted_class", "confidence", "model_version",
+                                                          *(["probabilities"] if with_probabilities else [])])
+    return run
 
 
 def score_batch(df: DataFrame, model: LinearModel, vector_col: str = "embedding", keep: list[str] | None = None,
                 with_probabilities: bool = False) -> DataFrame:
-    """Best class, confidence and model version of every eligible vector."""
+    """Best class (ties to the smallest), its softmax probability and the model
+    version of every eligible vector. Scoring runs as one NumPy matrix product
+    per Arrow batch on the executors; results do not depend on batch size."""
     keep = keep or []
-    s = df.filter(eligible(F.col(vector_col), model.dim)).withColumn("__lg", logits(F.col(vector_col), model))
-    probs, best, conf = softmax_columns(F.col("__lg"))
-    cols = [*keep, best.alias("predicted_class"), conf.alias("confidence"), F.lit(model.version).alias("model_version")]
+    s = df.filter(eligible(F.col(vector_col), model.dim)).select(*keep, vector_col)
+    fields = [s.schema[c] for c in keep] + [
+        T.StructField("predicted_class", T.IntegerType()), T.StructField("confidence", T.DoubleType()),
+        T.StructField("model_version", T.StringType())]
     if with_probabilities:
-        cols.append(probs.alias("probabilities"))
-    return s.select(*cols)
+        fields.append(T.StructField("probabilities", T.ArrayType(T.DoubleType())))
+    return s.mapInArrow(_softmax_scorer(model, vector_col, keep, with_probabilities), T.StructType(fields))
 
 
 def score_unseen(df: DataFrame, model: LinearModel, store: DataFrame | None = None, id_col: str = "vec_id",
