@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdlens.operators.sequences import context_order, partition_keys, real_rows, with_context
 from herdlens.operators.staging import CYCLE_PI, category_columns
 
 ROLL_ROWS = 12
@@ -22,36 +23,45 @@ TIE_COLUMNS = ["metrics", "location", "temperature", "battery_level", "signal_st
 
 def reading_order(df: DataFrame) -> list[Column]:
     """Deterministic order of an entity's readings: time, sensor, then the other
-    stored columns with NULLs first."""
-    extra = [F.col(c).asc_nulls_first() for c in TIE_COLUMNS if c in df.columns]
-    return [F.col("timestamp").asc_nulls_first(), F.col("sensor_id").asc_nulls_first(), *extra]
+    stored columns (ascending, NULLs first)."""
+    return [F.col("timestamp"), F.col("sensor_id"), *[F.col(c) for c in TIE_COLUMNS if c in df.columns]]
 
 
-def rolling_features(readings: DataFrame, rows: int = ROLL_ROWS) -> DataFrame:
-    """Heart rate mean and deviation, activity mean and max, temperature mean and
-    steps sum over the entity's current and previous ``rows - 1`` readings."""
-    w = Window.partitionBy("entity_id").orderBy(*reading_order(readings)).rowsBetween(-(rows - 1), 0)
-    return readings.select(
+def _sequence_windows(readings: DataFrame, rows: int, offset: int, with_lag: bool) -> DataFrame:
+    order = reading_order(readings)
+    ctx = with_context(readings, ["entity_id"], order, lookback=max(rows - 1, offset))
+    w = Window.partitionBy(*partition_keys(["entity_id"])).orderBy(*context_order(order))
+    roll = w.rowsBetween(-(rows - 1), 0)
+    out = ctx.select(
         "*",
-        F.avg("heart_rate").over(w).alias("hr_mean_12"),
-        F.stddev_samp("heart_rate").over(w).alias("hr_std_12"),
-        F.avg("activity_level").over(w).alias("activity_mean_12"),
-        F.max("activity_level").over(w).alias("activity_max_12"),
-        F.avg("temperature").over(w).alias("temperature_mean_12"),
-        F.sum("step_count").over(w).alias("steps_sum_12"),
+        F.avg("heart_rate").over(roll).alias("hr_mean_12"),
+        F.stddev_samp("heart_rate").over(roll).alias("hr_std_12"),
+        F.avg("activity_level").over(roll).alias("activity_mean_12"),
+        F.max("activity_level").over(roll).alias("activity_max_12"),
+        F.avg("temperature").over(roll).alias("temperature_mean_12"),
+        F.sum("step_count").over(roll).alias("steps_sum_12"),
+        *([F.lag("heart_rate", offset).over(w).alias("hr_lag_4"),
+           F.lag("activity_level", offset).over(w).alias("activity_lag_4"),
+           F.lag("temperature", offset).over(w).alias("temperature_lag_4")] if with_lag else []),
     )
+    return real_rows(out)
 
 
-def lag_features(rolled: DataFrame, offset: int = LAG_ROWS) -> DataFrame:
-    """Values ``offset`` readings back, changes since, a heart-rate z-score and
-    an activity ratio against the rolling means (zero divisors give NULL)."""
-    w = Window.partitionBy("entity_id").orderBy(*reading_order(rolled))
-    out = rolled.select(
-        "*",
-        F.lag("heart_rate", offset).over(w).alias("hr_lag_4"),
-        F.lag("activity_level", offset).over(w).alias("activity_lag_4"),
-        F.lag("temperature", offset).over(w).alias("temperature_lag_4"),
-    )
+def rolling_features(readings: DataFrame, rows: int = ROLL_ROWS) -> DataFrame:
+    """Heart rate mean and deviation, activity mean and max, temperature mean and
+    steps sum over the entity's current and previous ``rows - 1`` readings.
+
+    Hot entities are split into time chunks that carry the rows before them,
+    so no entity has to fit in one task.
+    """
+    return _sequence_windows(readings, rows, LAG_ROWS, with_lag=False)
+
+
+def lag_features(readings: DataFrame, rows: int = ROLL_ROWS, offset: int = LAG_ROWS) -> DataFrame:
+    """Rolling statistics plus values ``offset`` readings back, changes since, a
+    heart-rate z-score and an activity ratio against the rolling means (zero
+    divisors give NULL). All windows share one shuffle and sort."""
+    out = _sequence_windows(readings, rows, offset, with_lag=True)
     return out.select(
         "*",
         (F.col("heart_rate") - F.col("hr_lag_4")).alias("hr_change"),
@@ -94,4 +104,4 @@ def ml_feature_table(readings: DataFrame) -> DataFrame:
         F.when((hour >= 22) | (hour <= 6), 1).otherwise(0).alias("is_night"),
         *category_columns(F.col("age_months"), F.col("weight_kg"), F.col("signal_strength"), F.col("battery_level")),
     )
-    return lag_features(rolling_features(base)).select(*ML_COLUMNS)
+    return lag_features(base).select(*ML_COLUMNS)

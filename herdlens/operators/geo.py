@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from herdlens.functions import geometry as G
 from herdlens.operators.quality import fence_errors
+from herdlens.operators.sequences import context_order, partition_keys, real_rows, with_context
 from herdlens.session import broadcast_if_small
 
 DEFAULT_BUFFER_M = 10.0
@@ -173,10 +174,16 @@ def track_order(df: DataFrame) -> list[Column]:
 
 
 def with_previous_fix(fixes: DataFrame) -> DataFrame:
-    """Each fix with its predecessor's position and time in the entity's track."""
-    w = Window.partitionBy("entity_id").orderBy(*track_order(fixes))
-    return fixes.select("*", F.lag("latitude").over(w).alias("prev_lat"), F.lag("longitude").over(w).alias("prev_lon"),
-                        F.lag("timestamp").over(w).alias("prev_time"))
+    """Each fix with its predecessor's position and time in the entity's track.
+
+    Very long tracks are cut into time chunks that carry their previous fix.
+    """
+    order = track_order(fixes)
+    ctx = with_context(fixes, ["entity_id"], order, lookback=1)
+    w = Window.partitionBy(*partition_keys(["entity_id"])).orderBy(*context_order(order))
+    out = ctx.select("*", F.lag("latitude").over(w).alias("prev_lat"), F.lag("longitude").over(w).alias("prev_lon"),
+                     F.lag("timestamp").over(w).alias("prev_time"))
+    return real_rows(out)
 
 
 def segment_columns() -> list[Column]:

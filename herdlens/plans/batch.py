@@ -69,21 +69,20 @@ def feature_readings(telemetry: DataFrame, entities: DataFrame) -> DataFrame:
     return with_metrics(r, FEATURE_KEYS)
 
 
-def _rolled(t: Tables) -> DataFrame:
-    r = livestock_readings(t.telemetry, t.entities, ["heart_rate", "activity_level", "step_count"])
-    return X.rolling_features(r)
+def _sequence_readings(t: Tables) -> DataFrame:
+    return livestock_readings(t.telemetry, t.entities, ["heart_rate", "activity_level", "step_count"])
 
 
 def rolling_features(spark: SparkSession, root: str) -> DataFrame:
     """12-reading rolling statistics of every livestock reading."""
-    return _rolled(Tables(spark, root)).select(
+    return X.rolling_features(_sequence_readings(Tables(spark, root))).select(
         "entity_id", "timestamp", "sensor_id", "hr_mean_12", "hr_std_12", "activity_mean_12",
         "activity_max_12", "temperature_mean_12", "steps_sum_12")
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
     """Values 4 readings back, changes, heart-rate z-score and activity ratio."""
-    return X.lag_features(_rolled(Tables(spark, root))).select(
+    return X.lag_features(_sequence_readings(Tables(spark, root))).select(
         "entity_id", "timestamp", "sensor_id", "hr_lag_4", "activity_lag_4", "temperature_lag_4",
         "hr_change", "activity_change", "temperature_change", "hr_zscore", "activity_ratio")
 

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from herdlens.operators.sequences import context_order, partition_keys, real_rows, with_context
+
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 READING_ORDER = ["timestamp", "sensor_id", "topic", "kafka_partition", "kafka_offset"]
 
@@ -57,9 +59,12 @@ def zscore_anomalies(readings: DataFrame, history: int = HISTORY) -> DataFrame:
     """statistical_outlier rows: |z| above the metric's limit against the up to
     ``history`` previous non-NULL values (needs 10 and a positive deviation)."""
     long = _long_metrics(readings)
-    w = Window.partitionBy("entity_id", "metric").orderBy(*READING_ORDER).rowsBetween(-history, -1)
-    s = long.select("*", F.count("value").over(w).alias("__n"), F.avg("value").over(w).alias("__mean"),
-                    F.stddev_samp("value").over(w).alias("__sd"))
+    order = [F.col(c) for c in READING_ORDER]
+    ctx = with_context(long, ["entity_id", "metric"], order, lookback=history)
+    w = Window.partitionBy(*partition_keys(["entity_id", "metric"])).orderBy(*context_order(order)) \
+        .rowsBetween(-history, -1)
+    s = real_rows(ctx.select("*", F.count("value").over(w).alias("__n"), F.avg("value").over(w).alias("__mean"),
+                             F.stddev_samp("value").over(w).alias("__sd")))
     limit = F.element_at(F.create_map(*[x for m, lim in ZSCORE_LIMITS.items() for x in (F.lit(m), F.lit(lim))]),
                          F.col("metric"))
     z = (F.col("value") - F.col("__mean")) / F.col("__sd")
@@ -75,8 +80,12 @@ def inactivity_anomalies(readings: DataFrame) -> DataFrame:
     """prolonged_inactivity (high) whenever the last 5 non-NULL activity values,
     the current one included, are all below 1."""
     r = readings.filter(F.col("activity_level").isNotNull())
-    w = Window.partitionBy("entity_id").orderBy(*READING_ORDER).rowsBetween(-(INACTIVE_RUN - 1), 0)
-    r = r.select("*", F.count("activity_level").over(w).alias("__n"), F.max("activity_level").over(w).alias("__max"))
+    order = [F.col(c) for c in READING_ORDER]
+    ctx = with_context(r, ["entity_id"], order, lookback=INACTIVE_RUN - 1)
+    w = Window.partitionBy(*partition_keys(["entity_id"])).orderBy(*context_order(order)) \
+        .rowsBetween(-(INACTIVE_RUN - 1), 0)
+    r = real_rows(ctx.select("*", F.count("activity_level").over(w).alias("__n"),
+                             F.max("activity_level").over(w).alias("__max")))
     carry = [c for c in CARRY + ["sensor_id"] if c in readings.columns]
     return r.filter((F.col("__n") == INACTIVE_RUN) & (F.col("__max") < INACTIVE_BELOW)).select(
         *MESSAGE_KEY, "entity_id", "timestamp", *carry, "activity_level",
