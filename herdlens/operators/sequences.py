@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdlens.session import broadcast_if_small
+from herdlens.session import cut_lineage
+
 
 CHUNK = "__chunk"
 CONTEXT = "__ctx"
@@ -35,8 +36,12 @@ def chunked(df: DataFrame, keys: list[str], time_col: str = "timestamp",
     stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.min(t).alias("__t0"), F.max(t).alias("__t1")) \
         .filter(F.col("__n") > target_rows) \
         .withColumn("__parts", F.ceil(F.col("__n") / F.lit(target_rows)))
-    # At most total_rows / target_rows keys are hot, which bounds this table.
-    hot = broadcast_if_small(stats.select(*[F.col(k).alias(f"__h_{k}") for k in keys], "__t0", "__t1", "__parts"))
+    # Every hot key has more than target_rows rows, so there are fewer than
+    # total_rows / target_rows of them: with the default two million, a
+    # trillion-row input has under 500,000 hot keys (a few tens of MB). That
+    # bound, not a size estimate, is why this side is broadcast.
+    stats = cut_lineage(stats)
+    hot = F.broadcast(stats.select(*[F.col(k).alias(f"__h_{k}") for k in keys], "__t0", "__t1", "__parts"))
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"__h_{k}"))
@@ -70,7 +75,9 @@ def with_context(df: DataFrame, keys: list[str], order: list[Column], lookback:
     # Number the tails of each key in sequence order; chunk c's context is the
     # ``lookback`` tail rows just before the first tail row of chunk c.
     kw = Window.partitionBy(*keys).orderBy(F.col(CHUNK), *order)
-    tails = tails.withColumn("__tpos", F.row_number().over(kw))
+    # Tails are small (lookback rows per hot chunk); checkpoint them once so
+    # the two uses below do not scan the input twice.
+    tails = cut_lineage(tails.withColumn("__tpos", F.row_number().over(kw)))
     starts = tails.groupBy(*keys, CHUNK).agg(F.min("__tpos").alias("__start"))
     wanted = starts.select(*keys, F.col(CHUNK).alias("__target"),
                            F.explode(F.sequence(F.col("__start") - lookback, F.col("__start") - 1)).alias("__tpos")) \
