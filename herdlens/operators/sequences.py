@@ -16,10 +16,10 @@ task), and the one shuffle the window needs anyway.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdlens.session import cut_lineage
 
 
 CHUNK = "__chunk"
@@ -32,6 +32,10 @@ def chunked(df: DataFrame, keys: list[str], time_col: str = "timestamp",
             target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Add ``__chunk``: 0 for ordinary keys; for hot keys, an equal-width time
     slice of the key's span, so each slice holds about ``target_rows`` rows."""
+    return _chunked(df, keys, time_col, target_rows)[0]
+
+
+def _chunked(df: DataFrame, keys: list[str], time_col: str, target_rows: int) -> tuple[DataFrame, bool]:
     t = F.unix_micros(time_col)
     stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.min(t).alias("__t0"), F.max(t).alias("__t1")) \
         .filter(F.col("__n") > target_rows) \
@@ -40,7 +44,9 @@ def chunked(df: DataFrame, keys: list[str], time_col: str = "timestamp",
     # total_rows / target_rows of them: with the default two million, a
     # trillion-row input has under 500,000 hot keys (a few tens of MB). That
     # bound, not a size estimate, is why this side is broadcast.
-    stats = cut_lineage(stats)
+    # Tiny and reused three times: keep it in executor storage (recomputable
+    # from its short lineage if an executor is lost).
+    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
     hot = F.broadcast(stats.select(*[F.col(k).alias(f"__h_{k}") for k in keys], "__t0", "__t1", "__parts"))
     cond = None
     for k in keys:
@@ -52,8 +58,9 @@ def chunked(df: DataFrame, keys: list[str], time_col: str = "timestamp",
     chunk = F.when(F.col("__parts").isNull(), F.lit(0)) \
         .when(t.isNull(), F.lit(-1)) \
         .otherwise(F.least(slice_, F.col("__parts") - 1)).cast("long")
-    return j.withColumn(CHUNK, chunk).withColumn(HOT, F.col("__parts").isNotNull()) \
+    out = j.withColumn(CHUNK, chunk).withColumn(HOT, F.col("__parts").isNotNull()) \
         .drop(*[f"__h_{k}" for k in keys], "__t0", "__t1", "__parts")
+    return out, not stats.isEmpty()
 
 
 def with_context(df: DataFrame, keys: list[str], order: list[Column], lookback: int,
@@ -64,7 +71,11 @@ def with_context(df: DataFrame, keys: list[str], order: list[Column], lookback:
 
     ``order`` lists plain ascending expressions (NULLs first), led by the time column.
     """
-    c = chunked(df, keys, time_col, target_rows).withColumn(CONTEXT, F.lit(False))
+    c, any_hot = _chunked(df, keys, time_col, target_rows)
+    c = c.withColumn(CONTEXT, F.lit(False))
+    if not any_hot:
+        # No key needs splitting: every key is one chunk with no context.
+        return c.drop(HOT)
     part = [*keys, CHUNK]
     # Tails: the last ``lookback`` rows of every chunk of a hot key. The
     # filter on row_number becomes a group limit applied before the shuffle.
@@ -75,9 +86,9 @@ def with_context(df: DataFrame, keys: list[str], order: list[Column], lookback:
     # Number the tails of each key in sequence order; chunk c's context is the
     # ``lookback`` tail rows just before the first tail row of chunk c.
     kw = Window.partitionBy(*keys).orderBy(F.col(CHUNK), *order)
-    # Tails are small (lookback rows per hot chunk); checkpoint them once so
-    # the two uses below do not scan the input twice.
-    tails = cut_lineage(tails.withColumn("__tpos", F.row_number().over(kw)))
+    # Tails are small (lookback rows per hot chunk); persist them so the two
+    # uses below do not scan the input twice.
+    tails = tails.withColumn("__tpos", F.row_number().over(kw)).persist(StorageLevel.MEMORY_AND_DISK)
     starts = tails.groupBy(*keys, CHUNK).agg(F.min("__tpos").alias("__start"))
     wanted = starts.select(*keys, F.col(CHUNK).alias("__target"),
                            F.explode(F.sequence(F.col("__start") - lookback, F.col("__start") - 1)).alias("__tpos")) \

@@ -126,3 +126,11 @@ def batch_processing_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the batch jobs for March 2024 into a fresh folder under the
     checkpoint root and report one row per output with its row count."""
     return run_batch_processing(spark, root, scratch_path(spark, "batch-run"))
+
+
+def hourly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per animal, farm, date and hour: mean activity and heart rate, steps,
+    readings, and the feeding and resting flags behind the behaviour scores."""
+    t = Tables(spark, root)
+    readings = livestock_readings(t.telemetry, t.entities, ["activity_level", "step_count", "heart_rate"], ["farm_id"])
+    return B.hourly_activity(readings)

@@ -111,3 +111,8 @@ def latest_alerts(spark: SparkSession, root: str) -> DataFrame:
     farms = t.health_alerts.join(t.entities.select(F.col("id").alias("entity_id"), "farm_id"), "entity_id")
     farm = _busiest(farms, "farm_id")
     return S.latest_alerts(t.health_alerts, t.entities, farm, status="open", k=100)
+
+
+def rollup_15min(spark: SparkSession, root: str) -> DataFrame:
+    """Fifteen-minute per-entity rollup (the general time rollup with another width)."""
+    return R.time_rollup(Tables(spark, root).telemetry, "15 minutes", ["entity_id"], R.hourly_aggs())
