@@ -201,7 +201,9 @@ def latest_readings(telemetry: DataFrame, entity_ids: DataFrame, start, end, k:
     t = t.join(broadcast_if_small(ids), "entity_id", "left_semi")
     w = Window.partitionBy("entity_id").orderBy(
         F.col("timestamp").desc(), F.col("sensor_id").asc_nulls_last(),
-        F.col("metrics").asc_nulls_last(), F.col("processing_flags").asc_nulls_last())
+        F.col("metrics").asc_nulls_last(), F.col("processing_flags").asc_nulls_last(),
+        # Rows equal on the keys above are ranked by their remaining values, so ranks are deterministic.
+        F.col("temperature").asc_nulls_last(), F.col("data_quality_score").asc_nulls_last())
     return (t.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("entity_id", F.col("rank").cast("int"), "timestamp", "sensor_id", "metrics",
                     "temperature", "data_quality_score"))

@@ -14,6 +14,17 @@ REFERENCE_FILES = {
     "join_hourly_weather": "hourly_weather_join.sql",
     "latency_stats": "request_latency_stats.sql",
     "table_profile": "telemetry_profile.sql",
+    "stage_telemetry": "staged_telemetry.sql",
+    "batch_health_analytics": "batch_health_scores.sql",
+    "batch_behavior_analytics": "daily_behaviour.sql",
+    "batch_weather_impact": "farm_weather_impact.sql",
+    "event_counts": "event_totals.sql",
+    "herd_summary": "herd_overview.sql",
+    "check_rows": "row_expectations.sql",
+    "latest_readings": "newest_readings.sql",
+    "track_segments": "fix_segments.sql",
+    "lineage_reach": "downstream_upstream_reach.sql",
+    "score_batch": "linear_scores.sql",
 }
 
 
