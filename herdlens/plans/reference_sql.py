@@ -25,6 +25,12 @@ REFERENCE_FILES = {
     "track_segments": "fix_segments.sql",
     "lineage_reach": "downstream_upstream_reach.sql",
     "score_batch": "linear_scores.sql",
+    "stage_entities": "staged_entities.sql",
+    "category_features": "reading_bands.sql",
+    "weather_stress": "hourly_weather_stress.sql",
+    "schema_drift": "column_drift.sql",
+    "insert_new_keys": "registry_admissions.sql",
+    "quality_threshold_report": "recent_quality_share.sql",
 }
 
 
