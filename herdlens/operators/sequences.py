@@ -16,10 +16,11 @@ task), and the one shuffle the window needs anyway.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdlens.session import cut_lineage
+
 
 
 CHUNK = "__chunk"
@@ -44,9 +45,8 @@ def _chunked(df: DataFrame, keys: list[str], time_col: str, target_rows: int) ->
     # total_rows / target_rows of them: with the default two million, a
     # trillion-row input has under 500,000 hot keys (a few tens of MB). That
     # bound, not a size estimate, is why this side is broadcast.
-    # Tiny and reused three times: keep it in executor storage (recomputable
-    # from its short lineage if an executor is lost).
-    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+    # Tiny and used three times: checkpoint it once to the shared folder.
+    stats = cut_lineage(stats)
     hot = F.broadcast(stats.select(*[F.col(k).alias(f"__h_{k}") for k in keys], "__t0", "__t1", "__parts"))
     cond = None
     for k in keys:
@@ -86,9 +86,9 @@ def with_context(df: DataFrame, keys: list[str], order: list[Column], lookback:
     # Number the tails of each key in sequence order; chunk c's context is the
     # ``lookback`` tail rows just before the first tail row of chunk c.
     kw = Window.partitionBy(*keys).orderBy(F.col(CHUNK), *order)
-    # Tails are small (lookback rows per hot chunk); persist them so the two
-    # uses below do not scan the input twice.
-    tails = tails.withColumn("__tpos", F.row_number().over(kw)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Tails are small (lookback rows per hot chunk); checkpoint them so the
+    # two uses below do not scan the input twice.
+    tails = cut_lineage(tails.withColumn("__tpos", F.row_number().over(kw)))
     starts = tails.groupBy(*keys, CHUNK).agg(F.min("__tpos").alias("__start"))
     wanted = starts.select(*keys, F.col(CHUNK).alias("__target"),
                            F.explode(F.sequence(F.col("__start") - lookback, F.col("__start") - 1)).alias("__tpos")) \
