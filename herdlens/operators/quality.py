@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from herdlens.functions.fields import as_double, parse_doc, point_lat, point_lon
+from herdlens.operators.sequences import global_rank
 
 TELEMETRY_COLUMNS = ["timestamp", "sensor_id", "entity_id", "metrics", "location", "temperature",
                      "battery_level", "signal_strength", "data_quality_score", "is_anomaly"]
@@ -169,10 +170,13 @@ def quality_scorecard(df: DataFrame, as_of: dt.datetime, arrival: Column | None
     base = df
     if arrival is not None:
         base = df.withColumn("__arr", arrival)
-        has = base.filter(F.col("__arr").isNotNull())
-        w1 = Window.partitionBy(key).orderBy("__arr", "timestamp", "sensor_id")
-        w2 = Window.partitionBy(key).orderBy("timestamp", "sensor_id", "__arr")
-        ordered = has.select((F.rank().over(w1) == F.rank().over(w2)).alias("__ok"))
+        has = base.filter(F.col("__arr").isNotNull()).select(key, "timestamp", "sensor_id", "__arr")
+        # Both ranks are computed per time chunk plus earlier chunks' counts, so
+        # a very busy entity is ranked by many tasks.
+        by_arrival = global_rank(has, [key], [F.col("__arr"), F.col("timestamp"), F.col("sensor_id")], "__arr", "__ra")
+        ranked = global_rank(by_arrival, [key], [F.col("timestamp"), F.col("sensor_id"), F.col("__arr")],
+                             "timestamp", "__rt")
+        ordered = ranked.select((F.col("__ra") == F.col("__rt")).alias("__ok"))
         in_order_count = ordered.agg(F.count_if("__ok").alias("ok"))
     else:
         in_order_count = df.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("ok"))

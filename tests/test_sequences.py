@@ -45,3 +45,16 @@ def test_chunked_windows_equal_plain_windows(spark, lookback):
     for a, b in zip(g, w_):
         assert a[:4] == b[:4] and a[5:] == b[5:]
         assert (a[4] is None and b[4] is None) or a[4] == pytest.approx(b[4])
+
+
+def test_global_rank_equals_plain_rank(spark):
+    df = _data(spark)
+    order = [F.col("timestamp"), F.col("sensor_id")]
+    def key(t):
+        return tuple((x is None, str(x)) for x in t)
+
+    want = sorted((tuple(r) for r in df.select("k", "timestamp", "sensor_id", "v", F.rank().over(
+        Window.partitionBy("k").orderBy(*order)).alias("r")).collect()), key=key)
+    got_df = Q.global_rank(df, ["k"], order, "timestamp", "r", target_rows=40)
+    got = sorted((tuple(r) for r in got_df.select("k", "timestamp", "sensor_id", "v", "r").collect()), key=key)
+    assert [g[-1] for g in got] == [w[-1] for w in want] and got == want
