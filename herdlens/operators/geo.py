@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from herdlens.functions import geometry as G
 from herdlens.operators.quality import fence_errors
-from herdlens.operators.sequences import context_order, partition_keys, real_rows, with_context
-from herdlens.session import broadcast_if_small
+from herdlens.operators.sequences import context_order, global_row_number, partition_keys, real_rows, with_context
+from herdlens.session import broadcast_if_small, cut_lineage
 
 DEFAULT_BUFFER_M = 10.0
 DEFAULT_DELAY_S = 30
@@ -265,18 +265,72 @@ def _cooldown_batches(batches):
         yield batch.filter(pa.array(keep, type=pa.bool_()))
 
 
-def alert_cooldown(violations: DataFrame) -> DataFrame:
+def _scan_cooldown(v: DataFrame) -> DataFrame:
+    ordered = v.repartition(*_COOLDOWN_KEYS).sortWithinPartitions(
+        *_COOLDOWN_KEYS, "timestamp", "latitude", "longitude", "violation_type")
+    return ordered.mapInArrow(_cooldown_batches, ordered.schema)
+
+
+def _doubling_cooldown(v: DataFrame, target_rows: int) -> DataFrame:
+    """Cooldown of hot (entity, fence) pairs without a sequential scan.
+
+    Rows get their position i in the pair's order; next(i) is the first position
+    whose time is at least t_i + delay, found as a rank in the merged order of
+    times and thresholds. The kept rows are the chain 0, next(0), next(next(0)),
+    ..., collected by pointer doubling: after round k the set holds the first
+    2^k chain members, so log2(n) rounds of joins suffice.
+    """
+    keys = _COOLDOWN_KEYS
+    order = [F.col("timestamp"), F.col("latitude"), F.col("longitude"), F.col("violation_type")]
+    idx = cut_lineage(global_row_number(v, keys, order, "timestamp", "__i", target_rows))
+    data = idx.select(*keys, F.col("__us").alias("__t"), F.lit(1).alias("__kind"), F.col("__i"))
+    queries = idx.select(*keys, (F.col("__us") + F.col("delay").cast("long") * 1_000_000).alias("__t"),
+                         F.lit(0).alias("__kind"), F.col("__i"))
+    merged = data.unionByName(queries).withColumn("timestamp", F.timestamp_micros("__t"))
+    # Thresholds sort before equal times, so the data rows before a threshold
+    # are exactly those strictly earlier than it.
+    pos = global_row_number(merged, keys, [F.col("__t"), F.col("__kind"), F.col("__i")], "timestamp", "__p", target_rows)
+    nxt = pos.filter(F.col("__kind") == 0).select(*keys, F.col("__i"), (F.col("__p") - F.col("__i")).alias("__j"))
+    sizes = idx.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    # With a zero delay the threshold equals the row's own time, so the next
+    # kept row is simply the following one.
+    jump = cut_lineage(nxt.join(sizes, keys).withColumn("__j", F.greatest(F.col("__j"), F.col("__i") + 1)).select(
+        *keys, "__i", F.when(F.col("__j") < F.col("__n"), F.col("__j")).alias("__j")))
+    chain = cut_lineage(idx.filter(F.col("__i") == 0).select(*keys, "__i"))
+    while True:
+        step = chain.join(jump, [*keys, "__i"]).filter(F.col("__j").isNotNull()) \
+            .select(*keys, F.col("__j").alias("__i"))
+        new = cut_lineage(step.join(chain, [*keys, "__i"], "left_anti").distinct())
+        if new.isEmpty():
+            break
+        chain = cut_lineage(chain.unionByName(new))
+        j2 = jump.alias("a").join(jump.alias("b"), [*[F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys],
+                                                   F.col("a.__j") == F.col("b.__i")], "left")
+        jump = cut_lineage(j2.select(*[F.col(f"a.{k}").alias(k) for k in keys], F.col("a.__i").alias("__i"),
+                                     F.col("b.__j").alias("__j")))
+    return idx.join(chain, [*keys, "__i"], "left_semi").drop("__i")
+
+
+def alert_cooldown(violations: DataFrame, target_rows: int = 2_000_000) -> DataFrame:
     """Per (entity, fence): keep the first violation, then each one at least the
     fence's delay after the last kept one.
 
-    Rows are hash-partitioned by (entity, fence) and sorted within partitions,
-    then scanned batch by batch with Arrow; state is one key and one time, so
-    memory stays bounded however many rows a key has.
+    Ordinary pairs are hash-partitioned, sorted within partitions and scanned
+    batch by batch with Arrow, holding one key and one time as state. Pairs
+    with more than ``target_rows`` rows take the parallel pointer-doubling
+    path instead, so no pair has to be scanned by a single task.
     """
     v = violations.withColumn("__us", F.unix_micros("timestamp"))
-    ordered = v.repartition(*_COOLDOWN_KEYS).sortWithinPartitions(
-        *_COOLDOWN_KEYS, "timestamp", "latitude", "longitude", "violation_type")
-    return ordered.mapInArrow(_cooldown_batches, ordered.schema).drop("__us")
+    counts = cut_lineage(v.groupBy(*_COOLDOWN_KEYS).agg(F.count(F.lit(1)).alias("__n"))
+                         .filter(F.col("__n") > target_rows).select(*_COOLDOWN_KEYS))
+    if counts.isEmpty():
+        return _scan_cooldown(v).drop("__us")
+    # Fewer than total_rows / target_rows pairs can be hot, which bounds this side.
+    hot = F.broadcast(counts.withColumn("__hot", F.lit(True)))
+    tagged = v.join(hot, _COOLDOWN_KEYS, "left")
+    normal = _scan_cooldown(tagged.filter(F.col("__hot").isNull()).drop("__hot"))
+    heavy = _doubling_cooldown(tagged.filter(F.col("__hot").isNotNull()).drop("__hot"), target_rows)
+    return normal.unionByName(heavy.select(*normal.columns)).drop("__us")
 
 
 def fence_status(fences: DataFrame, kept: DataFrame, as_of: dt.datetime, hours: int = 24) -> DataFrame:

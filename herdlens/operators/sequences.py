@@ -134,3 +134,23 @@ def global_rank(df: DataFrame, keys: list[str], order: list[Column], time_col: s
     j = local.join(before, cond, "left")
     return j.withColumn(out, F.col("__r") + F.coalesce(F.col("__before"), F.lit(0))) \
         .drop("__r", "__before", "__s_chunk", CHUNK, *[f"__s_{k}" for k in keys])
+
+
+def global_row_number(df: DataFrame, keys: list[str], order: list[Column], time_col: str, out: str,
+                      target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Add ``out`` = 0-based row_number of each row within its key by ``order``,
+    per time chunk plus the earlier chunks' counts (rows equal in ``order`` get
+    distinct, arbitrary positions)."""
+    c = chunked(df, keys, time_col, target_rows).drop(HOT)
+    part = [*keys, CHUNK]
+    local = c.withColumn("__r", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    sizes = c.groupBy(*part).agg(F.count(F.lit(1)).alias("__size"))
+    before = sizes.withColumn("__before", F.coalesce(F.sum("__size").over(
+        Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))) \
+        .select(*[F.col(k).alias(f"__s_{k}") for k in keys], F.col(CHUNK).alias("__s_chunk"), "__before")
+    cond = F.col(CHUNK) == F.col("__s_chunk")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__s_{k}"))
+    j = local.join(before, cond, "left")
+    return j.withColumn(out, F.col("__r") - 1 + F.coalesce(F.col("__before"), F.lit(0))) \
+        .drop("__r", "__before", "__s_chunk", CHUNK, *[f"__s_{k}" for k in keys])

@@ -133,3 +133,27 @@ def test_movement_summary_zero_segments(spark):
                            ("b", dt.datetime(2024, 3, 31, 12), 0.0, 0.0, None)])
     out = GO.movement_summary(fixes, dt.datetime(2024, 4, 1)).collect()
     assert len(out) == 1 and out[0]["segment_count"] == 0 and out[0]["active_ratio"] == 0.0
+
+
+def test_parallel_cooldown_equals_scan(spark):
+    import random
+    rnd = random.Random(5)
+    rows = []
+    for key, delay in (("a", 30), ("b", 0), ("c", 45)):
+        t = 0
+        for i in range(120):
+            t += rnd.choice([0, 5, 10, 20, 31, 60])
+            rows.append((f"{key}{i}", key, "f", rnd.choice(["exit", "approach"]), T0 + dt.timedelta(seconds=t), "low",
+                         float(rnd.randrange(3)), 0.0, 1.0, delay))
+    rows += [("small", "d", "f", "exit", T0, "low", 0.0, 0.0, 1.0, 30)]
+    df = spark.createDataFrame(rows, "violation_id string, entity_id string, fence_id string, violation_type string, "
+                                     "timestamp timestamp, severity string, latitude double, longitude double, "
+                                     "distance_from_boundary double, delay int")
+
+    def kept(d):
+        return sorted((r["entity_id"], r["timestamp"], r["latitude"], r["violation_type"]) for r in d.collect())
+
+    scan = kept(GO.alert_cooldown(df))
+    parallel = kept(GO.alert_cooldown(df, target_rows=50))
+    assert parallel == scan
+    assert len([k for k in scan if k[0] == "b"]) == 120
