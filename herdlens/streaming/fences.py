@@ -1,11 +1,19 @@
 """Live fence checks on a stream of GPS fixes.
 
-Previous-fix speed and cooldown depend on each animal's whole ordered track,
-so each micro-batch stores its fixes, then recomputes the violations of the
-entity buckets it touched from all their stored fixes, and replaces those
-buckets' results. The final result therefore does not depend on how fixes are
-split into micro-batches or on their arrival order, and a replayed batch
-rewrites the same folders (idempotent).
+Previous-fix speed and cooldown depend on each animal's ordered track, and
+fixes may arrive late or out of order. Each micro-batch therefore:
+
+1. appends its fixes to a fix store partitioned by (date, entity bucket, batch);
+2. for every animal in the batch, takes t0 = the earliest new fix time and
+   re-derives violations only for its stored fixes at or after t0 (fixes from
+   the 24 hours before t0 supply predecessors, as speed needs a gap of at
+   most 24 hours);
+3. re-runs the cooldown from t0 on, seeded per (animal, fence) with the last
+   kept alert before t0 (decisions before t0 cannot change);
+4. replaces, in the touched alert buckets, the animal's alerts at or after t0.
+
+Work per batch is bounded by the late window, not by the history, and a
+replayed batch rewrites the same folders with the same rows.
 """
 
 from __future__ import annotations
@@ -16,35 +24,75 @@ from pyspark.sql import types as T
 
 from herdlens import schemas
 from herdlens.operators import geo as GO
+from herdlens.session import cut_lineage, path_exists
 
 BUCKETS = 64
+LOOKBACK_HOURS = 24
 
 ALERT_COLUMNS = ["violation_id", "entity_id", "fence_id", "violation_type", "timestamp", "severity",
                  "distance_from_boundary", "confidence_score"]
+ALERT_SCHEMA = T.StructType([
+    T.StructField("violation_id", T.StringType()), T.StructField("entity_id", T.StringType()),
+    T.StructField("fence_id", T.StringType()), T.StructField("violation_type", T.StringType()),
+    T.StructField("timestamp", T.TimestampType()), T.StructField("severity", T.StringType()),
+    T.StructField("distance_from_boundary", T.DoubleType()), T.StructField("confidence_score", T.DoubleType()),
+    T.StructField("bucket", T.IntegerType())])
+STORE_SCHEMA = T.StructType(list(schemas.FIXES.fields) + [
+    T.StructField("date", T.DateType()), T.StructField("bucket", T.IntegerType()),
+    T.StructField("batch_id", T.LongType())])
 
 
 def entity_bucket(col: str = "entity_id", buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def fence_alert_batches(store: str, alerts: str, entities_loader, fences_loader, buckets: int = BUCKETS):
     """foreachBatch function maintaining the fix store and the alert table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        fixes = batch.withColumn("bucket", entity_bucket(buckets=buckets)).withColumn("batch_id", F.lit(batch_id))
-        fixes.write.mode("overwrite").partitionBy("batch_id", "bucket").parquet(store)
-        touched = fixes.select("bucket").distinct()
-        stored = T.StructType(list(schemas.FIXES.fields) + [T.StructField("batch_id", T.IntegerType()),
-                                                            T.StructField("bucket", T.IntegerType())])
-        known = spark.read.schema(stored).parquet(store) \
-            .join(F.broadcast(touched), "bucket", "left_semi")
-        scored = GO.scored_violations(known.drop("batch_id"), entities_loader(spark), fences_loader(spark))
-        kept = GO.alert_cooldown(scored).withColumn("bucket", entity_bucket(buckets=buckets))
-        # Adding fixes never empties a bucket that had alerts (the first
-        # violation of each animal and fence is always kept), so replacing the
-        # touched buckets that have rows is complete.
-        kept.select(*ALERT_COLUMNS, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(alerts)
+        new = batch.withColumn("date", F.to_date("timestamp")).withColumn("bucket", entity_bucket(buckets=buckets)) \
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        new.write.mode("overwrite").partitionBy("date", "bucket", "batch_id").parquet(store)
+        starts = cut_lineage(new.groupBy("entity_id", "bucket").agg(F.min("timestamp").alias("__t0")))
+        if starts.isEmpty():
+            return
+        earliest = starts.agg(F.min("__t0")).first()[0]
+        lo_date = earliest.date()
+        window = _read(spark, store, STORE_SCHEMA) \
+            .filter(F.col("date") >= F.date_sub(F.lit(str(lo_date)).cast("date"), 1)) \
+            .join(starts.select("entity_id", "__t0"), "entity_id") \
+            .filter(F.col("timestamp") >= F.col("__t0") - F.expr(f"INTERVAL {LOOKBACK_HOURS} HOURS"))
+        fixes = window.select(*[f.name for f in schemas.FIXES.fields], "__t0")
+        scored = GO.scored_violations(fixes.drop("__t0"), entities_loader(spark), fences_loader(spark)) \
+            .join(starts.select("entity_id", "__t0"), "entity_id").filter(F.col("timestamp") >= F.col("__t0"))
+        old = _read(spark, alerts, ALERT_SCHEMA).join(starts.select("bucket").distinct(), "bucket", "left_semi")
+        marked = old.join(starts.select("entity_id", "__t0"), "entity_id", "left")
+        before = marked.filter(F.col("__t0").isNull() | (F.col("timestamp") < F.col("__t0")))
+        # Seed each (animal, fence) with its last kept alert before t0 as a
+        # first row, which the cooldown always keeps; it is dropped afterwards.
+        seeds = before.join(starts.select("entity_id"), "entity_id", "left_semi") \
+            .groupBy("entity_id", "fence_id").agg(F.max_by(F.struct(*ALERT_COLUMNS), "timestamp").alias("s")) \
+            .select("s.*").withColumn("__seed", F.lit(True))
+        delays = scored.select("fence_id", "delay").distinct()
+        seed_rows = seeds.join(delays, "fence_id").select(
+            "violation_id", "entity_id", "fence_id", "violation_type", "timestamp", "severity",
+            F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"),
+            "distance_from_boundary", "delay", "confidence_score", "__seed")
+        fresh = scored.select("violation_id", "entity_id", "fence_id", "violation_type", "timestamp", "severity",
+                              "latitude", "longitude", "distance_from_boundary", "delay", "confidence_score") \
+            .withColumn("__seed", F.lit(False))
+        kept = GO.alert_cooldown(seed_rows.unionByName(fresh)).filter(~F.col("__seed"))
+        result = before.select(*ALERT_COLUMNS).unionByName(kept.select(*ALERT_COLUMNS)) \
+            .withColumn("bucket", entity_bucket(buckets=buckets))
+        result = cut_lineage(result)
+        result.write.mode("overwrite").partitionBy("bucket").parquet(alerts)
     return handle
 
 
@@ -57,6 +105,4 @@ def start_fence_alerts(spark: SparkSession, fixes: DataFrame, entities_loader, f
 
 
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    schema = "violation_id string, entity_id string, fence_id string, violation_type string, timestamp timestamp, " \
-             "severity string, distance_from_boundary double, confidence_score double, bucket int"
-    return spark.read.schema(schema).parquet(alerts).select(*ALERT_COLUMNS)
+    return _read(spark, alerts, ALERT_SCHEMA).select(*ALERT_COLUMNS)
