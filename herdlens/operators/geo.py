@@ -321,10 +321,11 @@ def alert_cooldown(violations: DataFrame, target_rows: int = 2_000_000) -> DataF
     path instead, so no pair has to be scanned by a single task.
     """
     v = violations.withColumn("__us", F.unix_micros("timestamp"))
-    counts = cut_lineage(v.groupBy(*_COOLDOWN_KEYS).agg(F.count(F.lit(1)).alias("__n"))
-                         .filter(F.col("__n") > target_rows).select(*_COOLDOWN_KEYS))
+    counts = v.groupBy(*_COOLDOWN_KEYS).agg(F.count(F.lit(1)).alias("__n")) \
+        .filter(F.col("__n") > target_rows).select(*_COOLDOWN_KEYS)
     if counts.isEmpty():
         return _scan_cooldown(v).drop("__us")
+    counts = cut_lineage(counts)
     # Fewer than total_rows / target_rows pairs can be hot, which bounds this side.
     hot = F.broadcast(counts.withColumn("__hot", F.lit(True)))
     tagged = v.join(hot, _COOLDOWN_KEYS, "left")

@@ -45,6 +45,9 @@ def _chunked(df: DataFrame, keys: list[str], time_col: str, target_rows: int) ->
     # total_rows / target_rows of them: with the default two million, a
     # trillion-row input has under 500,000 hot keys (a few tens of MB). That
     # bound, not a size estimate, is why this side is broadcast.
+    if stats.isEmpty():
+        # The common case: no key needs splitting, so no chunk lookup is joined.
+        return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False)), False
     # Tiny and used three times: checkpoint it once to the shared folder.
     stats = cut_lineage(stats)
     hot = F.broadcast(stats.select(*[F.col(k).alias(f"__h_{k}") for k in keys], "__t0", "__t1", "__parts"))
@@ -60,7 +63,7 @@ def _chunked(df: DataFrame, keys: list[str], time_col: str, target_rows: int) ->
         .otherwise(F.least(slice_, F.col("__parts") - 1)).cast("long")
     out = j.withColumn(CHUNK, chunk).withColumn(HOT, F.col("__parts").isNotNull()) \
         .drop(*[f"__h_{k}" for k in keys], "__t0", "__t1", "__parts")
-    return out, not stats.isEmpty()
+    return out, True
 
 
 def with_context(df: DataFrame, keys: list[str], order: list[Column], lookback: int,
@@ -121,7 +124,10 @@ def global_rank(df: DataFrame, keys: list[str], order: list[Column], time_col: s
     rank), computed per time chunk plus the row count of the key's earlier
     chunks, so a hot key is ranked by many tasks. ``order`` must lead with
     ``time_col`` (ascending, NULLs first)."""
-    c = chunked(df, keys, time_col, target_rows).drop(HOT)
+    c, any_hot = _chunked(df, keys, time_col, target_rows)
+    if not any_hot:
+        return df.withColumn(out, F.rank().over(Window.partitionBy(*keys).orderBy(*order)))
+    c = c.drop(HOT)
     part = [*keys, CHUNK]
     local = c.withColumn("__r", F.rank().over(Window.partitionBy(*part).orderBy(*order)))
     sizes = c.groupBy(*part).agg(F.count(F.lit(1)).alias("__size"))
@@ -141,7 +147,10 @@ def global_row_number(df: DataFrame, keys: list[str], order: list[Column], time_
     """Add ``out`` = 0-based row_number of each row within its key by ``order``,
     per time chunk plus the earlier chunks' counts (rows equal in ``order`` get
     distinct, arbitrary positions)."""
-    c = chunked(df, keys, time_col, target_rows).drop(HOT)
+    c, any_hot = _chunked(df, keys, time_col, target_rows)
+    if not any_hot:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
+    c = c.drop(HOT)
     part = [*keys, CHUNK]
     local = c.withColumn("__r", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
     sizes = c.groupBy(*part).agg(F.count(F.lit(1)).alias("__size"))

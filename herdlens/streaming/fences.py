@@ -60,42 +60,52 @@ def fence_alert_batches(store: str, alerts: str, entities_loader, fences_loader,
         new = batch.withColumn("date", F.to_date("timestamp")).withColumn("bucket", entity_bucket(buckets=buckets)) \
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         new.write.mode("overwrite").partitionBy("date", "bucket", "batch_id").parquet(store)
-        starts = cut_lineage(new.groupBy("entity_id", "bucket").agg(F.min("timestamp").alias("__t0")))
-        if starts.isEmpty():
-            return
-        earliest = starts.agg(F.min("__t0")).first()[0]
-        lo_date = earliest.date()
-        window = _read(spark, store, STORE_SCHEMA) \
-            .filter(F.col("date") >= F.date_sub(F.lit(str(lo_date)).cast("date"), 1)) \
-            .join(starts.select("entity_id", "__t0"), "entity_id") \
-            .filter(F.col("timestamp") >= F.col("__t0") - F.expr(f"INTERVAL {LOOKBACK_HOURS} HOURS"))
-        fixes = window.select(*[f.name for f in schemas.FIXES.fields], "__t0")
-        scored = GO.scored_violations(fixes.drop("__t0"), entities_loader(spark), fences_loader(spark)) \
-            .join(starts.select("entity_id", "__t0"), "entity_id").filter(F.col("timestamp") >= F.col("__t0"))
-        old = _read(spark, alerts, ALERT_SCHEMA).join(starts.select("bucket").distinct(), "bucket", "left_semi")
-        marked = old.join(starts.select("entity_id", "__t0"), "entity_id", "left")
-        before = marked.filter(F.col("__t0").isNull() | (F.col("timestamp") < F.col("__t0")))
-        # Seed each (animal, fence) with its last kept alert before t0 as a
-        # first row, which the cooldown always keeps; it is dropped afterwards.
-        seeds = before.join(starts.select("entity_id"), "entity_id", "left_semi") \
-            .groupBy("entity_id", "fence_id").agg(F.max_by(F.struct(*ALERT_COLUMNS), "timestamp").alias("s")) \
-            .select("s.*").withColumn("__seed", F.lit(True))
-        delays = scored.select("fence_id", "delay").distinct()
-        seed_rows = seeds.join(delays, "fence_id").select(
-            "violation_id", "entity_id", "fence_id", "violation_type", "timestamp", "severity",
-            F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"),
-            "distance_from_boundary", "delay", "confidence_score", "__seed")
-        fresh = scored.select("violation_id", "entity_id", "fence_id", "violation_type", "timestamp", "severity",
-                              "latitude", "longitude", "distance_from_boundary", "delay", "confidence_score") \
-            .withColumn("__seed", F.lit(False))
-        kept = GO.alert_cooldown(seed_rows.unionByName(fresh)).filter(~F.col("__seed"))
-        result = before.select(*ALERT_COLUMNS).unionByName(kept.select(*ALERT_COLUMNS)) \
-            .withColumn("bucket", entity_bucket(buckets=buckets))
-        result = cut_lineage(result)
-        result.write.mode("overwrite").partitionBy("bucket").parquet(alerts)
+        # This micro-batch's start times are small and used several times;
+        # they are cached for the batch and released at its end.
+        starts = new.groupBy("entity_id", "bucket").agg(F.min("timestamp").alias("__t0")).persist()
+        try:
+            _recompute(spark, starts, store, alerts, entities_loader, fences_loader, buckets)
+        finally:
+            starts.unpersist()
     return handle
 
 
+def _recompute(spark, starts, store, alerts, entities_loader, fences_loader, buckets) -> None:
+    """Re-derive and replace the alerts of the animals in ``starts`` from their t0 on."""
+    if starts.isEmpty():
+        return
+    earliest = starts.agg(F.min("__t0")).first()[0]
+    lo_date = earliest.date()
+    window = _read(spark, store, STORE_SCHEMA) \
+        .filter(F.col("date") >= F.date_sub(F.lit(str(lo_date)).cast("date"), 1)) \
+        .join(starts.select("entity_id", "__t0"), "entity_id") \
+        .filter(F.col("timestamp") >= F.col("__t0") - F.expr(f"INTERVAL {LOOKBACK_HOURS} HOURS"))
+    fixes = window.select(*[f.name for f in schemas.FIXES.fields], "__t0")
+    scored = GO.scored_violations(fixes.drop("__t0"), entities_loader(spark), fences_loader(spark)) \
+        .join(starts.select("entity_id", "__t0"), "entity_id").filter(F.col("timestamp") >= F.col("__t0"))
+    old = _read(spark, alerts, ALERT_SCHEMA).join(starts.select("bucket").distinct(), "bucket", "left_semi")
+    marked = old.join(starts.select("entity_id", "__t0"), "entity_id", "left")
+    before = marked.filter(F.col("__t0").isNull() | (F.col("timestamp") < F.col("__t0")))
+    # Seed each (animal, fence) with its last kept alert before t0 as a
+    # first row, which the cooldown always keeps; it is dropped afterwards.
+    seeds = before.join(starts.select("entity_id"), "entity_id", "left_semi") \
+        .groupBy("entity_id", "fence_id").agg(F.max_by(F.struct(*ALERT_COLUMNS), "timestamp").alias("s")) \
+        .select("s.*").withColumn("__seed", F.lit(True))
+    delays = scored.select("fence_id", "delay").distinct()
+    seed_rows = seeds.join(delays, "fence_id").select(
+        "violation_id", "entity_id", "fence_id", "violation_type", "timestamp", "severity",
+        F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"),
+        "distance_from_boundary", "delay", "confidence_score", "__seed")
+    fresh = scored.select("violation_id", "entity_id", "fence_id", "violation_type", "timestamp", "severity",
+                          "latitude", "longitude", "distance_from_boundary", "delay", "confidence_score") \
+        .withColumn("__seed", F.lit(False))
+    kept = GO.alert_cooldown(seed_rows.unionByName(fresh)).filter(~F.col("__seed"))
+    result = before.select(*ALERT_COLUMNS).unionByName(kept.select(*ALERT_COLUMNS)) \
+        .withColumn("bucket", entity_bucket(buckets=buckets))
+    result = cut_lineage(result)
+    result.write.mode("overwrite").partitionBy("bucket").parquet(alerts)
+
+
 def start_fence_alerts(spark: SparkSession, fixes: DataFrame, entities_loader, fences_loader, store: str,
                        alerts: str, checkpoint: str, available_now: bool = True):
     w = fixes.writeStream.foreachBatch(fence_alert_batches(store, alerts, entities_loader, fences_loader)) \
