@@ -3,14 +3,15 @@
 Previous-fix speed and cooldown depend on each animal's ordered track, and
 fixes may arrive late or out of order. Each micro-batch therefore:
 
-1. appends its fixes to a fix store partitioned by (date, entity bucket, batch);
+1. appends its fixes to a fix store partitioned by (date, batch);
 2. for every animal in the batch, takes t0 = the earliest new fix time and
    re-derives violations only for its stored fixes at or after t0 (fixes from
    the 24 hours before t0 supply predecessors, as speed needs a gap of at
    most 24 hours);
 3. re-runs the cooldown from t0 on, seeded per (animal, fence) with the last
    kept alert before t0 (decisions before t0 cannot change);
-4. replaces, in the touched alert buckets, the animal's alerts at or after t0.
+4. replaces, in the touched alert buckets (entities hashed into ``BUCKETS``),
+   the animal's alerts at or after t0.
 
 Work per batch is bounded by the late window, not by the history, and a
 replayed batch rewrites the same folders with the same rows.
@@ -26,7 +27,7 @@ from herdlens import schemas
 from herdlens.operators import geo as GO
 from herdlens.session import cut_lineage, path_exists
 
-BUCKETS = 64
+BUCKETS = 16
 LOOKBACK_HOURS = 24
 
 ALERT_COLUMNS = ["violation_id", "entity_id", "fence_id", "violation_type", "timestamp", "severity",
@@ -38,7 +39,7 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("distance_from_boundary", T.DoubleType()), T.StructField("confidence_score", T.DoubleType()),
     T.StructField("bucket", T.IntegerType())])
 STORE_SCHEMA = T.StructType(list(schemas.FIXES.fields) + [
-    T.StructField("date", T.DateType()), T.StructField("bucket", T.IntegerType()),
+    T.StructField("bucket", T.IntegerType()), T.StructField("date", T.DateType()),
     T.StructField("batch_id", T.LongType())])
 
 
@@ -59,7 +60,7 @@ def fence_alert_batches(store: str, alerts: str, entities_loader, fences_loader,
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         new = batch.withColumn("date", F.to_date("timestamp")).withColumn("bucket", entity_bucket(buckets=buckets)) \
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        new.write.mode("overwrite").partitionBy("date", "bucket", "batch_id").parquet(store)
+        new.write.mode("overwrite").partitionBy("date", "batch_id").parquet(store)
         # This micro-batch's start times are small and used several times;
         # they are cached for the batch and released at its end.
         starts = new.groupBy("entity_id", "bucket").agg(F.min("timestamp").alias("__t0")).persist()
