@@ -31,6 +31,12 @@ REFERENCE_FILES = {
     "schema_drift": "column_drift.sql",
     "insert_new_keys": "registry_admissions.sql",
     "quality_threshold_report": "recent_quality_share.sql",
+    "stream_window_metrics": "watermarked_windows.sql",
+    "calendar_features": "cyclic_calendar.sql",
+    "list_entities": "cattle_page.sql",
+    "latest_alerts": "open_farm_alerts.sql",
+    "catalog_discovery": "dataset_registry.sql",
+    "lineage_summary": "catalog_graph_summary.sql",
 }
 
 
