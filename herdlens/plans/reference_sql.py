@@ -37,6 +37,10 @@ REFERENCE_FILES = {
     "latest_alerts": "open_farm_alerts.sql",
     "catalog_discovery": "dataset_registry.sql",
     "lineage_summary": "catalog_graph_summary.sql",
+    "stream_zscore_anomalies": "metric_outliers.sql",
+    "stream_inactivity": "idle_runs.sql",
+    "stream_rule_anomalies": "rule_violations.sql",
+    "lag_features": "reading_windows.sql",
 }
 
 
