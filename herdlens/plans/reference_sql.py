@@ -41,6 +41,10 @@ REFERENCE_FILES = {
     "stream_inactivity": "idle_runs.sql",
     "stream_rule_anomalies": "rule_violations.sql",
     "lag_features": "reading_windows.sql",
+    "locate_in_fences": "fence_positions.sql",
+    "assess_vitals": "vital_grades.sql",
+    "baseline_anomalies": "activity_baselines.sql",
+    "health_regression_trend": "weekly_score_trend.sql",
 }
 
 
