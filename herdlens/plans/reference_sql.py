@@ -45,6 +45,10 @@ REFERENCE_FILES = {
     "assess_vitals": "vital_grades.sql",
     "baseline_anomalies": "activity_baselines.sql",
     "health_regression_trend": "weekly_score_trend.sql",
+    "stream_parse": "parsed_messages.sql",
+    "movement_summary": "movement_day.sql",
+    "patch_entities": "critical_alert_patches.sql",
+    "upsert_by_key": "registry_merge.sql",
 }
 
 
