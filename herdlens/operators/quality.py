@@ -167,19 +167,19 @@ def quality_scorecard(df: DataFrame, as_of: dt.datetime, arrival: Column | None
     cols = df.columns
     ncols = len(cols)
     lon, lat = point_lon("location"), point_lat("location")
-    base = df
     if arrival is not None:
-        base = df.withColumn("__arr", arrival)
-        has = base.filter(F.col("__arr").isNotNull()).select(key, "timestamp", "sensor_id", "__arr")
+        witharr = df.withColumn("__arr", arrival)
+        has = witharr.filter(F.col("__arr").isNotNull())
         # Both ranks are computed per time chunk plus earlier chunks' counts, so
         # a very busy entity is ranked by many tasks.
         by_arrival = global_rank(has, [key], [F.col("__arr"), F.col("timestamp"), F.col("sensor_id")], "__arr", "__ra")
         ranked = global_rank(by_arrival, [key], [F.col("timestamp"), F.col("sensor_id"), F.col("__arr")],
                              "timestamp", "__rt")
-        ordered = ranked.select((F.col("__ra") == F.col("__rt")).alias("__ok"))
-        in_order_count = ordered.agg(F.count_if("__ok").alias("ok"))
+        flagged = ranked.withColumn("__ok", F.col("__ra") == F.col("__rt")).drop("__ra", "__rt", "__arr")
+        # Rows without an arrival time are never in order; they still count everywhere else.
+        base = flagged.unionByName(witharr.filter(F.col("__arr").isNull()).drop("__arr").withColumn("__ok", F.lit(False)))
     else:
-        in_order_count = df.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("ok"))
+        base = df.withColumn("__ok", F.lit(False))
     nonnull = sum(F.count(F.col(c)) for c in cols)
     g = base.agg(
         F.count(F.lit(1)).alias("n"),
@@ -194,7 +194,8 @@ def quality_scorecard(df: DataFrame, as_of: dt.datetime, arrival: Column | None
         F.count("timestamp").alias("v1"), F.count("sensor_id").alias("v2"), F.count("entity_id").alias("v3"),
         F.count_if(F.col("timestamp").isNull() | F.col("sensor_id").isNull() | F.col("entity_id").isNull())
         .alias("null_keys"),
-    ).crossJoin(in_order_count)
+        F.count_if("__ok").alias("ok"),
+    )
     n = F.col("n").cast("double")
     empty = F.col("n") == 0
 
