@@ -56,13 +56,6 @@ def fixes_with_farm(fixes: DataFrame, entities: DataFrame) -> DataFrame:
     return fixes.join(broadcast_if_small(farms), "entity_id", "inner")
 
 
-def _measure(fence: Column) -> tuple[Column, Column]:
-    px, py = F.col("longitude"), F.col("latitude")
-    d = G.edge_distance_deg(px, py, fence["edges"])
-    inside = G.strictly_inside(px, py, fence["edges"], d)
-    return d, inside
-
-
 def locate_in_fences(fixes: DataFrame, entities: DataFrame, fences: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Each fix against each usable fence of its entity's farm: ``inside`` and
     signed distance in metres (negative inside)."""
@@ -70,8 +63,10 @@ def locate_in_fences(fixes: DataFrame, entities: DataFrame, fences: DataFrame, k
     sets = farm_fence_sets(fences)
     j = fixes_with_farm(fixes, entities).join(broadcast_if_small(sets), "farm_id", "inner")
     pairs = j.select("*", F.explode("fence_set").alias("f")).drop("fence_set")
-    d, inside = _measure(F.col("f"))
-    pairs = pairs.withColumn("d_deg", d).withColumn("inside", inside)
+    # The distance is computed once and the containment test reuses it.
+    pairs = pairs.withColumn("d_deg", G.edge_distance_deg(F.col("longitude"), F.col("latitude"), F.col("f.edges")))
+    pairs = pairs.withColumn("inside", G.strictly_inside(F.col("longitude"), F.col("latitude"), F.col("f.edges"),
+                                                         F.col("d_deg")))
     dist = F.col("d_deg") * G.latitude_factor(F.col("latitude"))
     return pairs.select(
         "entity_id", "timestamp", "latitude", "longitude", *keep,
@@ -368,9 +363,9 @@ def animal_status(fixes: DataFrame, entities: DataFrame, fences: DataFrame, kept
     b = base.join(broadcast_if_small(farms), "entity_id", "left").join(broadcast_if_small(sets), "farm_id", "left")
     b = b.select("*", F.explode_outer("fence_set").alias("f"))
     px, py = F.col("last_longitude"), F.col("last_latitude")
-    d = G.edge_distance_deg(px, py, F.col("f.edges"))
-    inside = G.strictly_inside(px, py, F.col("f.edges"), d)
-    dist = d * G.latitude_factor(py)
+    b = b.withColumn("__d", G.edge_distance_deg(px, py, F.col("f.edges")))
+    inside = G.strictly_inside(px, py, F.col("f.edges"), F.col("__d"))
+    dist = F.col("__d") * G.latitude_factor(py)
     return b.select(
         "entity_id", "last_fix_time", "last_latitude", "last_longitude",
         F.coalesce("fixes_24h", F.lit(0)).cast("bigint").alias("fixes_24h"),
