@@ -49,6 +49,10 @@ REFERENCE_FILES = {
     "movement_summary": "movement_day.sql",
     "patch_entities": "critical_alert_patches.sql",
     "upsert_by_key": "registry_merge.sql",
+    "nearest_fence": "nearest_fences.sql",
+    "fence_violations": "fence_breaches.sql",
+    "hourly_activity": "activity_hours.sql",
+    "rollup_15min": "quarter_hour_rollup.sql",
 }
 
 
