@@ -53,6 +53,9 @@ REFERENCE_FILES = {
     "fence_violations": "fence_breaches.sql",
     "hourly_activity": "activity_hours.sql",
     "rollup_15min": "quarter_hour_rollup.sql",
+    "stream_count_flush": "ten_reading_flushes.sql",
+    "stream_enrich": "enriched_readings.sql",
+    "lineage_impact": "change_impact.sql",
 }
 
 
