@@ -56,6 +56,7 @@ REFERENCE_FILES = {
     "stream_count_flush": "ten_reading_flushes.sql",
     "stream_enrich": "enriched_readings.sql",
     "lineage_impact": "change_impact.sql",
+    "telemetry_ingest": "device_ingest.sql",
 }
 
 
