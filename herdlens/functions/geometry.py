@@ -6,8 +6,6 @@ Everything runs inside whole-stage code generation; no Python per row.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

@@ -15,7 +15,6 @@ import datetime as dt
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from herdlens.functions import geometry as G
 from herdlens.operators.quality import fence_errors

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdlens.functions.fields import parse_doc, with_metadata, as_double
+from herdlens.functions.fields import parse_doc, with_metadata
 from herdlens.session import broadcast_if_small, cut_lineage, path_exists
 
 

@@ -3,8 +3,6 @@ machine-learning feature table, and the run that writes all three outputs."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from herdlens.operators import geo as GO
 from herdlens.operators.quality import validate_fences as validate_fences_op

@@ -8,7 +8,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdlens.functions.fields import with_metadata
 from herdlens.operators import rollups as R
 from herdlens.operators import staging as S
 from herdlens.operators.quality import arrival_time
