@@ -10,6 +10,8 @@ writer per table.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,24 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], cluster
      .partitionBy(*partition_by).parquet(path))
 
 
+def refresh_statistics(spark: SparkSession, path: str, name: str, schema, partition_by: list[str] | None = None) -> int:
+    """Register the Parquet folder as an external catalog table (``schema``,
+    partitioned by ``partition_by``), pick up its partitions and compute table
+    statistics; returns the row count recorded in them."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    parts = partition_by or []
+    cols = [f for f in schema.fields if f.name not in parts] + [schema[c] for c in parts]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
+    clause = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)})" if parts else ""
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{clause} LOCATION '{path}'")
+    if parts:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Statistics").first()
+    found = re.search(r"(\d+) rows", described["data_type"]) if described else None
+    return int(found.group(1)) if found else 0
+
+
 def publish_snapshot(mart: DataFrame, target: str, as_of: dt.datetime, days: int = 7) -> int:
     """Replace ``target`` with mart rows of the last ``days`` days; an empty
     selection leaves the target as it is. Returns the rows published."""
@@ -189,6 +209,7 @@ def compact_partitions(spark: SparkSession, path: str, as_of: dt.datetime, older
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     rewritten.select(*table.columns).write.mode("overwrite").partitionBy(date_col).parquet(path)
     spark.catalog.clearCache()
+    refresh_statistics(spark, path, f"compacted_{uuid.uuid4().hex[:12]}", table.schema, [date_col])
     return counts.select(F.col(date_col).alias("date"), "row_count")
 
 

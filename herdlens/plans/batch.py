@@ -3,6 +3,8 @@ machine-learning feature table, and the run that writes all three outputs."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from herdlens.operators import health as H
 from herdlens.operators import weather as W
 from herdlens.operators.rollups import join_hourly_weather, livestock_readings
 from herdlens.operators.staging import join_entities
-from herdlens.operators.tables import write_partitioned
+from herdlens.operators.tables import refresh_statistics, write_partitioned
 from herdlens.plans.health import RANGE_END, RANGE_START, batch_readings
 from herdlens.session import scratch_path
 from herdlens.sources.tables import Tables
@@ -106,16 +108,17 @@ def batch_outputs(telemetry: DataFrame, entities: DataFrame, start=RANGE_START,
 def run_batch_processing(spark: SparkSession, root: str, out_root: str, start=RANGE_START,
                          end=RANGE_END) -> DataFrame:
     """Write each output partitioned by (farm_id, date), replacing only the
-    partitions written, compacted into few sorted files; then count each
-    output once from its written files. One summary row per output."""
+    partitions written, one sorted file per partition; then register it,
+    compute its table statistics and take the row count from them, so each
+    output is counted once. One summary row per output."""
     t = Tables(spark, root)
     rows = []
+    run = uuid.uuid4().hex[:12]
     for name, df in batch_outputs(t.telemetry, t.entities, start, end).items():
         path = f"{out_root.rstrip('/')}/{name}"
         cluster = ["entity_id", "timestamp"] if "timestamp" in df.columns else ["entity_id"]
         write_partitioned(df, path, ["farm_id", "date"], cluster)
-        count = spark.read.parquet(path).filter(
-            (F.col("date") >= F.lit(str(start)).cast("date")) & (F.col("date") <= F.lit(str(end)).cast("date"))).count()
+        count = refresh_statistics(spark, path, f"{name}_{run}", df.schema, ["farm_id", "date"])
         rows.append((name, count, "success"))
     return spark.createDataFrame(rows, "dataset string, row_count bigint, status string")
 

@@ -65,3 +65,10 @@ def test_partition_stats_sum_to_total(spark, data_root):
     parts = [r for r in stats if r["date"] is not None]
     assert sum(r["row_count"] for r in parts) == total["row_count"]
     assert [r["date"] for r in parts] == sorted((r["date"] for r in parts), reverse=True)
+
+
+def test_batch_run_empty_range_reports_zero(spark, small_dir):
+    from herdlens.plans.batch import run_batch_processing
+    out = run_batch_processing(spark, small_dir, scratch_path(spark, "empty-run"), dt.date(2023, 1, 1), dt.date(2023, 1, 2))
+    assert sorted((r["dataset"], r["row_count"], r["status"]) for r in out.collect()) == [
+        ("behavior_patterns", 0, "success"), ("livestock_health", 0, "success"), ("ml_features", 0, "success")]
