@@ -254,3 +254,31 @@ def export_range(df: DataFrame, start: dt.date, end: dt.date, fmt: str, folder:
     else:
         raise ValueError("format must be 'json' or 'csv'")
     return back.count()
+
+
+def refresh_rollup_table(spark: SparkSession, path: str, readings: DataFrame, since: dt.datetime,
+                         until: dt.datetime, rollup_fn, schema) -> None:
+    """Refresh a stored hourly rollup partitioned by ``day``: recompute the
+    buckets of the range widened to whole hours and rewrite only the day
+    partitions those buckets fall in (their other buckets are carried over)."""
+    from herdlens.operators.rollups import widen_to_hours
+
+    lo, hi = widen_to_hours(since, until)
+    lo_c, hi_c = F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp")
+    stored = spark.read.schema(schema).parquet(path)
+    in_range = (F.col("bucket") >= lo_c) & (F.col("bucket") < hi_c)
+    days = (F.col("day") >= F.lit(lo.date().isoformat()).cast("date")) & \
+        (F.col("day") <= F.lit((hi - dt.timedelta(microseconds=1)).date().isoformat()).cast("date"))
+    fresh = rollup_fn(readings.filter((F.col("timestamp") >= lo_c) & (F.col("timestamp") < hi_c))) \
+        .withColumn("day", F.to_date("bucket"))
+    carried = stored.filter(days & ~in_range)
+    # Materialise before replacing the partitions it was read from.
+    merged = cut_lineage(carried.unionByName(fresh.select(*stored.columns)))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    merged.write.mode("overwrite").partitionBy("day").parquet(path)
+
+
+def split_valid(df: DataFrame, valid_path: str, quarantine_path: str, flag: str = "is_valid") -> None:
+    """Write valid rows to one table and quarantined rows, with their broken rules, to another."""
+    df.filter(F.col(flag)).drop(flag).write.mode("errorifexists").parquet(valid_path)
+    df.filter(~F.col(flag)).drop(flag).write.mode("errorifexists").parquet(quarantine_path)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from herdlens.operators import rollups as R
 from herdlens.operators import staging as S
 from herdlens.operators.quality import arrival_time
+from herdlens.operators.tables import refresh_rollup_table
+from herdlens.session import scratch_path
 from herdlens.sources.tables import Tables
 
 AS_OF = dt.datetime(2024, 4, 1)
@@ -60,8 +62,14 @@ def refresh_rollup(spark: SparkSession, root: str, known_at: dt.datetime = dt.da
     tel = Tables(spark, root).telemetry
     arrival = arrival_time("processing_flags")
     known = tel.filter(arrival.isNull() | (arrival < F.lit(known_at).cast("timestamp")))
-    stored = R.rollup_hourly(known)
-    return R.refresh_rollup(stored, tel, since, until)
+    # The stored rollup is written day-partitioned, then refreshed in place:
+    # only the day partitions of the widened range are rewritten.
+    path = scratch_path(spark, "rollup-hourly")
+    stored = R.rollup_hourly(known).withColumn("day", F.to_date("bucket"))
+    stored.write.partitionBy("day").parquet(path)
+    schema = spark.read.parquet(path).schema
+    refresh_rollup_table(spark, path, tel, since, until, R.rollup_hourly, schema)
+    return spark.read.schema(schema).parquet(path).drop("day")
 
 
 def join_hourly_weather(spark: SparkSession, root: str) -> DataFrame:

@@ -72,3 +72,14 @@ def test_batch_run_empty_range_reports_zero(spark, small_dir):
     out = run_batch_processing(spark, small_dir, scratch_path(spark, "empty-run"), dt.date(2023, 1, 1), dt.date(2023, 1, 2))
     assert sorted((r["dataset"], r["row_count"], r["status"]) for r in out.collect()) == [
         ("behavior_patterns", 0, "success"), ("livestock_health", 0, "success"), ("ml_features", 0, "success")]
+
+
+def test_refresh_in_place_equals_refresh_in_memory(spark, small_dir):
+    from herdlens.operators.quality import arrival_time
+    from herdlens.plans import views
+    tel = read_table(spark, small_dir, "telemetry")
+    arrival = arrival_time("processing_flags")
+    known = tel.filter(arrival.isNull() | (arrival < F.lit(dt.datetime(2024, 3, 20)).cast("timestamp")))
+    want = R.refresh_rollup(R.rollup_hourly(known), tel, dt.datetime(2024, 3, 18), dt.datetime(2024, 3, 20, 12, 30))
+    got = views.refresh_rollup(spark, small_dir)
+    assert _rows(got.select(*want.columns)) == _rows(want)
