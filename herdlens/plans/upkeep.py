@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from herdlens.operators import tables as U
 from herdlens.operators.ingest import ingest_payloads
-from herdlens.session import scratch_path
+from herdlens.session import cut_lineage, scratch_path
 from herdlens.sources.tables import Tables
 
 AS_OF = dt.datetime(2024, 4, 1)
@@ -44,11 +44,23 @@ def warehouse_sync(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -
 
 
 def insert_new_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Animals and collars registered into an empty registry, with reject reasons."""
+    """Animals and collars registered into an empty registry, with reject reasons.
+
+    Accepted animals and collars are appended to the registry tables and the
+    rejected records kept, with their reason, in a table of their own.
+    """
     t = Tables(spark, root)
     animals = t.entities.filter(F.col("entity_type") == "livestock")
     collars = t.sensors.filter(F.col("sensor_type_id") == 1)
-    return U.insert_new_keys(animals, collars)
+    decisions = cut_lineage(U.insert_new_keys(animals, collars))
+    registry = scratch_path(spark, "registry")
+    ok = decisions.filter("accepted")
+    animals.join(ok.filter(F.col("kind") == "animal").select(F.col("record_id").alias("id")), "id", "left_semi") \
+        .write.mode("append").parquet(f"{registry}/animals")
+    collars.join(ok.filter(F.col("kind") == "collar").select(F.col("record_id").alias("id")), "id", "left_semi") \
+        .write.mode("append").parquet(f"{registry}/collars")
+    decisions.filter(~F.col("accepted")).write.mode("append").parquet(f"{registry}/rejected")
+    return decisions
 
 
 def patch_entities(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -59,7 +71,11 @@ def patch_entities(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -
         .select("id", F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("description"),
                 F.lit(None).cast("double").alias("weight_kg"), F.lit("monitoring").alias("health_status"),
                 F.lit(None).cast("boolean").alias("is_active"))
-    return U.patch_entities(t.entities, patches, as_of)
+    patched = U.patch_entities(t.entities, patches, as_of)
+    # The patched rows are written back as a new version of the entity table.
+    target = scratch_path(spark, "entities-patched")
+    patched.write.parquet(target)
+    return spark.read.schema(patched.schema).parquet(target)
 
 
 def compact_partitions(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
