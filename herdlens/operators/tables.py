@@ -97,7 +97,12 @@ def sync_incremental(telemetry: DataFrame, entities: DataFrame, target: DataFram
     src = src.join(broadcast_if_small(farms), "entity_id", "inner")
     arrival = parse_doc("processing_flags", ["ingested_at"])["ingested_at"].try_cast("timestamp")
     # One row per key: the aggregate keeps the best row by (arrival NULL last, arrival, metrics).
-    order = F.struct(arrival.isNull().alias("a0"), arrival.alias("a1"), F.col("metrics").alias("a2"))
+    # Rows still tied after arrival and metrics are told apart by their other
+    # values (NULLs first), so the pick is deterministic.
+    order = F.struct(arrival.isNull().alias("a0"), arrival.alias("a1"), F.col("metrics").alias("a2"),
+                     *[F.col(c).alias(f"t{i}") for i, c in enumerate(
+                         ["processing_flags", "location", "temperature", "battery_level", "signal_strength",
+                          "data_quality_score", "is_anomaly", "entity_id"])])
     cols = ["timestamp", "sensor_id", "entity_id", "farm_id", "metrics", "location", "temperature",
             "battery_level", "signal_strength", "data_quality_score", "is_anomaly", "processing_flags"]
     best = src.groupBy("timestamp", "sensor_id").agg(

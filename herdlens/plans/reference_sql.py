@@ -57,6 +57,9 @@ REFERENCE_FILES = {
     "stream_enrich": "enriched_readings.sql",
     "lineage_impact": "change_impact.sql",
     "telemetry_ingest": "device_ingest.sql",
+    "sustained_breaches": "breach_periods.sql",
+    "violation_confidence": "violation_scores.sql",
+    "warehouse_sync": "warehouse_append.sql",
 }
 
 
