@@ -60,6 +60,11 @@ REFERENCE_FILES = {
     "sustained_breaches": "breach_periods.sql",
     "violation_confidence": "violation_scores.sql",
     "warehouse_sync": "warehouse_append.sql",
+    "alert_cooldown": "cooled_alerts.sql",
+    "fence_status": "fence_day_status.sql",
+    "scan_date_range": "week_scan.sql",
+    "validate_fences": "fence_checks.sql",
+    "rolling_features": "rolling_reading_stats.sql",
 }
 
 
