@@ -65,6 +65,9 @@ REFERENCE_FILES = {
     "scan_date_range": "week_scan.sql",
     "validate_fences": "fence_checks.sql",
     "rolling_features": "rolling_reading_stats.sql",
+    "lineage_cycles": "simple_cycles.sql",
+    "score_unseen": "reused_scores.sql",
+    "animal_status": "animal_positions.sql",
 }
 
 
