@@ -68,6 +68,8 @@ REFERENCE_FILES = {
     "lineage_cycles": "simple_cycles.sql",
     "score_unseen": "reused_scores.sql",
     "animal_status": "animal_positions.sql",
+    "quality_scorecard": "telemetry_scorecard.sql",
+    "quality_gate": "pipeline_gate.sql",
 }
 
 
