@@ -70,6 +70,8 @@ REFERENCE_FILES = {
     "animal_status": "animal_positions.sql",
     "quality_scorecard": "telemetry_scorecard.sql",
     "quality_gate": "pipeline_gate.sql",
+    "job_run_alerts": "job_alerts.sql",
+    "check_table": "table_expectations.sql",
 }
 
 
