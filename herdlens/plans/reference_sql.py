@@ -72,6 +72,11 @@ REFERENCE_FILES = {
     "quality_gate": "pipeline_gate.sql",
     "job_run_alerts": "job_alerts.sql",
     "check_table": "table_expectations.sql",
+    "batch_processing_run": "batch_run_counts.sql",
+    "refresh_rollup": "refreshed_hourly_rollup.sql",
+    "apply_retention": "retention_counts.sql",
+    "compact_partitions": "compacted_days.sql",
+    "export_range": "exported_alerts.sql",
 }
 
 
