@@ -77,6 +77,7 @@ REFERENCE_FILES = {
     "apply_retention": "retention_counts.sql",
     "compact_partitions": "compacted_days.sql",
     "export_range": "exported_alerts.sql",
+    "stream_alerts": "alert_records.sql",
 }
 
 
