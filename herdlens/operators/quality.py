@@ -255,14 +255,14 @@ def table_profile(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-# Livestock record contract.
+# Rules every livestock record must satisfy.
 SPECIES = ["cattle", "sheep", "goat", "pig", "horse", "chicken", "other"]
 GENDERS = ["male", "female", "unknown"]
 HEALTH_STATUSES = ["healthy", "monitoring", "sick", "quarantine", "treatment", "recovered"]
 
 
 def validate_records(entities: DataFrame) -> DataFrame:
-    """Tag each livestock record with the contract rules it breaks, in rule order."""
+    """Tag each livestock record with the record rules it breaks, in rule order."""
     e = entities.filter(F.col("entity_type") == "livestock")
     m = parse_doc("entity_metadata", ["species", "breed", "gender", "health_status", "age_months", "weight_kg"])
     e = e.withColumn("__m", m)
