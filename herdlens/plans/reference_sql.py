@@ -78,6 +78,7 @@ REFERENCE_FILES = {
     "compact_partitions": "compacted_days.sql",
     "export_range": "exported_alerts.sql",
     "stream_alerts": "alert_records.sql",
+    "within_fence_buffer": "buffered_fence_hits.sql",
 }
 
 
