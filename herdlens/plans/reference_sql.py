@@ -79,6 +79,7 @@ REFERENCE_FILES = {
     "export_range": "exported_alerts.sql",
     "stream_alerts": "alert_records.sql",
     "within_fence_buffer": "buffered_fence_hits.sql",
+    "fence_geometry": "fence_shapes.sql",
 }
 
 
