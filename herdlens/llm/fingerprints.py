@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from herdlens.llm.shingles import SHINGLE_WORDS, let, word_hashes
 
 WINDOW = 4
-POSITION_BITS = 31
+POSITION_BITS = 32
 ROWS_PER_BUCKET = 20_000
 
 
@@ -38,7 +38,7 @@ def winnow(text: Column, size: int = SHINGLE_WORDS, window: int = WINDOW) -> Col
     mask = (1 << POSITION_BITS) - 1
     return F.transform(let(word_hashes(text), chosen), lambda r: F.struct(
         (F.lit(mask) - r.bitwiseAND(F.lit(mask))).cast("int").alias("position"),
-        F.shiftright(r, POSITION_BITS).alias("hash")))
+        F.shiftright(r, POSITION_BITS).cast("int").alias("hash")))
 
 
 def hashes(fingerprint: Column) -> Column:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdlens.llm import benchmark_leaks, byte_pairs, chats, fingerprints, near_documents, repeated_lines
+from herdlens.llm import benchmark_leaks, byte_pairs, chats, fingerprints, language, near_documents, personal_data, repeated_lines, url_filter
 from herdlens.sources.tables import read_table
 
 
@@ -61,8 +61,45 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode every text with the byte-level vocabulary, decode the ids again, and sum up both."""
-    ranks = byte_pairs.read_ranks()
-    decoded = byte_pairs.decode(byte_pairs.encode(read_table(spark, root, "documents"), ranks), ranks)
-    return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2("bytes", 256).alias("decoded_sha256"))
+    return (byte_pairs.round_trips(read_table(spark, root, "documents"), byte_pairs.read_ranks())
+            .withColumnRenamed("id", "doc_id"))
+
+
+def language_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every text, by a model that never saw the held-out fifth of the documents."""
+    docs = read_table(spark, root, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    model = language.train(docs.where(~held_out))
+    return (language.identify(docs, model).withColumnRenamed("id", "doc_id")
+            .select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score"))
+
+
+# Rules of the crawl: where to go in general, and what to leave out there.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+# Words that name unwanted sites in their hosts; the URLs of such sites are the unwanted examples.
+UNWANTED_HOST_WORDS = ["adult", "bets", "casino", "spam"]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to crawl each page's URL: by rule, else by trees trained on sites known by name."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    unwanted = url_filter.host(F.col("url")).rlike(rf"(^|[.-])({'|'.join(UNWANTED_HOST_WORDS)})([.-]|$)")
+    classifier = url_filter.UrlClassifier(pages.where("url is not null").withColumn("unwanted", unwanted))
+    return url_filter.judge(pages, URL_RULES, classifier).withColumnRenamed("id", "page_id")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of personal data in every text."""
+    found = personal_data.find_spans(read_table(spark, root, "documents"))
+    place = F.struct("start", F.array_position(F.array(*map(F.lit, personal_data.KINDS)), F.col("kind")).alias("rank"), "end", "kind")
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.count_if((F.col("kind") == kind)).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    spans = found.groupBy("id").agg(
+        *counts, F.collect_list(F.when(F.col("strict"), place)).alias("base"),
+        F.collect_list(F.when(F.col("kind").isNotNull(), place)).alias("all"))
+    return spans.select(F.col("id").alias("doc_id"), *[f"n_{kind}" for kind in personal_data.KINDS],
+                        F.sha2(joined("base"), 256).alias("base_sha256"), joined("all").alias("spans"))
