@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdlens.llm import benchmark_leaks, byte_pairs, chats, fingerprints, language, near_documents, personal_data, repeated_lines, url_filter
+from herdlens.llm import benchmark_leaks, byte_pairs, chats, fingerprints, language, near_documents, personal_data, repeated_lines, repeated_passages, url_filter
 from herdlens.sources.tables import read_table
 
 
@@ -103,3 +103,9 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         F.collect_list(F.when(F.col("kind").isNotNull(), place)).alias("all"))
     return spans.select(F.col("id").alias("doc_id"), *[f"n_{kind}" for kind in personal_data.KINDS],
                         F.sha2(joined("base"), 256).alias("base_sha256"), joined("all").alias("spans"))
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every text without the passages that stand earlier in the corpus."""
+    return (repeated_passages.remove_repeats(read_table(spark, root, "documents"))
+            .select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
