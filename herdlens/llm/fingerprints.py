@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdlens.llm.shingles import SHINGLE_WORDS, let, word_hashes
 
 WINDOW = 4
 POSITION_BITS = 32
-ROWS_PER_BUCKET = 20_000
 
 
 def winnow(text: Column, size: int = SHINGLE_WORDS, window: int = WINDOW) -> Column:
@@ -59,25 +58,22 @@ def likeness(a: Column, b: Column) -> Column:
                lambda s: F.when(s["a"] + s["b"] == 0, 1.0).otherwise(s["n"] / F.greatest(s["a"] + s["b"] - s["n"], F.lit(1))))
 
 
-def with_next(rows: DataFrame, key: str, columns: list[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add to every row the ``columns`` of the next row in the order of ``key``, as ``next_<column>``.
+def fingerprint(texts: DataFrame, text_col: str = "text", out: str = "marks") -> DataFrame:
+    """Add the set of a text's fingerprint hashes as column ``out``."""
+    return texts.withColumn(out, hashes(winnow(F.col(text_col))))
 
-    After the last row comes the first. The table is cut into ranges of keys, and the
-    first row of each range is also sent to the range before, so no task sees it all.
-    ``key`` is a number. Equal keys follow one another by the columns' values; NULL keys come first.
+
+def compare_edits(rows: DataFrame) -> DataFrame:
+    """How far fingerprints tell an edited text from a foreign one.
+
+    ``rows`` has ``doc_id``, ``text``, its fingerprint set ``marks``, a later version of
+    the text, ``edited``, and the set of another text, ``next_marks``. Returns lengths,
+    labels of both versions' fingerprints, and the likeness of ``marks`` to the
+    edited version's set and to the other text's.
     """
-    total = rows.count()
-    cuts = max(1, total // rows_per_bucket)
-    least, bounds = rows.agg(F.min(key), F.percentile_approx(key, [i / cuts for i in range(cuts)], 10 * cuts)).first()
-    bounds = sorted(b for b in set(bounds or []) if b > least)
-    passed = F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col(key)) if bounds else F.array()
-    bucketed = rows.withColumn("__bucket", F.size(passed))
-    heads = (bucketed.where(F.col(key).isNull() | F.col(key).isin(least, *bounds))
-             .groupBy("__bucket").agg(F.min_by(F.struct(*columns), F.struct(key, *columns)).alias("__head"))
-             .withColumn("__bucket", F.when(F.col("__bucket") == 0, len(bounds)).otherwise(F.col("__bucket") - 1)))
-    order = [F.col(key).asc_nulls_first(), *columns]
-    following = F.lead(F.struct(*columns)).over(Window.partitionBy("__bucket").orderBy(*order))
-    return (bucketed.withColumn("__next", following).join(heads, "__bucket", "left")
-            .withColumns({f"next_{c}": F.when(F.col("__next").isNull(), F.col("__head")[c]).otherwise(F.col("__next")[c])
-                          for c in columns})
-            .drop("__bucket", "__next", "__head"))
+    both = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                       "marks", "next_marks", hashes(winnow(F.col("edited"))).alias("edited_marks"))
+    return both.select("doc_id", "n_chars", "edited_sha256", label("marks").alias("fingerprint"),
+                       label("edited_marks").alias("edited_fingerprint"),
+                       likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
+                       likeness(F.col("marks"), F.col("next_marks")).alias("near_next"))

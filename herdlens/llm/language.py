@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdlens.llm.samples import bounded_sample, part_of
@@ -16,6 +17,7 @@ from herdlens.llm.samples import bounded_sample, part_of
 BUCKETS = 1 << 15
 TEXTS_AT_ONCE = 1_000
 UNKNOWN = "und"
+MIN_SCORE = 0.5
 LETTER = regex.compile(r"\p{L}")
 
 # Follow-the-regularised-leader: step size, its offset, and the elastic net's two penalties.
@@ -107,13 +109,11 @@ def calibrate(scores: list[tuple[int, np.ndarray]]) -> float:
     return float(min(np.geomspace(0.05, 5, 60), key=loss)) if scores else 1.0
 
 
-def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The language of every whole text: ``id``, ``lang``, ``score`` (its calibrated probability).
+def language_of(model: LanguageModel) -> Callable[[Column | str], Column]:
+    """A column function: the language of a text and its calibrated probability, as ``lang`` and ``score``.
 
-    Texts that are NULL or hold no letter are ``und`` with a score of 0. Rows map one to one.
+    Texts that are NULL or hold no letter are ``und`` with a score of 0.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-
     def judge(text: str | None) -> tuple[str, float]:
         if not model.languages or text is None or not LETTER.search(text):
             return UNKNOWN, 0.0
@@ -122,13 +122,22 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         best = int(chances.argmax())
         return model.languages[best], min(1.0, float(chances[best]))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches):
-            langs, scores = zip(*map(judge, part.column("text").to_pylist()))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(langs), pa.array(scores, pa.float64())],
-                                             ["id", "lang", "score"])
+    @F.pandas_udf("lang string, score double")
+    def language(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(map(judge, texts)), columns=["lang", "score"])
+
+    return language
+
+
+def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The language of every whole text: ``id``, ``lang``, ``score``. Rows map one to one."""
+    return (docs.select(F.col(id_col).alias("id"), language_of(model)(text_col).alias("found"))
+            .select("id", "found.lang", "found.score"))
+
 
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, lang string, score double")
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
+    """The documents in one of the model's languages, with all their columns; ``und`` and unsure ones go."""
+    return docs.where(language_of(model)(text_col)["score"] >= min_score)
 
 
 def parts(batches: Iterator[pa.RecordBatch], size: int = TEXTS_AT_ONCE) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdlens.llm import benchmark_leaks, byte_pairs, chats, fingerprints, language, near_documents, personal_data, repeated_lines, repeated_passages, url_filter
+from herdlens.llm import benchmark_leaks, byte_pairs, chats, language, near_documents, personal_data, repeated_lines, repeated_passages, url_filter
 from herdlens.sources.tables import read_table
 
 
@@ -27,33 +27,11 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
             .withColumnRenamed("id", "doc_id"))
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every text and of its edited form, whose last quarter comes from the next document.
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and sum up what their training text says when read back.
 
-    ``near_edited`` and ``near_next`` say how alike the text's fingerprint is to that
-    of its edited form and to that of the next document.
+    ``turns`` holds whole messages by turn, so each row is one message event.
     """
-    texts = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = texts.withColumn("marks", fingerprints.hashes(fingerprints.winnow(F.col("text"))))
-    n, cut = F.length("text"), F.floor(F.length("text") / 4).cast("int")
-    edited = (fingerprints.with_next(marked, "doc_id", ["text", "marks"])
-              .withColumn("edited", F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next_text", F.lit(1), cut)))
-              .select("doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "marks", "next_marks",
-                      fingerprints.hashes(fingerprints.winnow(F.col("edited"))).alias("edited_marks")))
-    return edited.select("doc_id", "n_chars", "edited_sha256",
-                         fingerprints.label("marks").alias("fingerprint"),
-                         fingerprints.label("edited_marks").alias("edited_fingerprint"),
-                         fingerprints.likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
-                         fingerprints.likeness(F.col("marks"), F.col("next_marks")).alias("near_next"))
-
-
-def chat_digests(spark: SparkSession, root: str) -> DataFrame:
-    """Format every conversation and sum up what its training text says when read back."""
-    return conversation_digests(read_table(spark, root, "conversations"))
-
-
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """``chat_digests`` over a table of whole turns: each row is one message event."""
     events = turns.select("conv_id", F.col("turn").alias("message"), F.col("turn").alias("seq"),
                           F.lit("message").alias("kind"), "role", "text")
     return chats.read_back(chats.format_events(events))

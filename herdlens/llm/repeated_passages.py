@@ -48,15 +48,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     copies = (digests.join(texts.where("times > 1"), ["digest", "key"]).where("id <> first").select("id").distinct()
               .withColumn("copied", F.lit(True)))
 
-    marks = named.select(F.xxhash64("text").alias("key"), "text").mapInArrow(_marks, "key long, at int, gram long")
-    same = Window.partitionBy("gram").orderBy("key", "at")
-    place = F.struct("key", "at")
-    repeated = (marks.select("key", "at", (F.lag(place).over(same) != place).alias("after"), (F.lead(place).over(same) != place).alias("before"))
-                .where("after or before").groupBy("key").agg(F.collect_set("at").alias("places")))
-    wanted = repeated.join(texts, "key").select(F.col("first").alias("id"), "places")
-    suffixes = named.join(wanted, "id").mapInArrow(
-        _suffixes, "gram long, id long, at int, low int, high int, around binary")
-    spans = (suffixes.repartitionByRange("gram").sortWithinPartitions("gram", "id", "at")
+    marks = (named.select(F.xxhash64("text").alias("key"), "text")
+             .mapInArrow(_marks, "key long, gram long, place long"))
+    same, place = Window.partitionBy("gram").orderBy("key", "place"), F.struct("key", F.shiftright("place", 16))
+    repeated = (marks.select("key", F.struct("gram", "place").alias("mark"),
+                             (F.lag(place).over(same) != place).alias("after"), (F.lead(place).over(same) != place).alias("before"))
+                .where("after or before").groupBy("key").agg(F.collect_set("mark").alias("marks")))
+    suffixes = (named.join(repeated.join(texts, "key").select(F.col("first").alias("id"), "marks"), "id")
+                .mapInArrow(_suffixes, "gram long, id long, place long, around binary"))
+    spans = (suffixes.repartitionByRange("gram").sortWithinPartitions("gram", "id", "place")
              .mapInArrow(_repeats, "id long, start int, end int")
              .groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     judged = rows.join(cut_lineage(spans), "id", "left").join(copies, "id", "left")
@@ -72,61 +72,63 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
-    """The best of every ``width`` neighbours, by doubling."""
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbours, by doubling."""
     reach = 1
     while reach < width:
         step = min(reach, width - reach)
-        values = best(values[:-step], values[step:])
+        values = np.minimum(values[:-step], values[step:])
         reach += step
     return values
 
 
-def grams(data: np.ndarray, powers: np.ndarray, inverses: np.ndarray) -> np.ndarray:
-    """Rolling hashes of all runs of 24 bytes."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)])])
-    return mix((sums[GRAM:] - sums[:-GRAM]) * inverses[:len(data) - GRAM + 1])
-
+def marked(data: np.ndarray, powers: np.ndarray, inverses: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The marks of a text of at least 100 bytes: place, hash, and the first and last string that each one marks.
 
-def marked(data: np.ndarray, powers: np.ndarray, inverses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places whose 24-byte run has the lowest hash of some 100-byte string, and these hashes."""
-    hashes = grams(data, powers, inverses)
-    lowest = _sliding(hashes, LEFT + 1, np.minimum)
-    edge = np.zeros(LEFT, np.uint64)
-    reached = _sliding(np.concatenate([edge, lowest, edge]), LEFT + 1, np.maximum)
-    at = np.flatnonzero(hashes == reached)
-    return at, hashes[at]
+    Each 100-byte string is marked at its 24-byte run of lowest hash, leftmost of equal
+    ones; strings side by side mostly share a mark.
+    """
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)])])
+    hashes = mix((sums[GRAM:] - sums[:-GRAM]) * inverses[:len(data) - GRAM + 1])
+    ranked = (hashes & ~np.uint64(2 * BLOCK - 1)) | np.arange(len(hashes), dtype=np.uint64)
+    at = (_lowest(ranked, LEFT + 1) & np.uint64(2 * BLOCK - 1)).astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+    last = np.append(first[1:], len(at)) - 1
+    return at[first], hashes[at[first]], first, last
 
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    powers, inverses = _powers(BASE, BLOCK + PASSAGE), _powers(INVERSE, BLOCK + PASSAGE)
+    """All marks; ``place`` packs the position with the first and last offset (8 bits each) of the strings it marks."""
+    powers, inverses = _powers(BASE, BLOCK), _powers(INVERSE, BLOCK)
     for batch in batches:
         for key, text in zip(*[c.to_pylist() for c in batch.columns]):
-            data = np.frombuffer(text.encode(), np.uint8)
-            for start in range(0, len(data) - PASSAGE + 1, BLOCK):
-                at, hashes = marked(data[start:start + BLOCK + PASSAGE - 1], powers, inverses)
+            data, start = np.frombuffer(text.encode(), np.uint8), 0
+            while len(data) - start >= PASSAGE:
+                at, hashes, first, last = marked(data[start:start + BLOCK], powers, inverses)
+                more = start + BLOCK < len(data)  # then the last mark may go on in the next block
+                n = len(at) - more
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), key)), pa.array((at + start).astype(np.int32)), pa.array(hashes.view(np.int64))],
-                    ["key", "at", "gram"])
+                    [pa.array(np.full(n, key)), pa.array(hashes[:n].view(np.int64)),
+                     pa.array((at + start << 16 | first - at + LEFT << 8 | last - at + LEFT)[:n])], ["key", "gram", "place"])
+                start = start + int(first[-1]) if more else len(data)
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each place, with the range of starts at which 100 bytes fit into the text."""
-    powers, inverses = _powers(BASE, GRAM), _powers(INVERSE, GRAM)
+    """The bytes around each mark."""
     for batch in batches:
-        for doc, text, places in zip(*[batch.column(c).to_pylist() for c in ("id", "text", "places")]):
-            data = np.frombuffer(text.encode(), np.uint8)
-            padded = np.concatenate([np.zeros(LEFT, np.uint8), data, np.zeros(PASSAGE, np.uint8)])
-            for first in range(0, len(places), ROWS_AT_ONCE):
-                at = np.sort(np.array(places[first:first + ROWS_AT_ONCE], np.int64))
+        for i, (doc, text) in enumerate(zip(*[batch.column(c).to_pylist() for c in ("id", "text")])):
+            padded = np.concatenate([np.zeros(LEFT, np.uint8), np.frombuffer(text.encode(), np.uint8), np.zeros(PASSAGE, np.uint8)])
+            marks = batch.column("marks").slice(i, 1).flatten()
+            for first in range(0, len(marks), ROWS_AT_ONCE):
+                gram, place = marks.slice(first, ROWS_AT_ONCE).flatten()
+                place = place.to_numpy()
+                at = place >> 16
                 around = padded[at[:, None] + np.arange(WIDTH)]
-                run = (around[:, LEFT:LEFT + GRAM].astype(np.uint64) + np.uint64(1)) * powers
-                low, high = np.maximum(LEFT - at, 0), np.minimum(LEFT, len(data) - PASSAGE - at + LEFT)
+                offsets = np.arange(0, around.size + 1, WIDTH, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(mix(run.sum(axis=1, dtype=np.uint64)).view(np.int64)), pa.array(np.full(len(at), doc)),
-                     *[pa.array(x.astype(np.int32)) for x in (at, low, high)],
-                     pa.array([r.tobytes() for r in around], pa.binary())],
-                    ["gram", "id", "at", "low", "high", "around"])
+                    [gram, pa.array(np.full(len(at), doc)), pa.array(place),
+                     pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(around)])],
+                    ["gram", "id", "place", "around"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,16 +141,17 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_AT_ONCE):
             part = batch.slice(start, ROWS_AT_ONCE)
-            gram, doc, at, low, high = (part.column(i).to_numpy() for i in range(5))
-            around = np.frombuffer(b"".join(part.column(5).to_pylist()), np.uint8).reshape(-1, WIDTH)
-            one, two = _halves(around)
-            row, offset = np.nonzero((np.arange(LEFT + 1) >= low[:, None]) & (np.arange(LEFT + 1) <= high[:, None]))
+            gram, doc, place = (part.column(i).to_numpy() for i in range(3))
+            at, low, high = place >> 16, place >> 8 & 255, place & 255
+            one, two = _halves(np.frombuffer(b"".join(part.column(3).to_pylist()), np.uint8).reshape(-1, WIDTH))
+            offsets = np.arange(LEFT + 1)
+            row, offset = np.nonzero((offsets >= low[:, None]) & (offsets <= high[:, None]))
             strings = [one[row, offset], two[row, offset], doc[row], at[row] + offset - LEFT, gram[row]]
-            if carried is not None and len(gram) and gram[0] == mark:
+            if carried is not None and gram[0] == mark:
                 strings = [np.concatenate(pair) for pair in zip(carried, strings)]
             later, firsts = _later(*strings[:4])
             mark = gram[-1]
-            last = firsts[strings[4][firsts] == mark]
+            last = np.sort(firsts[strings[4][firsts] == mark])
             carried = [s[last] for s in strings]
             yield _runs(strings[2][later], strings[3][later])
 
@@ -163,15 +166,20 @@ def _halves(around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _later(one: np.ndarray, two: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of strings that also start earlier, and of the first of each different string."""
-    order = np.argsort(one)
-    tied = np.concatenate([[False], one[order][1:] == one[order][:-1], [False]])
-    alone = ~(tied[1:] | tied[:-1])
+    """Indices of strings that also start earlier, and of the first of each different string.
+
+    Strings come in order of id and start within a mark, and stable sorts keep that order.
+    """
+    order = np.argsort(one, kind="stable")
+    new = np.concatenate([[True], one[order][1:] != one[order][:-1], [True]])
+    alone = new[1:] & new[:-1]
+    rank = np.cumsum(new[:-1])[~alone]
     single, order = order[alone], order[~alone]
-    order = order[np.lexsort((start[order], doc[order], two[order], one[order]))]
     if not len(order):
         return order, single
-    new = np.concatenate([[True], (one[order][1:] != one[order][:-1]) | (two[order][1:] != two[order][:-1])])
+    deeper = np.lexsort((two[order], rank))
+    order, rank = order[deeper], rank[deeper]
+    new = np.concatenate([[True], (rank[1:] != rank[:-1]) | (two[order][1:] != two[order][:-1])])
     first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
     later = (doc[order] != doc[first]) | (start[order] != start[first])
     return order[later], np.concatenate([single, order[new]])
