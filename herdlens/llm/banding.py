@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 
 
+def is_few(df: DataFrame, rows: int = BROADCAST_ROWS) -> bool:
+    return df.limit(rows + 1).count() <= rows
+
+
 def broadcast_if_few(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast a table of small, fixed-width rows if a count shows that it has at most ``rows``.
 
     Give it a stored table: the count reads it once more. Larger tables stay as they
     are, and the planner joins them by a shuffle.
     """
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    return F.broadcast(df) if is_few(df, rows) else df
 
 
 def band_pairs(signed: DataFrame) -> DataFrame:

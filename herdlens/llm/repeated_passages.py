@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdlens.llm.banding import broadcast_if_few, is_few
 from herdlens.llm.word_arrays import mix
 from herdlens.session import cut_lineage
 
@@ -58,8 +59,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 .mapInArrow(_suffixes, "gram long, id long, place long, around binary"))
     spans = (suffixes.repartitionByRange("gram").sortWithinPartitions("gram", "id", "place")
              .mapInArrow(_repeats, "id long, start int, end int")
-             .groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    judged = rows.join(cut_lineage(spans), "id", "left").join(copies, "id", "left")
+             .distinct())
+    spans = cut_lineage(spans)
+    found = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    judged = (rows.join(F.broadcast(found) if is_few(spans) else found, "id", "left")
+              .join(broadcast_if_few(cut_lineage(copies)), "id", "left"))
     kind = rows.schema["id"].dataType.simpleString()
     return (judged.select("id", "text", F.transform("spans", lambda s: s["start"]).alias("starts"),
                           F.transform("spans", lambda s: s["end"]).alias("ends"), "copied")
