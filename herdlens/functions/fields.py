@@ -50,8 +50,8 @@ def parse_doc(col: Column | str, keys: Iterable[str], keep_corrupt: bool = False
 
 
 def as_double(text: Column) -> Column:
-    """Text to double; non-numeric text, NaN and infinities become NULL."""
-    d = text.try_cast("double")
+    """Text to double; non-numeric text (also ``12d`` or ``0x1p3``), NaN and infinities become NULL."""
+    d = F.when(~text.rlike("[dDfFxX]"), text.try_cast("double"))
     return F.when(F.isnan(d) | (F.abs(d) == float("inf")), F.lit(None).cast("double")).otherwise(d)
 
 

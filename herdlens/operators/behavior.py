@@ -24,9 +24,11 @@ def hourly_activity(readings: DataFrame) -> DataFrame:
         F.avg("heart_rate").alias("avg_heart_rate") if "heart_rate" in readings.columns else F.lit(None).alias("avg_heart_rate"),
         F.sum("step_count").alias("total_steps"),
         F.count(F.lit(1)).alias("reading_count"),
+        # Exact, so that a mean right on a cut-off never falls past it.
+        F.avg(F.col("activity_level").try_cast("decimal(28,6)")).alias("__exact"),
     )
-    return g.withColumn("is_feeding", F.col("avg_activity") > FEEDING_ABOVE) \
-        .withColumn("is_resting", F.col("avg_activity") < RESTING_BELOW)
+    return g.withColumn("is_feeding", F.col("__exact") > FEEDING_ABOVE) \
+        .withColumn("is_resting", F.col("__exact") < RESTING_BELOW).drop("__exact")
 
 
 def daily_behavior(hourly: DataFrame) -> DataFrame:

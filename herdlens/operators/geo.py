@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from herdlens.functions import geometry as G
 from herdlens.operators.quality import fence_errors
 from herdlens.operators.sequences import context_order, global_row_number, partition_keys, real_rows, with_context
-from herdlens.session import broadcast_if_small, cut_lineage
+from herdlens.session import broadcast_if_small, cut_lineage, utc
 
 DEFAULT_BUFFER_M = 10.0
 DEFAULT_DELAY_S = 30
@@ -330,8 +330,8 @@ def alert_cooldown(violations: DataFrame, target_rows: int = 2_000_000) -> DataF
 
 def fence_status(fences: DataFrame, kept: DataFrame, as_of: dt.datetime, hours: int = 24) -> DataFrame:
     """Per active fence: violations and distinct animals in the last day, zeros included."""
-    lo = F.lit(as_of - dt.timedelta(hours=hours)).cast("timestamp")
-    hi = F.lit(as_of).cast("timestamp")
+    lo = utc(as_of - dt.timedelta(hours=hours))
+    hi = utc(as_of)
     recent = kept.filter((F.col("timestamp") >= lo) & (F.col("timestamp") < hi)) \
         .groupBy("fence_id").agg(F.count(F.lit(1)).alias("violation_count"),
                                  F.count_distinct("entity_id").alias("animal_count"))
@@ -353,7 +353,7 @@ def animal_status(fixes: DataFrame, entities: DataFrame, fences: DataFrame, kept
         .filter((F.col("timestamp") > F.col("last_fix_time") - F.expr(f"INTERVAL {hours} HOURS")) &
                 (F.col("timestamp") <= F.col("last_fix_time"))) \
         .groupBy("entity_id").agg(F.count(F.lit(1)).alias("fixes_24h"))
-    lo, hi = F.lit(as_of - dt.timedelta(hours=hours)).cast("timestamp"), F.lit(as_of).cast("timestamp")
+    lo, hi = utc(as_of - dt.timedelta(hours=hours)), utc(as_of)
     viol = kept.filter((F.col("timestamp") >= lo) & (F.col("timestamp") < hi)) \
         .groupBy("entity_id").agg(F.count(F.lit(1)).alias("violations_24h"))
     base = last.join(counted, "entity_id", "left").join(viol, "entity_id", "left")
@@ -378,7 +378,7 @@ def animal_status(fixes: DataFrame, entities: DataFrame, fences: DataFrame, kept
 def movement_summary(fixes: DataFrame, as_of: dt.datetime, hours: int = 24) -> DataFrame:
     """Per animal over the last ``hours``: distance, speed statistics and
     stationary versus active segments (only segments with positive duration)."""
-    lo, hi = F.lit(as_of - dt.timedelta(hours=hours)).cast("timestamp"), F.lit(as_of).cast("timestamp")
+    lo, hi = utc(as_of - dt.timedelta(hours=hours)), utc(as_of)
     win = fixes.filter((F.col("timestamp") >= lo) & (F.col("timestamp") <= hi))
     p = with_previous_fix(win).select("entity_id", "prev_time", *segment_columns())
     enough = win.groupBy("entity_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)

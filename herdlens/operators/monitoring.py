@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdlens.session import utc
+
 BUCKETS_PER_OCTAVE = 64
 
 
@@ -128,7 +130,7 @@ def job_run_alerts(score: DataFrame, runs: DataFrame, as_of: dt.datetime, long_r
     long_runs = runs.filter(F.col("end_time").isNotNull() & (minutes > long_run_minutes)).select(
         F.lit("long_run").alias("kind"), F.col("execution_id").alias("subject"), F.lit("high").alias("severity"),
         minutes.alias("value"))
-    lo, hi = F.lit(as_of - dt.timedelta(hours=24)).cast("timestamp"), F.lit(as_of).cast("timestamp")
+    lo, hi = utc(as_of - dt.timedelta(hours=24)), utc(as_of)
     day = runs.filter((F.col("start_time") >= lo) & (F.col("start_time") < hi)).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.lower("status") == "success").alias("ok"))
     rate = day.filter(F.col("n") > 0).select((F.col("ok") / F.col("n")).alias("rate")).filter(F.col("rate") < 0.95) \

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from herdlens.functions.fields import as_double, parse_doc, point_lat, point_lon
 from herdlens.operators.sequences import global_rank
+from herdlens.session import utc
 
 TELEMETRY_COLUMNS = ["timestamp", "sensor_id", "entity_id", "metrics", "location", "temperature",
                      "battery_level", "signal_strength", "data_quality_score", "is_anomaly"]
@@ -113,8 +114,8 @@ def check_table(telemetry: DataFrame, entities: DataFrame, as_of: dt.datetime) -
     spark = telemetry.sparkSession
     t1 = _has_columns(telemetry, TELEMETRY_COLUMNS)
     t2 = isinstance(telemetry.schema["timestamp"].dataType, T.TimestampType) if "timestamp" in telemetry.columns else False
-    lo = F.lit(as_of - dt.timedelta(minutes=30)).cast("timestamp")
-    hi = F.lit(as_of + dt.timedelta(minutes=5)).cast("timestamp")
+    lo = utc(as_of - dt.timedelta(minutes=30))
+    hi = utc(as_of + dt.timedelta(minutes=5))
     stats = telemetry.agg(F.avg("data_quality_score").alias("q"), F.max("timestamp").alias("newest"))
     t3 = stats.select(F.lit("t3").alias("rule_id"), F.col("q").alias("observed"),
                       F.coalesce((F.col("q") >= 0.7) & (F.col("q") <= 1), F.lit(False)).alias("success"))
@@ -189,7 +190,7 @@ def quality_scorecard(df: DataFrame, as_of: dt.datetime, arrival: Column | None
         F.count_if((lat >= -90) & (lat <= 90)).alias("a3"),
         F.count_if((lon >= -180) & (lon <= 180)).alias("a4"),
         F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("distinct_rows"),
-        F.count_if(F.lit(as_of).cast("timestamp") - F.col("timestamp") <= F.expr("INTERVAL 30 MINUTES"))
+        F.count_if(utc(as_of) - F.col("timestamp") <= F.expr("INTERVAL 30 MINUTES"))
         .alias("fresh"),
         F.count("timestamp").alias("v1"), F.count("sensor_id").alias("v2"), F.count("entity_id").alias("v3"),
         F.count_if(F.col("timestamp").isNull() | F.col("sensor_id").isNull() | F.col("entity_id").isNull())
@@ -223,7 +224,7 @@ def quality_scorecard(df: DataFrame, as_of: dt.datetime, arrival: Column | None
 def quality_threshold_report(df: DataFrame, as_of: dt.datetime, threshold: float = 0.7,
                              hours: int = 24) -> DataFrame:
     """Rows of the last day, rows under the threshold, share at or above it."""
-    r = df.filter(F.col("timestamp") >= F.lit(as_of - dt.timedelta(hours=hours)).cast("timestamp"))
+    r = df.filter(F.col("timestamp") >= utc(as_of - dt.timedelta(hours=hours)))
     g = r.agg(F.count(F.lit(1)).alias("total_rows"),
               F.count_if(F.col("data_quality_score") < threshold).alias("low_quality_rows"),
               F.count_if(F.col("data_quality_score") >= threshold).alias("ok"),
@@ -237,9 +238,9 @@ def quality_threshold_report(df: DataFrame, as_of: dt.datetime, threshold: float
 def table_profile(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Rows, distinct entities, time span; today's quality and anomalies; the last hour's rows."""
     ts = F.col("timestamp")
-    end = F.lit(as_of).cast("timestamp")
-    day0 = F.lit(dt.datetime(as_of.year, as_of.month, as_of.day)).cast("timestamp")
-    hour0 = F.lit(as_of - dt.timedelta(hours=1)).cast("timestamp")
+    end = utc(as_of)
+    day0 = utc(dt.datetime(as_of.year, as_of.month, as_of.day))
+    hour0 = utc(as_of - dt.timedelta(hours=1))
     today = (ts >= day0) & (ts <= end)
     hour = (ts > hour0) & (ts <= end)
     return df.agg(
@@ -345,10 +346,9 @@ def run_quality_suites(telemetry: DataFrame, entities: DataFrame, alerts: DataFr
     ent_rows = [Rule("not_null_id", "id", "not_null"), Rule("not_null_farm_id", "farm_id", "not_null"),
                 Rule("not_null_entity_type", "entity_type", "not_null"),
                 Rule("not_null_entity_metadata", "entity_metadata", "not_null"),
-                Rule("not_null_entity_metadata_again", "entity_metadata", "not_null"),
                 Rule("entity_type_set", "entity_type", "in_set", values=["livestock", "aquaculture", "equipment"]),
                 Rule("farm_id_pattern", "farm_id", "regex", pattern="^FARM_[A-Z0-9]{6,12}$")]
-    recent = entities.withColumn("__old", F.col("created_at") < F.lit(as_of - dt.timedelta(days=365)).cast("timestamp"))
+    recent = entities.withColumn("__old", F.col("created_at") < utc(as_of - dt.timedelta(days=365)))
     ent = _rule_rows(entities, ent_rows, "entities").unionByName(
         recent.agg(F.count_if("__old").alias("n")).select(F.lit("entities").alias("suite"),
                                                            F.lit("created_recently").alias("rule_id"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from herdlens.functions.fields import with_metadata, with_metrics
 from herdlens.operators.staging import join_entities
-from herdlens.session import broadcast_if_small
+from herdlens.session import broadcast_if_small, utc
 
 VITAL_KEYS = ["heart_rate", "activity_level", "step_count", "lying_time", "eating_time", "rumination_time"]
 
@@ -113,7 +113,7 @@ def refresh_rollup(stored: DataFrame, readings: DataFrame, since: dt.datetime, u
     their stored values. Only the range's rows are read and aggregated.
     """
     lo, hi = widen_to_hours(since, until)
-    lo_c, hi_c = F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp")
+    lo_c, hi_c = utc(lo), utc(hi)
     fresh = rollup_hourly(readings.filter((F.col("timestamp") >= lo_c) & (F.col("timestamp") < hi_c)))
     kept = stored.filter(~((F.col("bucket") >= lo_c) & (F.col("bucket") < hi_c)))
     return kept.unionByName(fresh.select(*stored.columns))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from herdlens.session import broadcast_if_small, cut_lineage
+from herdlens.session import broadcast_if_small, cut_lineage, utc
 
 
 @dataclass(frozen=True)
@@ -217,8 +217,8 @@ def prepare_images(images: DataFrame, size: int = 224, keep_tensor: bool = True)
 def prediction_stats(predictions: DataFrame, start, end, labels: DataFrame | None = None) -> DataFrame:
     """Totals, mean confidence, counts by class and model, and hourly and daily
     trends of a prediction log in ``[start, end]``, in one grouping-sets pass."""
-    p = predictions.filter((F.col("created_at") >= F.lit(start).cast("timestamp")) &
-                           (F.col("created_at") <= F.lit(end).cast("timestamp")))
+    p = predictions.filter((F.col("created_at") >= utc(start)) &
+                           (F.col("created_at") <= utc(end)))
     p = p.select("predicted_class", "model_version", "confidence",
                  F.date_trunc("hour", "created_at").alias("hour"), F.to_date("created_at").alias("day"))
     g = p.groupingSets([[], ["predicted_class"], ["model_version"], ["hour"], ["day"]],

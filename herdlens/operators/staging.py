@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from herdlens.functions.fields import (
     as_double, band, parse_doc, point_lat, point_lon, with_metadata, with_metrics,
 )
-from herdlens.session import broadcast_if_small
+from herdlens.session import broadcast_if_small, utc
 
 STAGED_METRICS = ["heart_rate", "activity_level", "rumination_time", "step_count", "lying_time",
                   "eating_time", "humidity", "air_pressure"]
@@ -23,7 +23,7 @@ STAGED_METRICS = ["heart_rate", "activity_level", "rumination_time", "step_count
 def _ts(value) -> Column:
     if isinstance(value, Column):
         return value
-    return F.lit(value).cast("timestamp")
+    return utc(value) if isinstance(value, dt.datetime) else F.lit(str(value)).cast("timestamp")
 
 
 def _date(value) -> Column:

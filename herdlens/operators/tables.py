@@ -17,19 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdlens.functions.fields import parse_doc, with_metadata
-from herdlens.session import broadcast_if_small, cut_lineage, path_exists
+from herdlens.session import EPOCH, broadcast_if_small, cut_lineage, path_exists, utc
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None,
                       max_records_per_file: int = 1_000_000, mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by ``partition_by``, clustered and sorted within
-    files, replacing only the partitions written (dynamic overwrite)."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out = df.repartition(*[F.col(c) for c in partition_by]) if partition_by else df
+    files, replacing only the partitions written (dynamic overwrite). Tasks take
+    ranges of rows, so a large partition is written by several of them."""
+    out = df.repartitionByRange(*partition_by, *(cluster_by or [])) if partition_by else df
     if cluster_by:
         out = out.sortWithinPartitions(*partition_by, *cluster_by)
-    (out.write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
+    (out.write.mode(mode).option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -85,13 +84,14 @@ def sync_incremental(telemetry: DataFrame, entities: DataFrame, target: DataFram
     A key repeated in the source yields one row: the earliest arrival, then the
     smallest metrics text.
     """
-    end = F.lit(as_of).cast("timestamp")
+    end = utc(as_of)
     if target is not None:
-        newest = target.agg(F.max("timestamp").alias("m")).first()["m"]
+        micros = target.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+        newest = None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
     else:
         newest = None
     start = (newest - dt.timedelta(hours=lookback_hours)) if newest is not None else as_of - dt.timedelta(days=empty_days)
-    src = telemetry.filter((F.col("timestamp") >= F.lit(start).cast("timestamp")) & (F.col("timestamp") < end) &
+    src = telemetry.filter((F.col("timestamp") >= utc(start)) & (F.col("timestamp") < end) &
                            (F.col("data_quality_score") >= min_quality))
     farms = entities.select(F.col("id").alias("entity_id"), "farm_id")
     src = src.join(broadcast_if_small(farms), "entity_id", "inner")
@@ -105,11 +105,12 @@ def sync_incremental(telemetry: DataFrame, entities: DataFrame, target: DataFram
                           "data_quality_score", "is_anomaly", "entity_id"])])
     cols = ["timestamp", "sensor_id", "entity_id", "farm_id", "metrics", "location", "temperature",
             "battery_level", "signal_strength", "data_quality_score", "is_anomaly", "processing_flags"]
+    cols += [c for c in telemetry.columns if c not in cols]  # fields that the source has gained
     best = src.groupBy("timestamp", "sensor_id").agg(
         F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("r")).select("r.*")
     if target is not None:
         best = best.join(target.select("timestamp", "sensor_id"), ["timestamp", "sensor_id"], "left_anti")
-    return best.select(*cols, F.lit(as_of).cast("timestamp").alias("ingestion_timestamp"))
+    return best.select(*cols, utc(as_of).alias("ingestion_timestamp"))
 
 
 def run_sync(spark: SparkSession, telemetry: DataFrame, entities: DataFrame, target_path: str,
@@ -117,10 +118,9 @@ def run_sync(spark: SparkSession, telemetry: DataFrame, entities: DataFrame, tar
     """Append the new rows to the day-partitioned target; returns the row count appended."""
     target = read_evolving(spark, target_path) if path_exists(spark, target_path) else None
     rows = sync_incremental(telemetry, entities, target, as_of)
-    rows = rows.withColumn("date", F.to_date("timestamp"))
-    rows.write.mode("append").partitionBy("date").parquet(target_path)
-    return spark.read.parquet(target_path).filter(
-        F.col("ingestion_timestamp") == F.lit(as_of).cast("timestamp")).count()
+    rows = cut_lineage(rows.withColumn("date", F.to_date("timestamp")))
+    append_evolving(rows, target_path, ["date"])
+    return rows.count()
 
 
 def insert_new_keys(animals: DataFrame, collars: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def patch_entities(entities: DataFrame, patches: DataFrame, as_of: dt.datetime)
     return j.select(
         "id",
         *[F.coalesce(F.col("p_" + c), F.col(c)).alias(c) for c in ["name", "description", "weight_kg", "health_status", "is_active"]],
-        F.when(patched, F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(patched, utc(as_of)).otherwise(F.col("updated_at")).alias("updated_at"),
         patched.alias("patched"),
     )
 
@@ -191,7 +191,7 @@ def upsert_by_key(target: DataFrame, incoming: DataFrame, keys: list[str], updat
 
 
 def compact_partitions(spark: SparkSession, path: str, as_of: dt.datetime, older_than_days: int = 7,
-                       date_col: str = "date", files_per_partition: int = 1, staging: str | None = None) -> DataFrame:
+                       date_col: str = "date", staging: str | None = None) -> DataFrame:
     """Rewrite day partitions older than the cutoff as few files grouped by
     entity and sorted by (timestamp, sensor_id); rows are unchanged.
 
@@ -206,13 +206,12 @@ def compact_partitions(spark: SparkSession, path: str, as_of: dt.datetime, older
     # Materialise the counts before any file is replaced.
     counts = cut_lineage(counts)
     staged = staging or f"{path.rstrip('/')}/_compact_staging"
-    (old.repartition(files_per_partition, F.col(date_col), F.col("entity_id"))
+    (old.repartitionByRange(date_col, "entity_id")
      .sortWithinPartitions(date_col, "entity_id", "timestamp", "sensor_id")
      .write.mode("overwrite").partitionBy(date_col).parquet(staged))
     rewritten = spark.read.parquet(staged)
     # Switch: dynamic overwrite replaces exactly the rewritten partitions.
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rewritten.select(*table.columns).write.mode("overwrite").partitionBy(date_col).parquet(path)
+    rewritten.select(*table.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path)
     spark.catalog.clearCache()
     refresh_statistics(spark, path, f"compacted_{uuid.uuid4().hex[:12]}", table.schema, [date_col])
     return counts.select(F.col(date_col).alias("date"), "row_count")
@@ -220,7 +219,7 @@ def compact_partitions(spark: SparkSession, path: str, as_of: dt.datetime, older
 
 def apply_retention(df: DataFrame, as_of: dt.datetime, keep_days: int = 90, time_col: str = "timestamp") -> tuple[DataFrame, DataFrame]:
     """Split rows at the cutoff: (kept rows, one-row report of kept and dropped)."""
-    cutoff = F.lit(as_of - dt.timedelta(days=keep_days)).cast("timestamp")
+    cutoff = utc(as_of - dt.timedelta(days=keep_days))
     old = F.col(time_col) < cutoff
     report = df.agg(F.count_if(~old | F.col(time_col).isNull()).alias("kept_rows"),
                     F.count_if(old).alias("dropped_rows"))
@@ -269,7 +268,7 @@ def refresh_rollup_table(spark: SparkSession, path: str, readings: DataFrame, si
     from herdlens.operators.rollups import widen_to_hours
 
     lo, hi = widen_to_hours(since, until)
-    lo_c, hi_c = F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp")
+    lo_c, hi_c = utc(lo), utc(hi)
     stored = spark.read.schema(schema).parquet(path)
     in_range = (F.col("bucket") >= lo_c) & (F.col("bucket") < hi_c)
     days = (F.col("day") >= F.lit(lo.date().isoformat()).cast("date")) & \
@@ -279,8 +278,7 @@ def refresh_rollup_table(spark: SparkSession, path: str, readings: DataFrame, si
     carried = stored.filter(days & ~in_range)
     # Materialise before replacing the partitions it was read from.
     merged = cut_lineage(carried.unionByName(fresh.select(*stored.columns)))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.write.mode("overwrite").partitionBy("day").parquet(path)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 def split_valid(df: DataFrame, valid_path: str, quarantine_path: str, flag: str = "is_valid") -> None:

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdlens.functions.fields import dec
+
 
 def stress_columns(t, humidity, wind):
     """Heat stress, cold stress and comfort index of one hour; NULL inputs give 0 stress."""
@@ -40,12 +42,12 @@ def environment_daily(hourly: DataFrame) -> DataFrame:
                       heat.alias("heat"), cold.alias("cold"), comfort.alias("comfort"))
     d = h.groupBy("farm_id", "date").agg(
         F.avg("heat").alias("avg_heat_stress"), F.avg("cold").alias("avg_cold_stress"),
-        F.avg("comfort").alias("avg_comfort"), F.avg("avg_activity").alias("avg_activity"),
+        F.avg(F.col("comfort").cast("decimal(6,4)")).alias("avg_comfort"), F.avg("avg_activity").alias("avg_activity"),
         F.sum("total_precipitation").alias("total_precipitation"),
         F.max("avg_temperature").alias("max_temperature"), F.min("avg_temperature").alias("min_temperature"))
     advice = (F.when(F.col("avg_heat_stress") > 2, "provide_shade_and_water")
               .when(F.col("avg_cold_stress") > 2, "provide_shelter")
               .when(F.col("total_precipitation") > 20, "ensure_dry_areas")
-              .when(F.col("avg_comfort") < .6, "monitor_animal_welfare")
+              .when(F.col("avg_comfort") < dec(.6), "monitor_animal_welfare")
               .otherwise("optimal_conditions"))
-    return d.withColumn("advice", advice)
+    return d.withColumn("advice", advice).withColumn("avg_comfort", F.col("avg_comfort").cast("double"))

@@ -12,7 +12,7 @@ from herdlens.operators import rollups as R
 from herdlens.operators import staging as S
 from herdlens.operators.quality import arrival_time
 from herdlens.operators.tables import refresh_rollup_table
-from herdlens.session import scratch_path
+from herdlens.session import scratch_path, utc
 from herdlens.sources.tables import Tables
 
 AS_OF = dt.datetime(2024, 4, 1)
@@ -61,7 +61,7 @@ def refresh_rollup(spark: SparkSession, root: str, known_at: dt.datetime = dt.da
     after the late rows arrived."""
     tel = Tables(spark, root).telemetry
     arrival = arrival_time("processing_flags")
-    known = tel.filter(arrival.isNull() | (arrival < F.lit(known_at).cast("timestamp")))
+    known = tel.filter(arrival.isNull() | (arrival < utc(known_at)))
     # The stored rollup is written day-partitioned, then refreshed in place:
     # only the day partitions of the widened range are rewritten.
     path = scratch_path(spark, "rollup-hourly")

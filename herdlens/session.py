@@ -7,16 +7,18 @@ folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Small dimension sides are broadcast only when their measured size is below this.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Make dates, hours and truncations UTC, as the tables define them."""
@@ -73,18 +75,16 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> Dat
     return df
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the file system that Spark would read it from."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
 
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
 
+def utc(moment: dt.datetime) -> Column:
+    """A UTC moment as a timestamp column, whatever the time zone of the driver's clock.
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    A datetime without a time zone counts as UTC.
+    """
+    aware = moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit((aware - EPOCH) // dt.timedelta(microseconds=1)))

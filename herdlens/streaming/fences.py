@@ -57,10 +57,9 @@ def fence_alert_batches(store: str, alerts: str, entities_loader, fences_loader,
     """foreachBatch function maintaining the fix store and the alert table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         new = batch.withColumn("date", F.to_date("timestamp")).withColumn("bucket", entity_bucket(buckets=buckets)) \
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        new.write.mode("overwrite").partitionBy("date", "batch_id").parquet(store)
+        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch_id").parquet(store)
         # This micro-batch's start times are small and used several times;
         # they are cached for the batch and released at its end.
         starts = new.groupBy("entity_id", "bucket").agg(F.min("timestamp").alias("__t0")).persist()
@@ -75,8 +74,7 @@ def _recompute(spark, starts, store, alerts, entities_loader, fences_loader, buc
     """Re-derive and replace the alerts of the animals in ``starts`` from their t0 on."""
     if starts.isEmpty():
         return
-    earliest = starts.agg(F.min("__t0")).first()[0]
-    lo_date = earliest.date()
+    lo_date = starts.agg(F.min(F.to_date("__t0"))).first()[0]
     window = _read(spark, store, STORE_SCHEMA) \
         .filter(F.col("date") >= F.date_sub(F.lit(str(lo_date)).cast("date"), 1)) \
         .join(starts.select("entity_id", "__t0"), "entity_id") \
@@ -104,7 +102,7 @@ def _recompute(spark, starts, store, alerts, entities_loader, fences_loader, buc
     result = before.select(*ALERT_COLUMNS).unionByName(kept.select(*ALERT_COLUMNS)) \
         .withColumn("bucket", entity_bucket(buckets=buckets))
     result = cut_lineage(result)
-    result.write.mode("overwrite").partitionBy("bucket").parquet(alerts)
+    result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(alerts)
 
 
 def start_fence_alerts(spark: SparkSession, fixes: DataFrame, entities_loader, fences_loader, store: str,
