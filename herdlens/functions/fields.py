@@ -49,6 +49,17 @@ def parse_doc(col: Column | str, keys: Iterable[str], keep_corrupt: bool = False
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
+def is_object(text: Column, doc: Column) -> Column:
+    """Whether ``text`` is one JSON object and nothing else; ``doc`` is it parsed with ``keep_corrupt``."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(r"^\s*\{") & doc[CORRUPT_FIELD].isNull() & alone, F.lit(False))
+
+
+def json_kind(text: Column, key: str) -> Column:
+    """The type of one field of a JSON object (STRING, OBJECT<...>, ...); NULL if it is absent."""
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{key}", "variant"))
+
+
 def as_double(text: Column) -> Column:
     """Text to double; non-numeric text (also ``12d`` or ``0x1p3``), NaN and infinities become NULL."""
     d = F.when(~text.rlike("[dDfFxX]"), text.try_cast("double"))

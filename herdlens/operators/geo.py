@@ -163,6 +163,34 @@ def fence_violations(located: DataFrame, keep: list[str] | None = None) -> DataF
                     "delay", *keep)
 
 
+def violation_episodes(fixes: DataFrame, entities: DataFrame, fences: DataFrame) -> DataFrame:
+    """Longest runs of consecutive fixes in which an animal breaks a fence.
+
+    Outside a containment fence is an exit, inside an exclusion fence an entry. An
+    episode is ongoing while no later fix follows. Repeated fixes are counted but
+    stand at one place of the track.
+    """
+    repeats = fixes.groupBy("entity_id", "timestamp", "latitude", "longitude").agg(F.count("*").alias("copies"))
+    kind = (F.when((F.col("fence_type") == "containment") & ~F.col("inside") & F.col("on_exit"), "exit")
+            .when((F.col("fence_type") == "exclusion") & F.col("inside") & F.col("on_entry"), "entry"))
+    pair = ["entity_id", "fence_id"]
+    spots = (locate_in_fences(repeats, entities, fences, keep=["copies"])
+             .select(*pair, "timestamp", "latitude", "longitude", "copies", F.abs("distance_m").alias("distance"),
+                     kind.alias("violation_type"), kind.isNotNull().alias("broken")))
+    order = track_order(spots)
+    # Within a run, the place in the whole track and the place among its kind grow together.
+    spots = global_row_number(spots, pair, order, "timestamp", "place")
+    spots = global_row_number(spots, [*pair, "broken"], order, "timestamp", "place_in_kind")
+    ends = spots.groupBy(*pair).agg(F.max("place").alias("last_place"))
+    return (spots.where("broken").groupBy(*pair, "violation_type", (F.col("place") - F.col("place_in_kind")).alias("run"))
+            .agg(F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.sum("copies").alias("fix_count"),
+                 F.max("distance").alias("max_distance_m"), F.max("place").alias("place"))
+            .join(ends, pair)
+            .select(*pair, "violation_type", "started_at", "ended_at",
+                    ((F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1e6).alias("duration_seconds"),
+                    "fix_count", "max_distance_m", (F.col("place") == F.col("last_place")).alias("is_ongoing")))
+
+
 def track_order(df: DataFrame) -> list[Column]:
     return [F.col("timestamp"), F.col("latitude"), F.col("longitude")]
 

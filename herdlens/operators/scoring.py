@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from herdlens.session import broadcast_if_small, cut_lineage, utc
+from herdlens.session import cut_lineage, utc
+from herdlens.sources.images import small_batches
 
 
 @dataclass(frozen=True)
@@ -163,7 +164,7 @@ def _prepare_batches(size: int, keep_tensor: bool):
                         ("features", pa.list_(pa.float64()))])
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             images = batch.column("image")
             origin, hashes, tensors, feats = [], [], [], []
             for i in range(len(images)):
@@ -214,24 +215,45 @@ def prepare_images(images: DataFrame, size: int = 224, keep_tensor: bool = True)
     return prepared, aside
 
 
-def prediction_stats(predictions: DataFrame, start, end, labels: DataFrame | None = None) -> DataFrame:
-    """Totals, mean confidence, counts by class and model, and hourly and daily
-    trends of a prediction log in ``[start, end]``, in one grouping-sets pass."""
-    p = predictions.filter((F.col("created_at") >= utc(start)) &
-                           (F.col("created_at") <= utc(end)))
-    p = p.select("predicted_class", "model_version", "confidence",
-                 F.date_trunc("hour", "created_at").alias("hour"), F.to_date("created_at").alias("day"))
-    g = p.groupingSets([[], ["predicted_class"], ["model_version"], ["hour"], ["day"]],
-                       "predicted_class", "model_version", "hour", "day").agg(
-        F.count(F.lit(1)).alias("predictions"), F.avg("confidence").alias("mean_confidence"),
-        F.grouping_id().alias("gid"))
-    level = (F.when(F.col("gid") == 15, "total").when(F.col("gid") == 7, "by_class")
-             .when(F.col("gid") == 11, "by_model").when(F.col("gid") == 13, "hourly").otherwise("daily"))
-    out = g.select(level.alias("level"), "predicted_class", "model_version", "hour", "day", "predictions",
-                   "mean_confidence")
-    if labels is not None:
-        out = out.join(broadcast_if_small(labels), "predicted_class", "left")
-    return out
+def prediction_stats(predictions: DataFrame, start, end) -> DataFrame:
+    """Totals, mean confidence, counts by species and model, and hourly and daily
+    trends of a prediction log in ``[start, end)``, in one grouping-sets pass.
+
+    A prediction logged twice counts once. Confidence in percent is read as a share;
+    other values outside [0, 1] are left out of the mean.
+    """
+    share = F.when(F.col("confidence") > 1, F.col("confidence") / 100).otherwise(F.col("confidence"))
+    logged = (predictions.where((F.col("created_at") >= utc(start)) & (F.col("created_at") < utc(end)))
+              .select("image_id", "model_id", "predicted_species_id", "created_at",
+                      F.when(share.between(0, 1), share).alias("confidence")).distinct()
+              .select("model_id", "predicted_species_id", "confidence", F.date_trunc("hour", "created_at").alias("hour"),
+                      F.to_date("created_at").alias("day")))
+    keys = {"total": [], "by_species": ["predicted_species_id"], "by_model": ["model_id"], "hourly": ["hour"], "daily": ["day"]}
+    every = ["predicted_species_id", "model_id", "hour", "day"]
+    level = F.lit(None)
+    for name, kept in keys.items():
+        # grouping_id sets the bit of each column that a grouping leaves out.
+        bits = sum(1 << (len(every) - 1 - i) for i, column in enumerate(every) if column not in kept)
+        level = F.when(F.col("left_out") == bits, name).otherwise(level)
+    return (logged.groupingSets(list(keys.values()), *every)
+            .agg(F.count("*").alias("predictions"), F.avg("confidence").alias("mean_confidence"), F.grouping_id().alias("left_out"))
+            .select(level.alias("level"), *every, "predictions", "mean_confidence"))
+
+
+def compare_models(predictions: DataFrame) -> DataFrame:
+    """How often each two models name the same species for the pictures both have classified.
+
+    Only a model's latest prediction of a picture counts, and only if it names a species.
+    """
+    latest = (predictions.where("predicted_species_id is not null").groupBy("image_id", "model_id")
+              .agg(F.max_by(F.struct("predicted_species_id", "confidence"), F.struct("created_at", "prediction_id")).alias("last"))
+              .select("image_id", "model_id", F.col("last.predicted_species_id").alias("species"),
+                      F.when(F.col("last.confidence").between(0, 1), F.col("last.confidence")).alias("confidence")))
+    a, b = (latest.select("image_id", *[F.col(c).alias(f"{c}_{side}") for c in latest.columns[1:]]) for side in "ab")
+    return (a.join(b, "image_id").where("model_id_a < model_id_b")
+            .groupBy(F.col("model_id_a").alias("model_a"), F.col("model_id_b").alias("model_b"))
+            .agg(F.count("*").alias("image_count"), F.avg((F.col("species_a") == F.col("species_b")).cast("int")).alias("agreement"),
+                 F.avg("confidence_a").alias("avg_confidence_a"), F.avg("confidence_b").alias("avg_confidence_b")))
 
 
 def classify_images(images: DataFrame, model: LinearModel, store: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:

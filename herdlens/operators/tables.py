@@ -123,9 +123,12 @@ def run_sync(spark: SparkSession, telemetry: DataFrame, entities: DataFrame, tar
     return rows.count()
 
 
-def insert_new_keys(animals: DataFrame, collars: DataFrame) -> DataFrame:
-    """Register animals and collars into an empty registry.
+def insert_new_keys(animals: DataFrame, collars: DataFrame, known_animals: DataFrame | None = None,
+                    known_collars: DataFrame | None = None) -> DataFrame:
+    """Decide which animals and collars a registry accepts.
 
+    ``known_animals`` and ``known_collars`` are the registry's rows, none by default.
+    A key that it holds is duplicate_key, and its animals may carry new collars.
     Animals: per (external_id, farm_id) the earliest created (NULL last, ties to
     the smallest id) is accepted; the rest are duplicate_key. Collars of an
     unaccepted animal are unknown_parent; per device_id the smallest id among
@@ -133,23 +136,50 @@ def insert_new_keys(animals: DataFrame, collars: DataFrame) -> DataFrame:
     """
     a_order = F.struct(F.col("created_at").isNull(), F.col("created_at"), F.col("id"))
     firsts = animals.groupBy("external_id", "farm_id").agg(F.min(a_order)["id"].alias("first_id"))
+    if known_animals is not None:
+        known = known_animals.select(F.col("external_id").alias("known_external"), F.col("farm_id").alias("known_farm"))
+        firsts = firsts.join(known, F.col("external_id").eqNullSafe(F.col("known_external")) &
+                             F.col("farm_id").eqNullSafe(F.col("known_farm")), "left_anti")
     a = animals.join(firsts, (animals["external_id"].eqNullSafe(firsts["external_id"])) &
                      (animals["farm_id"].eqNullSafe(firsts["farm_id"])), "left") \
-        .select(animals["id"], (animals["id"] == F.col("first_id")).alias("accepted"))
+        .select(animals["id"], F.coalesce(animals["id"] == F.col("first_id"), F.lit(False)).alias("accepted"))
     a_out = a.select(F.lit("animal").alias("kind"), F.col("id").alias("record_id"), "accepted",
                      F.when(~F.col("accepted"), "duplicate_key").alias("reason"))
     ok_ids = a.filter("accepted").select(F.col("id").alias("entity_id"))
+    if known_animals is not None:
+        ok_ids = ok_ids.unionByName(known_animals.select(F.col("id").alias("entity_id"))).distinct()
     c = collars.join(ok_ids.withColumn("__parent", F.lit(True)), "entity_id", "left")
     has_parent = F.col("__parent").isNotNull()
     first_dev = c.filter(has_parent).groupBy("device_id").agg(F.min("id").alias("__first"))
+    if known_collars is not None:
+        first_dev = first_dev.join(known_collars.select("device_id"), "device_id", "left_anti")
     c = c.join(first_dev, "device_id", "left")
+    accepted = has_parent & F.coalesce(F.col("id") == F.col("__first"), F.lit(False))
     c_out = c.select(
         F.lit("collar").alias("kind"), F.col("id").alias("record_id"),
-        (has_parent & (F.col("id") == F.col("__first"))).alias("accepted"),
-        F.when(~has_parent, "unknown_parent").when(F.col("id") != F.col("__first"), "duplicate_key").alias("reason"))
+        accepted.alias("accepted"),
+        F.when(~has_parent, "unknown_parent").when(~accepted, "duplicate_key").alias("reason"))
     return a_out.unionByName(c_out)
 
 
+def register(registry: str, animals: DataFrame, collars: DataFrame) -> DataFrame:
+    """Admit animals and collars to the registry stored in folder ``registry``; returns the decisions.
+
+    Accepted rows are appended to its tables, and rejected ones, with their reason,
+    to a table of their own. Rows already there stay as they are, so a second run
+    accepts nothing.
+    """
+    spark = animals.sparkSession
+    known = [spark.read.schema(rows.schema).parquet(f"{registry}/{name}") if path_exists(spark, f"{registry}/{name}") else None
+             for name, rows in (("animals", animals), ("collars", collars))]
+    decisions = cut_lineage(insert_new_keys(animals, collars, *known))
+    for kind, rows in (("animal", animals), ("collar", collars)):
+        accepted = decisions.where(F.col("accepted") & (F.col("kind") == kind)).select(F.col("record_id").alias("id"))
+        rows.join(accepted, "id", "left_semi").write.mode("append").parquet(f"{registry}/{kind}s")
+    decisions.where("not accepted").write.mode("append").parquet(f"{registry}/rejected")
+    return decisions
+
+
 def patch_entities(entities: DataFrame, patches: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Apply partial updates: non-NULL patch fields replace current values and
     stamp ``updated_at``. ``patches`` has id and any of name, description,

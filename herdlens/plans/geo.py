@@ -109,3 +109,9 @@ def stream_fence_alerts(spark: SparkSession, root: str) -> DataFrame:
                               f"{run}/checkpoint")
     q.awaitTermination()
     return SF.read_alerts(spark, f"{run}/alerts")
+
+
+def violation_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """How long and how far each animal strayed, one row per run of violations."""
+    t = Tables(spark, root)
+    return GO.violation_episodes(t.fixes, t.entities, t.fences)

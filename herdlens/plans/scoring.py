@@ -1,11 +1,20 @@
-"""Model scoring jobs over the embeddings table."""
+"""Model scoring jobs over feature vectors, pictures and the log of predictions."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from herdlens.operators import scoring as SC
-from herdlens.sources.tables import Tables
+from herdlens import schemas
+from herdlens.session import scratch_path, use_utc
+from herdlens.sources.images import decode_images
+from herdlens.sources.tables import Tables, stream_files, table_path
+from herdlens.streaming.images import classify_pictures, publish_pictures
+
+PERIOD = (dt.datetime(2024, 3, 4), dt.datetime(2024, 4, 1))
 
 
 def score_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -17,3 +26,37 @@ def score_unseen(spark: SparkSession, root: str) -> DataFrame:
     """Scores with each distinct embedding content scored once, and cache hits."""
     scored, _ = SC.score_unseen(Tables(spark, root).embeddings, SC.cosine_model())
     return scored
+
+
+def prepare_images(spark: SparkSession, root: str) -> DataFrame:
+    """Every picture made ready for a model (hash, tensor size, pooled features), or why it is set aside."""
+    prepared, aside = SC.prepare_images(decode_images(Tables(spark, root).images.select("image_id", "content")))
+    return (prepared.select(F.col("origin").alias("image_id"), "pixel_hash", F.size("tensor").alias("tensor_size"), "features")
+            .unionByName(aside.select(F.col("origin").alias("image_id"), "reason"), allowMissingColumns=True))
+
+
+def image_classification(spark: SparkSession, root: str) -> DataFrame:
+    """The species of every usable picture, each distinct one classified once."""
+    pictures = decode_images(Tables(spark, root).images.select("image_id", "content"))
+    log, _, _ = SC.classify_images(pictures, SC.cosine_model())
+    return log.withColumnRenamed("origin", "image_id")
+
+
+def stream_image_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The messages published while pictures arrive as a stream: predictions and failures."""
+    use_utc(spark)
+    folder = scratch_path(spark, "fish-pictures")
+    arriving = stream_files(spark, table_path(root, "images"), schemas.IMAGES)
+    publish_pictures(classify_pictures(arriving, SC.cosine_model(dim=3)), folder)
+    return (spark.read.parquet(f"{folder}/messages")
+            .select("image_id", "topic", "species_id", "confidence", "error"))
+
+
+def prediction_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Totals, trends and counts by species and model of four weeks of predictions."""
+    return SC.prediction_stats(Tables(spark, root).predictions, *PERIOD)
+
+
+def model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement and confidence of each two species models on the pictures they share."""
+    return SC.compare_models(Tables(spark, root).predictions)

@@ -9,16 +9,22 @@ are never modified.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdlens.functions.fields import as_double, json_kind, parse_doc
 from herdlens.operators import tables as U
 from herdlens.operators.ingest import ingest_payloads
-from herdlens.session import cut_lineage, scratch_path
+from herdlens.session import scratch_path, utc
 from herdlens.sources.tables import Tables
 
 AS_OF = dt.datetime(2024, 4, 1)
+REGISTRY_OPENED = dt.datetime(2023, 9, 1)
+FIELDS_ADDED = dt.datetime(2024, 3, 18)
+
+log = logging.getLogger(__name__)
 
 
 def day_partitioned_copy(spark: SparkSession, telemetry: DataFrame, name: str) -> str:
@@ -44,23 +50,43 @@ def warehouse_sync(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -
 
 
 def insert_new_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Animals and collars registered into an empty registry, with reject reasons.
+    """Animals and collars registered into an empty registry, with reject reasons."""
+    t = Tables(spark, root)
+    return U.register(scratch_path(spark, "registry"), t.entities.where("entity_type = 'livestock'"),
+                      t.sensors.where("sensor_type_id = 1"))
 
-    Accepted animals and collars are appended to the registry tables and the
-    rejected records kept, with their reason, in a table of their own.
-    """
+
+def extend_registry(spark: SparkSession, root: str, opened: dt.datetime = REGISTRY_OPENED) -> DataFrame:
+    """Later animals and collars registered where those from before ``opened`` are known already."""
     t = Tables(spark, root)
-    animals = t.entities.filter(F.col("entity_type") == "livestock")
-    collars = t.sensors.filter(F.col("sensor_type_id") == 1)
-    decisions = cut_lineage(U.insert_new_keys(animals, collars))
+    animals = t.entities.where("entity_type = 'livestock'")
+    collars = t.sensors.where("sensor_type_id = 1")
     registry = scratch_path(spark, "registry")
-    ok = decisions.filter("accepted")
-    animals.join(ok.filter(F.col("kind") == "animal").select(F.col("record_id").alias("id")), "id", "left_semi") \
-        .write.mode("append").parquet(f"{registry}/animals")
-    collars.join(ok.filter(F.col("kind") == "collar").select(F.col("record_id").alias("id")), "id", "left_semi") \
-        .write.mode("append").parquet(f"{registry}/collars")
-    decisions.filter(~F.col("accepted")).write.mode("append").parquet(f"{registry}/rejected")
-    return decisions
+    animals.where(F.col("created_at") < utc(opened)).write.parquet(f"{registry}/animals")
+    known = spark.read.schema(animals.schema).parquet(f"{registry}/animals").select(F.col("id").alias("entity_id"))
+    collars.where("is_active").join(known, "entity_id", "left_semi").select(collars.columns).write.parquet(f"{registry}/collars")
+    fitted = spark.read.schema(collars.schema).parquet(f"{registry}/collars").select("id")
+    return U.register(registry, animals.where(F.coalesce(F.col("created_at") >= utc(opened), F.lit(True))),
+                      collars.join(fitted, "id", "left_anti").select(collars.columns))
+
+
+def append_evolving(spark: SparkSession, root: str, since: dt.datetime = FIELDS_ADDED) -> DataFrame:
+    """The warehouse table after readings with two new fields were appended to it.
+
+    Rows stored before ``since`` have no humidity and no firmware version.
+    """
+    telemetry = Tables(spark, root).telemetry
+    old = ["timestamp", "sensor_id", "entity_id", "temperature", "data_quality_score"]
+    fields = parse_doc("metrics", ["humidity", "firmware_version"])
+    firmware = F.when(json_kind(F.col("metrics"), "firmware_version") == "STRING", fields["firmware_version"])
+    table = scratch_path(spark, "evolving")
+    telemetry.where(F.col("timestamp") < utc(since)).select(old).write.parquet(table)
+    batch = telemetry.where(F.col("timestamp") >= utc(since)).select(
+        *old, as_double(fields["humidity"]).alias("humidity"), firmware.alias("firmware_version"))
+    U.append_evolving(batch, table)
+    stored = U.read_evolving(spark, table).select(batch.columns)
+    log.info("appended %s readings with new fields", stored.where(F.col("timestamp") >= utc(since)).count())
+    return stored
 
 
 def patch_entities(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:

@@ -62,6 +62,13 @@ API_REQUESTS = _struct(
     ("request_id", S), ("logged_at", TS), ("method", S), ("path", S), ("status_code", I),
     ("process_time_ms", D), ("client_ip", S), ("user_agent", S))
 
+IMAGES = _struct(
+    ("image_id", S), ("uploaded_at", TS), ("entity_id", S), ("image_path", S), ("content", T.BinaryType()))
+
+PREDICTIONS = _struct(
+    ("prediction_id", S), ("image_id", S), ("model_id", S), ("model_version", S), ("predicted_species_id", L),
+    ("confidence", D), ("inference_time_ms", I), ("created_at", TS))
+
 EMBEDDINGS = _struct(("vec_id", L), ("embedding", T.ArrayType(T.FloatType())), ("label", I))
 
 TABLES = {
@@ -69,4 +76,5 @@ TABLES = {
     "fences": FENCES, "fixes": FIXES, "messages": MESSAGES, "health_alerts": HEALTH_ALERTS,
     "catalog_columns": CATALOG_COLUMNS, "lineage_edges": LINEAGE_EDGES, "job_runs": JOB_RUNS,
     "api_requests": API_REQUESTS, "embeddings": EMBEDDINGS,
+    "images": IMAGES, "predictions": PREDICTIONS,
 }
