@@ -26,19 +26,20 @@ def band_pairs(signed: DataFrame) -> DataFrame:
 
     ``signed`` has ``key`` (unique, any ordered type) and ``bands`` (one hash for each
     band, never an empty array). A bucket of n keys gives under 2n pairs: every key
-    meets the bucket's smallest key and its neighbour in the order of the next band,
-    where similar texts lie side by side. So a group of similar keys becomes connected
-    without comparing all of its members, and bucket size never matters.
+    meets the bucket's most central key, the one with the most company over all its
+    bands, and its neighbour in the order of the next band, where similar texts lie side
+    by side. So variants that resemble only the text they come from still meet that text,
+    a group becomes connected without comparing all of its members, and bucket size never
+    matters.
     """
     last = F.size("bands") - 1
     banded = (signed.select("key", "bands", F.posexplode("bands").alias("band", "bucket"))
               .select(F.xxhash64("band", "bucket").alias("bucket"), "key",
                       F.hash(F.get("bands", F.when(F.col("band") == last, 0).otherwise(F.col("band") + 1))).alias("next")))
     bucket = Window.partitionBy("bucket")
-    ordered = bucket.orderBy("next", "key")
-    met = banded.select(
-        "key", F.min("key").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("head"),
-        F.lag("key").over(ordered).alias("near"))
-    return (met.where("near is not null")
-            .select("key", F.explode(F.array("head", "near")).alias("other")).where("key <> other")
+    shared = banded.withColumn("company", F.count("*").over(bucket)).where("company > 1")
+    central = shared.withColumn("company", F.sum("company").over(Window.partitionBy("key")))
+    met = central.select("key", F.max_by("key", F.struct("company", "key")).over(bucket).alias("head"),
+                         F.lag("key").over(bucket.orderBy("next", "key")).alias("near"))
+    return (met.select("key", F.explode(F.array("head", "near")).alias("other")).where("key <> other")
             .select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct())

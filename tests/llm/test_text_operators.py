@@ -52,6 +52,15 @@ def test_near_copies_share_a_class(spark):
     assert all(got[i] == i for i in range(42, len(got)))
 
 
+def test_variants_that_resemble_only_their_source_stay_together(spark):
+    source, r = prose(5, 200), random.Random(3)
+    variants = [edited(source, [x + r.randrange(30) for x in (5, 50, 100, 160)], f"new{i}") for i in range(300)]
+    one, two = map(shingles, variants[:2])
+    assert len(one & two) / len(one | two) < 0.75
+    rows = near_documents.near_duplicate_classes(table(spark, [*variants, source])).collect()
+    assert {r.class_id for r in rows} == {0} and rows[0].class_size == 301
+
+
 def test_dropping_near_copies_keeps_columns_and_one_of_each(spark):
     docs = table(spark, [prose(1, 50), prose(1, 50), None, None])
     kept = near_documents.drop_near_duplicates(docs)
