@@ -2,14 +2,16 @@
 
 Row-frame windows (rolling statistics, lags, the previous fix) need each
 key's rows in order. Partitioning by the key alone puts a very busy animal
-into one task. Here a hot key (more than ``target_rows`` rows) is cut into
-time chunks of roughly ``target_rows`` rows each; every chunk then receives,
+into one task. Here a hot key (more than ``target_rows`` rows) is cut at
+quantiles of its times into chunks of roughly ``target_rows`` rows each, so
+neither a burst nor a reset clock fills one chunk; every chunk then receives,
 as context rows, the last ``lookback`` rows of the chunks before it. A window
 partitioned by (key, chunk) whose frame looks back at most ``lookback`` rows
 is therefore exact for every real row, and the context rows are dropped
 afterwards.
 
-Cost: one aggregate of per-key counts (partial, tiny output), a group-limited
+Cost: one aggregate of per-key counts (partial, tiny output), a second one for
+the quantiles of hot keys if there are any, a group-limited
 top-k for the chunk tails (at most ``lookback`` rows per chunk leave each map
 task), and the one shuffle the window needs anyway.
 """
@@ -21,8 +23,6 @@ from pyspark.sql import functions as F
 
 from herdlens.session import cut_lineage
 
-
-
 CHUNK = "__chunk"
 CONTEXT = "__ctx"
 HOT = "__hot"
@@ -31,39 +31,42 @@ DEFAULT_TARGET_ROWS = 2_000_000
 
 def chunked(df: DataFrame, keys: list[str], time_col: str = "timestamp",
             target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Add ``__chunk``: 0 for ordinary keys; for hot keys, an equal-width time
-    slice of the key's span, so each slice holds about ``target_rows`` rows."""
+    """Add ``__chunk``: 0 for ordinary keys; for hot keys, the number of a time
+    slice that holds about ``target_rows`` rows. Rows of one time stay together."""
     return _chunked(df, keys, time_col, target_rows)[0]
 
 
 def _chunked(df: DataFrame, keys: list[str], time_col: str, target_rows: int) -> tuple[DataFrame, bool]:
     t = F.unix_micros(time_col)
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.min(t).alias("__t0"), F.max(t).alias("__t1")) \
-        .filter(F.col("__n") > target_rows) \
-        .withColumn("__parts", F.ceil(F.col("__n") / F.lit(target_rows)))
-    # Every hot key has more than target_rows rows, so there are fewer than
-    # total_rows / target_rows of them: with the default two million, a
-    # trillion-row input has under 500,000 hot keys (a few tens of MB). That
-    # bound, not a size estimate, is why this side is broadcast.
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > target_rows) \
+        .withColumn("__parts", F.ceil(F.col("__n") / F.lit(target_rows)).cast("int"))
     if stats.isEmpty():
         # The common case: no key needs splitting, so no chunk lookup is joined.
         return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False)), False
-    # Tiny and used three times: checkpoint it once to the shared folder.
+    # Every hot key has more than target_rows rows, so there are fewer than
+    # total_rows / target_rows of them, and fewer than twice as many cuts: with
+    # the default two million, a trillion-row input has under a million cuts.
+    # That bound, not a size estimate, is why this side is broadcast.
     stats = cut_lineage(stats)
-    hot = F.broadcast(stats.select(*[F.col(k).alias(f"__h_{k}") for k in keys], "__t0", "__t1", "__parts"))
-    cond = None
+    most = stats.agg(F.max("__parts")).first()[0]
+    quantiles = F.percentile_approx(t, [i / most for i in range(1, most)], max(10_000, 10 * most))
+    cuts = _join_hot(df, stats, keys).groupBy(*keys, "__parts").agg(quantiles.alias("__all"))
+    # A key of fewer parts than the largest one takes evenly spaced cuts of those.
+    cuts = cut_lineage(cuts.select(*keys, F.transform(
+        F.sequence(F.lit(1), F.col("__parts") - 1),
+        lambda i: F.get("__all", F.floor(i * F.lit(most) / F.col("__parts")).cast("int") - 1)).alias("__cuts")))
+    chunk = F.when(~F.col(HOT), 0).when(t.isNull(), -1).otherwise(F.size(F.filter("__cuts", lambda cut: cut < t)))
+    out = _join_hot(df, cuts.withColumn(HOT, F.lit(True)), keys, "left").withColumn(HOT, F.coalesce(HOT, F.lit(False)))
+    return out.withColumn(CHUNK, chunk.cast("long")).select(*df.columns, CHUNK, HOT), True
+
+
+def _join_hot(df: DataFrame, hot: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Add the columns of the small per-key table ``hot``; NULL keys match each other."""
+    renamed = hot.withColumnsRenamed({k: f"__h_{k}" for k in keys})
+    cond = F.lit(True)
     for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"__h_{k}"))
-        cond = c if cond is None else cond & c
-    j = df.join(hot, cond, "left")
-    span = F.col("__t1") - F.col("__t0") + 1
-    slice_ = F.floor((t - F.col("__t0")) * F.col("__parts") / span)
-    chunk = F.when(F.col("__parts").isNull(), F.lit(0)) \
-        .when(t.isNull(), F.lit(-1)) \
-        .otherwise(F.least(slice_, F.col("__parts") - 1)).cast("long")
-    out = j.withColumn(CHUNK, chunk).withColumn(HOT, F.col("__parts").isNotNull()) \
-        .drop(*[f"__h_{k}" for k in keys], "__t0", "__t1", "__parts")
-    return out, True
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__h_{k}"))
+    return df.join(F.broadcast(renamed), cond, how).drop(*[f"__h_{k}" for k in keys])
 
 
 def with_context(df: DataFrame, keys: list[str], order: list[Column], lookback: int,

@@ -35,22 +35,22 @@ def window_aggs():
     ]
 
 
-def with_lateness(readings: DataFrame, bucket: str = "1 hour") -> DataFrame:
+def with_lateness(readings: DataFrame) -> DataFrame:
     """Tag each reading ``late`` when its window ends at or before W - 1 min,
     W being the greatest event time among readings that arrived before it.
 
     The prefix maximum over arrival order is computed without a global sort:
-    per arrival bucket a running maximum inside the bucket, plus the maximum
-    of all earlier buckets from a small per-bucket table.
+    a running maximum inside each minute of arrival, plus the maximum of all
+    earlier minutes from a per-minute table. Both sides are partitioned by the
+    minute, so the join moves only that table.
     """
     arrival = ["kafka_timestamp", *MESSAGE_KEY]
-    r = readings.withColumn("__bucket", F.date_trunc("hour", "kafka_timestamp") if bucket == "1 hour"
-                            else F.window("kafka_timestamp", bucket).start)
+    r = readings.withColumn("__bucket", F.date_trunc("minute", "kafka_timestamp"))
     per_bucket = r.groupBy("__bucket").agg(F.max("timestamp").alias("__bmax"))
     prior = per_bucket.select("__bucket", F.max("__bmax").over(
         Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("__prior"))
     w = Window.partitionBy("__bucket").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
-    r = r.withColumn("__inbucket", F.max("timestamp").over(w)).join(F.broadcast(prior), "__bucket", "left")
+    r = r.withColumn("__inbucket", F.max("timestamp").over(w)).join(prior, "__bucket", "left")
     wm = F.greatest(F.col("__inbucket"), F.col("__prior"))
     win = F.window("timestamp", WIDTH)
     r = r.withColumn("window_start", win.start).withColumn("window_end", win.end)

@@ -47,6 +47,17 @@ def test_chunked_windows_equal_plain_windows(spark, lookback):
         assert (a[4] is None and b[4] is None) or a[4] == pytest.approx(b[4])
 
 
+def test_reset_clock_and_burst_leave_chunks_even(spark):
+    start = dt.datetime(2024, 3, 1)
+    rows = [("hot", dt.datetime(1970, 1, 1))] + [("hot", start + dt.timedelta(minutes=i)) for i in range(500)]
+    rows += [("hot", start + dt.timedelta(days=9, milliseconds=i)) for i in range(500)]
+    rows += [("warm", start + dt.timedelta(minutes=i)) for i in range(150)] + [("cold", start)] * 5
+    got = Q.chunked(spark.createDataFrame(rows, "k string, timestamp timestamp"), ["k"], target_rows=100)
+    sizes = {(r.k, r[1]): r["count"] for r in got.groupBy("k", Q.CHUNK).count().collect()}
+    assert sum(sizes.values()) == len(rows) and max(sizes.values()) <= 200
+    assert len([k for k in sizes if k[0] == "hot"]) == 11 and len([k for k in sizes if k[0] == "warm"]) == 2
+
+
 def test_global_rank_equals_plain_rank(spark):
     df = _data(spark)
     order = [F.col("timestamp"), F.col("sensor_id")]
