@@ -73,10 +73,10 @@ def lag_features(readings: DataFrame, rows: int = ROLL_ROWS, offset: int = LAG_R
 
 
 ML_COLUMNS = [
-    "entity_id", "sensor_id", "timestamp", "farm_id", "date",
+    "entity_id", "timestamp", "farm_id", "date", "species", "breed",
     "heart_rate", "activity_level", "temperature", "step_count", "rumination_time", "battery_level",
     "signal_strength",
-    "hour", "day_of_week", "hour_sin", "hour_cos", "dow_sin", "dow_cos", "is_weekend", "is_night",
+    "hour", "hour_sin", "hour_cos", "dow_sin", "dow_cos", "is_weekend", "is_night",
     "hr_mean_12", "hr_std_12", "activity_mean_12", "activity_max_12", "temperature_mean_12", "steps_sum_12",
     "hr_lag_4", "activity_lag_4", "temperature_lag_4", "hr_change", "activity_change", "temperature_change",
     "hr_zscore", "activity_ratio",
@@ -88,8 +88,8 @@ ML_COLUMNS = [
 def ml_feature_table(readings: DataFrame) -> DataFrame:
     """The 40-column training table, one row per livestock reading.
 
-    ``readings``: livestock telemetry with ``farm_id``, ``age_months``,
-    ``weight_kg`` and parsed heart_rate, activity_level, step_count and
+    ``readings``: livestock telemetry with ``farm_id``, ``species``, ``breed``,
+    ``age_months``, ``weight_kg`` and parsed heart_rate, activity_level, step_count and
     rumination_time.
     """
     hour = F.hour("timestamp")
@@ -97,7 +97,7 @@ def ml_feature_table(readings: DataFrame) -> DataFrame:
     two_pi = 2 * CYCLE_PI
     base = readings.select(
         "*",
-        F.to_date("timestamp").alias("date"), hour.alias("hour"), dow.alias("day_of_week"),
+        F.to_date("timestamp").alias("date"), hour.alias("hour"),
         F.sin(F.lit(two_pi) * hour / 24).alias("hour_sin"), F.cos(F.lit(two_pi) * hour / 24).alias("hour_cos"),
         F.sin(F.lit(two_pi) * dow / 7).alias("dow_sin"), F.cos(F.lit(two_pi) * dow / 7).alias("dow_cos"),
         F.when(dow.isin(1, 7), 1).otherwise(0).alias("is_weekend"),

@@ -333,7 +333,7 @@ def _doubling_cooldown(v: DataFrame, target_rows: int) -> DataFrame:
     return idx.join(chain, [*keys, "__i"], "left_semi").drop("__i")
 
 
-def alert_cooldown(violations: DataFrame, target_rows: int = 2_000_000) -> DataFrame:
+def alert_cooldown(violations: DataFrame, target_rows: int = 2_000_000, fixes: DataFrame | None = None) -> DataFrame:
     """Per (entity, fence): keep the first violation, then each one at least the
     fence's delay after the last kept one.
 
@@ -341,16 +341,21 @@ def alert_cooldown(violations: DataFrame, target_rows: int = 2_000_000) -> DataF
     batch by batch with Arrow, holding one key and one time as state. Pairs
     with more than ``target_rows`` rows take the parallel pointer-doubling
     path instead, so no pair has to be scanned by a single task.
+
+    ``fixes`` may name the positions that the violations come from. An animal has
+    at most one violation of a fence for each fix, so counting its fixes finds all
+    busy pairs without deriving the violations a second time.
     """
     v = violations.withColumn("__us", F.unix_micros("timestamp"))
-    counts = v.groupBy(*_COOLDOWN_KEYS).agg(F.count(F.lit(1)).alias("__n")) \
-        .filter(F.col("__n") > target_rows).select(*_COOLDOWN_KEYS)
+    keys = _COOLDOWN_KEYS if fixes is None else ["entity_id"]
+    counts = (v if fixes is None else fixes).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")) \
+        .filter(F.col("__n") > target_rows).select(*keys)
     if counts.isEmpty():
         return _scan_cooldown(v).drop("__us")
     counts = cut_lineage(counts)
-    # Fewer than total_rows / target_rows pairs can be hot, which bounds this side.
+    # Fewer than total_rows / target_rows keys can be hot, which bounds this side.
     hot = F.broadcast(counts.withColumn("__hot", F.lit(True)))
-    tagged = v.join(hot, _COOLDOWN_KEYS, "left")
+    tagged = v.join(hot, keys, "left")
     normal = _scan_cooldown(tagged.filter(F.col("__hot").isNull()).drop("__hot"))
     heavy = _doubling_cooldown(tagged.filter(F.col("__hot").isNotNull()).drop("__hot"), target_rows)
     return normal.unionByName(heavy.select(*normal.columns)).drop("__us")

@@ -61,11 +61,14 @@ def batch_weather_impact(spark: SparkSession, root: str) -> DataFrame:
     return W.environment_daily(_hourly_weather(Tables(spark, root)))
 
 
+ANIMAL_COLUMNS = ["farm_id", "species", "breed", "age_months", "weight_kg"]
+
+
 def feature_readings(telemetry: DataFrame, entities: DataFrame) -> DataFrame:
-    """Livestock readings with farm, age and weight for the feature table."""
+    """Livestock readings with farm, species, breed, age and weight for the feature table."""
     dim = with_metadata(entities.select("id", "entity_type", "farm_id", "entity_metadata")) \
-        .select("id", "entity_type", "farm_id", "age_months", "weight_kg")
-    r = join_entities(telemetry, dim, "livestock", ["farm_id", "age_months", "weight_kg"])
+        .select("id", "entity_type", *ANIMAL_COLUMNS)
+    r = join_entities(telemetry, dim, "livestock", ANIMAL_COLUMNS)
     return with_metrics(r, FEATURE_KEYS)
 
 

@@ -60,7 +60,7 @@ def violation_confidence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kept_violations(t: Tables) -> DataFrame:
-    return GO.alert_cooldown(_violations(t))
+    return GO.alert_cooldown(_violations(t), fixes=t.fixes)
 
 
 def alert_cooldown(spark: SparkSession, root: str) -> DataFrame:

@@ -74,6 +74,14 @@ def stream_window_metrics(spark: SparkSession, root: str) -> DataFrame:
         "avg_temperature", "total_steps", "avg_data_quality", "anomaly_count")
 
 
+def stream_window_metrics_live(spark: SparkSession, root: str) -> DataFrame:
+    """The five-minute windows as the live stream emits them, those still open at its end included."""
+    run = scratch_path(spark, "window-stream")
+    messages = P.message_files(spark, table_path(root, "messages"))
+    processor.start_window_stream(P.stream_parse(messages), f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return processor.finish_windows(spark, f"{run}/out", _readings(Tables(spark, root)))
+
+
 def stream_count_flush(spark: SparkSession, root: str) -> DataFrame:
     """Early window metrics for every ten readings, remainder included."""
     return W.count_flush(_kept(Tables(spark, root))).select(
@@ -117,4 +125,5 @@ def stream_telemetry_processor(spark: SparkSession, root: str) -> DataFrame:
                                        f"{run}/out", f"{run}/checkpoints", available_now=True)
     for q in queries:
         q.awaitTermination()
+    processor.finish_windows(spark, f"{run}/out", processor.parsed(spark, f"{run}/out"))
     return processor.published(spark, f"{run}/out")

@@ -4,7 +4,7 @@ One query parses each micro-batch, writes parsed rows and dead letters in the
 same micro-batch, enriches against a freshly read entity table, checks rule
 anomalies and publishes enriched and alert records. A second query keeps the
 per-entity z-score and inactivity state; a third closes five-minute windows
-by watermark. Each query has its own checkpoint, and every micro-batch
+by watermark, and the windows still open when the input ends are added then. Each query has its own checkpoint, and every micro-batch
 writes to a folder named by its batch id with overwrite, so a batch replayed
 after a restart replaces its own output instead of duplicating it.
 """
@@ -15,7 +15,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from herdlens.session import path_exists
 from herdlens.streaming import alerts as A
 from herdlens.streaming import anomalies as N
 from herdlens.streaming import enrich as E
@@ -56,6 +58,49 @@ def publish_batches(out_root: str, name: str, topic: str, to_alerts: bool = Fals
     return handle
 
 
+# The folder of the windows that were still open when the input ended, in place of a batch id.
+OPEN_WINDOWS = -1
+
+
+def _write_windows(windows: DataFrame, out_root: str, batch_id: int) -> None:
+    windows.write.mode("overwrite").parquet(_batch_dir(out_root, "windows", batch_id))
+    stored = windows.sparkSession.read.parquet(_batch_dir(out_root, "windows", batch_id))
+    A.to_records(stored, A.WINDOW_TOPIC).write.mode("overwrite").parquet(_batch_dir(out_root, "published_windows", batch_id))
+
+
+def start_window_stream(readings: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Store and publish every five-minute window once the watermark closes it."""
+    w = W.streaming_window_metrics(readings).writeStream.outputMode("append") \
+        .foreachBatch(lambda batch, batch_id: _write_windows(batch, out_root, batch_id)) \
+        .option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
+
+
+def finish_windows(spark: SparkSession, out_root: str, readings: DataFrame) -> DataFrame:
+    """Add the windows that were still open when the stream ended; return all windows.
+
+    ``readings`` are the stored readings that the stream has read. The watermark closes
+    windows in order of time, so the open ones are those that end after the last closed
+    one. Their rows replace those of an earlier end: if the stream goes on later, they
+    close as usual and none is lost or repeated. The number of readings that came too
+    late for their window is stored beside them, in ``late_readings``.
+    """
+    folder = f"{out_root.rstrip('/')}/windows"
+    last = None
+    if path_exists(spark, folder):
+        # The moment travels as a number, so the time zone of the driver's clock plays no part.
+        last = spark.read.parquet(folder).filter(F.col("batch_id") != OPEN_WINDOWS) \
+            .agg(F.max(F.unix_micros("window_end"))).first()[0]
+    still_open = W.streaming_window_metrics(readings)
+    if last is not None:
+        still_open = still_open.filter(F.unix_micros("window_end") > last)
+    _write_windows(still_open, out_root, OPEN_WINDOWS)
+    windows = spark.read.parquet(folder).drop("batch_id")
+    late = readings.agg(F.count("timestamp")).first()[0] - (windows.agg(F.sum("reading_count")).first()[0] or 0)
+    spark.createDataFrame([(late,)], "late_readings long").write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/late_readings")
+    return windows
+
+
 def start_live_job(spark: SparkSession, messages: DataFrame, entities_loader, out_root: str, checkpoint_root: str,
                    available_now: bool = True) -> list:
     """Start the three streaming queries; returns their handles."""
@@ -70,13 +115,15 @@ def start_live_job(spark: SparkSession, messages: DataFrame, entities_loader, ou
     q2 = trig(stateful.writeStream.outputMode("append")
               .foreachBatch(publish_batches(out_root, "published_stateful", A.ALERT_TOPIC, to_alerts=True))
               .option("checkpointLocation", f"{cp}/stateful")).start()
-    win = W.streaming_window_metrics(readings)
-    q3 = trig(win.writeStream.outputMode("append")
-              .foreachBatch(publish_batches(out_root, "published_windows", A.WINDOW_TOPIC))
-              .option("checkpointLocation", f"{cp}/windows")).start()
+    q3 = start_window_stream(readings, out_root, f"{cp}/windows", available_now)
     return [q1, q2, q3]
 
 
+def parsed(spark: SparkSession, out_root: str) -> DataFrame:
+    """All readings the live job has parsed so far."""
+    return spark.read.parquet(f"{out_root.rstrip('/')}/parsed").drop("batch_id")
+
+
 def published(spark: SparkSession, out_root: str) -> DataFrame:
     """All records the live job has published so far."""
     schema = "topic string, key string, value string"

@@ -3,11 +3,13 @@ import json
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from herdlens import schemas
 from herdlens.streaming import anomalies as N
 from herdlens.streaming import enrich as E
 from herdlens.streaming import parse as P
+from herdlens.streaming import processor
 from herdlens.streaming import windows as W
 from tests.helpers import T0, entity_rows, table
 
@@ -114,3 +116,18 @@ def test_stateful_stream_matches_batch(spark, tmp_path):
     got = sorted(r["kafka_offset"] for r in spark.read.parquet(str(tmp_path / "out"))
                  .filter("anomaly_type = 'statistical_outlier'").collect())
     assert got == want
+
+
+def test_live_windows_survive_a_restart_and_the_end_of_input(spark, tmp_path):
+    readings = _readings(spark, [70.0 + i for i in range(12)], step=200).drop("kafka_timestamp")
+    late = readings.filter("kafka_offset = 0").withColumn("kafka_offset", F.lit(99).cast("long"))
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    parts = [readings.filter("kafka_offset < 6"), readings.filter("kafka_offset >= 6"), late]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{source}/part{i}")
+        stream = spark.readStream.schema(readings.schema).parquet(f"{source}/*")
+        processor.start_window_stream(stream, out, str(tmp_path / "checkpoint")).awaitTermination()
+        got = processor.finish_windows(spark, out, spark.read.parquet(f"{source}/*"))
+    want = W.streaming_window_metrics(readings)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(got.columns).collect()))
+    assert spark.read.parquet(f"{out}/late_readings").first()[0] == 1
