@@ -57,22 +57,24 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     heads = firsts.where("root is not null").groupBy("root").agg(F.min("first").alias("head"))
     keepers = firsts.join(heads, "root", "left").select("line_id", F.coalesce("head", "first").alias("keeper"))
 
-    marks = (lines.drop("line").join(keepers, "line_id", "left")
-             .select("id", "version", F.struct(
-                 "place", (F.col("keeper").isNotNull() & (F.col("keeper") != F.struct("id", "version", "place"))).alias("gone")
-             ).alias("mark"))
-             .groupBy("id", "version").agg(F.sort_array(F.collect_set("mark")).alias("__marks"))
-             .where(F.exists("__marks", lambda m: m["gone"]))
-             .select(F.col("id").alias("__id"), F.col("version").alias("__version"), "__marks"))
-
-    joined = docs.join(marks, docs[id_col].eqNullSafe(F.col("__id")) & (F.xxhash64(docs[text_col]) == F.col("__version")), "left")
-    left = F.array_compact(F.zip_with(F.split(text_col, "\n"), "__marks",
-                                      lambda line, mark: F.when(~mark["gone"], line)))
-    n_lines = F.coalesce(F.size(F.split(text_col, "\n")), F.lit(0)).cast("long")
-    n_left = F.when(F.col("__marks").isNull(), n_lines).otherwise(F.size(F.filter("__marks", lambda m: ~m["gone"])))
-    return (joined.withColumns({"n_lines": F.greatest(n_lines, F.lit(0)), "n_removed": F.greatest(n_lines, F.lit(0)) - F.greatest(n_left, F.lit(0)),
-                                text_col: F.when(F.col("__marks").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))})
-            .drop("__id", "__version", "__marks"))
+    gone = (long_lines.drop("line").join(keepers, "line_id").where(F.col("keeper") != F.struct("id", "version", "place"))
+            .groupBy("id", "version").agg(F.sort_array(F.collect_set("place")).alias("__gone"))
+            .select(F.col("id").alias("__id"), F.col("version").alias("__version"), "__gone"))
+
+    joined = docs.join(gone, docs[id_col].eqNullSafe(F.col("__id")) & (F.xxhash64(docs[text_col]) == F.col("__version")), "left")
+    text = F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(F.array_join(_without(F.split(text_col, "\n"), F.col("__gone")), "\n"))
+    n_lines = F.greatest(F.size(F.split(text_col, "\n")), F.lit(0)).cast("long")
+    n_removed = F.greatest(F.size("__gone"), F.lit(0)).cast("long")
+    return joined.withColumns({"n_lines": n_lines, "n_removed": n_removed, text_col: text}).drop("__id", "__version", "__gone")
+
+
+def _without(lines: Column, gone: Column) -> Column:
+    """The lines at other places than ``gone`` (sorted, from 0): the slices between them, joined."""
+    def between(all_: Column) -> Column:
+        ends = all_["ends"]
+        return F.flatten(F.transform(F.sequence(F.lit(1), F.size(ends) - 1), lambda k: F.slice(
+            all_["lines"], F.get(ends, k - 1) + 2, F.get(ends, k) - F.get(ends, k - 1) - 1)))
+    return let(F.struct(lines.alias("lines"), F.concat(F.array(F.lit(-1)), gone, F.array(F.size(lines))).alias("ends")), between)
 
 
 def _links(lines: DataFrame, similarity: float) -> DataFrame:
