@@ -1,10 +1,15 @@
-"""Candidate pairs from banded MinHash signatures, and size-checked broadcasts."""
+"""Links between similar texts from banded MinHash signatures, and size-checked broadcasts."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdlens.llm.components import components
+from herdlens.session import cut_lineage
+
 BROADCAST_ROWS = 500_000
 
 
@@ -21,25 +26,57 @@ def broadcast_if_few(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if is_few(df, rows) else df
 
 
-def band_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs of keys that share a band bucket: ``a`` > ``b``, each pair once.
+def band_links(signed: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links ``a`` > ``b`` that connect all keys which similar pairs inside band buckets connect.
 
     ``signed`` has ``key`` (unique, any ordered type) and ``bands`` (one hash for each
-    band, never an empty array). A bucket of n keys gives under 2n pairs: every key
-    meets the bucket's most central key, the one with the most company over all its
-    bands, and its neighbour in the order of the next band, where similar texts lie side
-    by side. So variants that resemble only the text they come from still meet that text,
-    a group becomes connected without comparing all of its members, and bucket size never
-    matters.
+    band, never an empty array). ``similar`` gets a stored table of pairs ``a``, ``b`` and
+    returns those that are similar enough.
+
+    A few pairs of each bucket come first, which join most of a large group. Then every
+    pair of a bucket whose keys are still in different groups is compared, so a link is
+    found in a bucket of any size, and the members of one group don't all meet each other.
     """
     last = F.size("bands") - 1
     banded = (signed.select("key", "bands", F.posexplode("bands").alias("band", "bucket"))
               .select(F.xxhash64("band", "bucket").alias("bucket"), "key",
                       F.hash(F.get("bands", F.when(F.col("band") == last, 0).otherwise(F.col("band") + 1))).alias("next")))
+    shared = cut_lineage(banded.withColumn("company", F.count("*").over(Window.partitionBy("bucket"))).where("company > 1"))
+    first = cut_lineage(_first_pairs(shared))
+    links = cut_lineage(similar(first).select("a", "b"))
+    others = cut_lineage(_pairs_between_groups(shared, components(links)).join(first, ["a", "b"], "left_anti"))
+    return links.unionByName(similar(others).select("a", "b"))
+
+
+def _first_pairs(shared: DataFrame) -> DataFrame:
+    """Under 2n pairs for a bucket of n keys.
+
+    Every key meets the bucket's most central key, the one with the most company over all
+    its bands, and its neighbour in the order of the next band, where similar texts lie
+    side by side.
+    """
     bucket = Window.partitionBy("bucket")
-    shared = banded.withColumn("company", F.count("*").over(bucket)).where("company > 1")
     central = shared.withColumn("company", F.sum("company").over(Window.partitionBy("key")))
     met = central.select("key", F.max_by("key", F.struct("company", "key")).over(bucket).alias("head"),
                          F.lag("key").over(bucket.orderBy("next", "key")).alias("near"))
-    return (met.select("key", F.explode(F.array("head", "near")).alias("other")).where("key <> other")
-            .select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct())
+    return _ordered(met.select("key", F.explode(F.array("head", "near")).alias("other")).where("key <> other"))
+
+
+def _pairs_between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of a bucket that are in different groups; a key without a link is its own group.
+
+    One side of each pair is outside the bucket's largest group, so that group is never
+    paired with itself.
+    """
+    placed = (shared.where("company > 2").join(groups.withColumnRenamed("node", "key"), "key", "left")
+              .select("bucket", "key", F.coalesce("root", "key").alias("root"))
+              .withColumn("members", F.count("*").over(Window.partitionBy("bucket", "root"))))
+    placed = cut_lineage(placed.select("bucket", "key", "root", (
+        F.col("root") == F.max_by("root", F.struct("members", "root")).over(Window.partitionBy("bucket"))).alias("largest")))
+    outside = cut_lineage(placed.where("not largest").select("bucket", F.col("key").alias("other"), F.col("root").alias("other_root")))
+    return _ordered(placed.join(broadcast_if_few(outside), "bucket")
+                    .where("root <> other_root and (largest or key > other)").select("key", "other"))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct()

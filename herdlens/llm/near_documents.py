@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdlens.llm.banding import band_pairs
+from herdlens.llm.banding import band_links
 from herdlens.llm.components import components
 from herdlens.llm.shingles import SHINGLE_WORDS, SIMILARITY, word_shingles
 from herdlens.llm.word_arrays import counted_shingles, mix
@@ -18,6 +18,7 @@ from herdlens.session import cut_lineage
 BANDS = 16
 ROWS_PER_BAND = 4
 BATCH_CHARS = 4_000_000
+BROADCAST_SHINGLES = 4_000_000
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -31,7 +32,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Equal texts collapse first, so copies cost one representative. Texts without any
     word (NULL, empty, punctuation only) are never copies of one another. A repeated
     id is one document that holds all of its texts. Rows with a NULL id are left out,
-    since nothing could name their class.
+    since nothing could name their class. Texts are told apart by 64-bit hashes.
 
     A signature has 16 bands of 4 registers, so a pair at 0.8 is missed once in 5,000.
     """
@@ -43,24 +44,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = wordy.groupBy("digest").agg(F.min("id").alias("rep"))
     copies = wordy.join(texts, "digest").select(F.col("id").alias("a"), F.col("rep").alias("b")).where("a <> b")
 
-    pairs = cut_lineage(
-        band_pairs(wordy.join(texts, "digest").where("id = rep").dropDuplicates(["id", "digest"])
-                   .select(F.struct("id", "digest").alias("key"), "bands"))
-        .select(F.col("a.id").alias("a"), F.col("a.digest").alias("digest_a"),
-                F.col("b.id").alias("b"), F.col("b.digest").alias("digest_b")))
-    ends = pairs.select("a", "digest_a").unionByName(
-        pairs.select(F.col("b").alias("a"), F.col("digest_b").alias("digest_a"))).distinct()
-    sets = (
-        rows.withColumn("digest_a", F.md5(F.coalesce("text", F.lit("")))).withColumnRenamed("id", "a")
-        .join(ends, ["a", "digest_a"], "left_semi").dropDuplicates(["a", "digest_a"])
-        .select("a", "digest_a", word_shingles(F.col("text")).alias("shingles")))
-    other = sets.select(F.col("a").alias("b"), F.col("digest_a").alias("digest_b"), F.col("shingles").alias("others"))
-    shared = F.size(F.array_intersect("shingles", "others"))
-    links = (pairs.join(sets, ["a", "digest_a"]).join(other, ["b", "digest_b"])
-             .where(shared >= F.lit(similarity) * (F.size("shingles") + F.size("others") - shared))
-             .select("a", "b"))
+    reps = cut_lineage(wordy.join(texts, "digest").where("id = rep").dropDuplicates(["id", "digest"])
+                       .select(F.xxhash64("id", "digest").alias("key"), "id", "bands"))
+    links = band_links(reps.select("key", "bands"), lambda pairs: _similar(rows, pairs, similarity))
+    named_links = (links.join(reps.select(F.col("key").alias("a"), F.col("id").alias("id_a")), "a")
+                   .join(reps.select(F.col("key").alias("b"), F.col("id").alias("id_b")), "b"))
 
-    classes = components(copies.unionByName(links))
+    classes = components(copies.unionByName(named_links.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))))
     named = (signed.select("id").distinct().join(classes.withColumnRenamed("node", "id"), "id", "left")
              .select("id", F.coalesce("root", "id").alias("class_id")))
     sizes = classes.groupBy(F.col("root").alias("class_id")).agg(F.count("*").alias("class_size"))
@@ -68,6 +58,24 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             .select("id", "class_id", F.coalesce("class_size", F.lit(1).cast("long")).alias("class_size")))
 
 
+def _similar(rows: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs whose sets of shingles are similar enough; keys are hashes of id and digest.
+
+    Sets that are small in total are broadcast, so that many pairs of few texts aren't
+    shuffled with a set each.
+    """
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("a")).distinct()
+    sets = cut_lineage(rows.withColumn("a", F.xxhash64("id", F.md5(F.coalesce("text", F.lit("")))))
+                       .join(ends, "a", "left_semi").dropDuplicates(["a"])
+                       .select("a", word_shingles(F.col("text")).alias("shingles")))
+    if (sets.agg(F.sum(F.size("shingles") + 4)).first()[0] or 0) <= BROADCAST_SHINGLES:
+        sets = F.broadcast(sets)
+    other = sets.select(F.col("a").alias("b"), F.col("shingles").alias("others"))
+    shared = F.size(F.array_intersect("shingles", "others"))
+    return (pairs.join(sets, "a").join(other, "b")
+            .where(shared >= F.lit(similarity) * (F.size("shingles") + F.size("others") - shared)))
+
+
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep the smallest id of every class of near copies, with all its columns.
 

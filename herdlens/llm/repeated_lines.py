@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdlens.llm.banding import band_pairs, broadcast_if_few
+from herdlens.llm.banding import band_links, broadcast_if_few
 from herdlens.llm.components import components
 from herdlens.llm.shingles import SIMILARITY, explode_rows, let, runs
 from herdlens.session import cut_lineage
@@ -85,8 +85,12 @@ def _links(lines: DataFrame, similarity: float) -> DataFrame:
     bands = F.array(*[F.xxhash64(*[f"m{b * ROWS_PER_BAND + r}" for r in range(ROWS_PER_BAND)]) for b in range(BANDS)])
     starts = (lines.select("line_id", explode_rows(F.split("line", ANCHOR)).alias("piece"))
               .select("line_id", F.hash(F.left("piece", F.lit(ANCHORED_CHARS))).bitwiseAND(F.lit(0x7FFFFFFF)).alias("start")))
-    pairs = cut_lineage(band_pairs(starts.groupBy("line_id").agg(*minima).select(F.col("line_id").alias("key"), bands.alias("bands"))))
+    signed = starts.groupBy("line_id").agg(*minima).select(F.col("line_id").alias("key"), bands.alias("bands"))
+    return band_links(signed, lambda pairs: _similar(lines, pairs, similarity))
 
+
+def _similar(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs of line ids whose lines are similar enough."""
     ends = broadcast_if_few(cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()))
     sets = lines.join(ends, "line_id", "left_semi").dropDuplicates(["line_id"])
     a = sets.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
@@ -94,7 +98,7 @@ def _links(lines: DataFrame, similarity: float) -> DataFrame:
     likeness = F.when(_jaccard(F.array_distinct(_anchored("line_a")), F.array_distinct(_anchored("line_b"))) >= ROUGH,
                       _jaccard(_char_shingles("line_a"), _char_shingles("line_b")))
     return (pairs.join(a, "a").join(b, "b").select("a", "b", likeness.alias("likeness"))
-            .where(F.col("likeness") >= similarity).select("a", "b"))
+            .where(F.col("likeness") >= similarity))
 
 
 def _anchored(line: str) -> Column:

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from herdlens.llm import (benchmark_leaks, components, fingerprints, language, near_documents, personal_data,
+from herdlens.llm import (banding, benchmark_leaks, components, fingerprints, language, near_documents, personal_data,
                           repeated_lines, repeated_passages, url_filter)
 
 ODD_TEXTS = [None, "", " ", "\n\n", "word", "...", "é 漢字 😀", "x" * 30_000, "a b " * 8_000]
@@ -61,6 +61,13 @@ def test_variants_that_resemble_only_their_source_stay_together(spark):
     assert {r.class_id for r in rows} == {0} and rows[0].class_size == 301
 
 
+def test_links_in_crowded_buckets_are_all_found(spark):
+    # Every text shares the template, and each is a near copy of one other text only.
+    keys = spark.range(400).select(F.col("id").alias("key"), F.array(F.lit(1), F.lit(2)).cast("array<long>").alias("bands"))
+    got = banding.band_links(keys, lambda pairs: pairs.where("a = 399 - b")).distinct().collect()
+    assert {(r.a, r.b) for r in got} == {(399 - i, i) for i in range(200)}
+
+
 def test_dropping_near_copies_keeps_columns_and_one_of_each(spark):
     docs = table(spark, [prose(1, 50), prose(1, 50), None, None])
     kept = near_documents.drop_near_duplicates(docs)
