@@ -9,18 +9,13 @@ from pyspark.sql import functions as F
 
 from herdlens.llm.banding import band_links, broadcast_if_few
 from herdlens.llm.components import components
-from herdlens.llm.shingles import SIMILARITY, explode_rows, let, runs
+from herdlens.llm.shingles import SIMILARITY, explode_rows, let
 from herdlens.session import cut_lineage
 
 SHINGLE_CHARS = 5
-ANCHORED_CHARS = 12
-BANDS = 8
-ROWS_PER_BAND = 3
+BANDS = 12
+ROWS_PER_BAND = 5
 MIN_CHARS = 20
-ROUGH = 0.4
-
-# White space before a word that doesn't begin with one of these letters: about half of all words.
-ANCHOR = r"\s+(?![n-zN-Z])"
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -37,11 +32,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     document and get the same result. A NULL id sorts first. Lines are told apart by
     64-bit hashes.
 
-    Signatures use the character shingles that begin at about every second word,
-    chosen by its first letter, so that an insertion moves none of them; hashing every
-    place would cost ten times as much. Eight bands of three minima miss few
-    pairs, and those that share under four tenths of these shingles go. The exact check of each pair then uses all
-    shingles.
+    Signatures are minima over all of a line's shingles. With 12 bands of five minima, a
+    pair at 0.8 is found with a probability of 0.99, a closer one more surely.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = (texts.select("id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
@@ -79,13 +71,13 @@ def _without(lines: Column, gone: Column) -> Column:
 
 def _links(lines: DataFrame, similarity: float) -> DataFrame:
     """Pairs of different lines that are similar enough: ``a``, ``b`` (line ids)."""
-    seeds = random.Random(1)
-    minima = [F.min(F.col("start").bitwiseXOR(F.lit(seeds.getrandbits(31)))).alias(f"m{i}")
+    factors = random.Random(1)
+    minima = [F.min((F.col("code") * F.lit(factors.getrandbits(30) * 2 + 1)).bitwiseAND(F.lit(0x7FFFFFFF))).alias(f"m{i}")
               for i in range(BANDS * ROWS_PER_BAND)]
     bands = F.array(*[F.xxhash64(*[f"m{b * ROWS_PER_BAND + r}" for r in range(ROWS_PER_BAND)]) for b in range(BANDS)])
-    starts = (lines.select("line_id", explode_rows(F.split("line", ANCHOR)).alias("piece"))
-              .select("line_id", F.hash(F.left("piece", F.lit(ANCHORED_CHARS))).bitwiseAND(F.lit(0x7FFFFFFF)).alias("start")))
-    signed = starts.groupBy("line_id").agg(*minima).select(F.col("line_id").alias("key"), bands.alias("bands"))
+    codes = (lines.dropDuplicates(["line_id"]).select("line_id", explode_rows(_char_runs("line")).alias("piece"))
+             .select("line_id", F.hash("piece").bitwiseAND(F.lit(0x7FFFFFFF)).cast("long").alias("code")))
+    signed = codes.groupBy("line_id").agg(*minima).select(F.col("line_id").alias("key"), bands.alias("bands"))
     return band_links(signed, lambda pairs: _similar(lines, pairs, similarity))
 
 
@@ -95,18 +87,19 @@ def _similar(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
     sets = lines.join(ends, "line_id", "left_semi").dropDuplicates(["line_id"])
     a = sets.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
     b = sets.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
-    likeness = F.when(_jaccard(F.array_distinct(_anchored("line_a")), F.array_distinct(_anchored("line_b"))) >= ROUGH,
-                      _jaccard(_char_shingles("line_a"), _char_shingles("line_b")))
+    likeness = _jaccard(_char_shingles("line_a"), _char_shingles("line_b"))
     return (pairs.join(a, "a").join(b, "b").select("a", "b", likeness.alias("likeness"))
             .where(F.col("likeness") >= similarity))
 
 
-def _anchored(line: str) -> Column:
-    return F.transform(F.split(line, ANCHOR), lambda piece: F.left(piece, F.lit(ANCHORED_CHARS)))
+def _char_runs(line: str) -> Column:
+    """All runs of five characters; a shorter line is a single run."""
+    runs = F.regexp_extract_all(F.col(line), F.lit(rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))."), F.lit(1))
+    return F.when(F.length(line) < SHINGLE_CHARS, F.array(line)).otherwise(runs)
 
 
 def _char_shingles(line: str) -> Column:
-    return runs(F.split(line, ""), SHINGLE_CHARS)
+    return F.array_distinct(_char_runs(line))
 
 
 def _jaccard(a: Column, b: Column) -> Column:

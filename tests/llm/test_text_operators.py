@@ -94,6 +94,13 @@ def test_lines_keep_their_first_occurrence(spark):
     assert repeated_lines.dedup_lines(table(spark, texts).limit(0)).count() == 0
 
 
+def test_lines_with_one_changed_character_go_even_without_spaces(spark):
+    lines = [prose(i, 30).replace(" ", "")[:80] for i in range(40)]
+    texts = ["\n".join(lines), "\n".join(f"{line[:4]}漢{line[5:]}" for line in lines)]
+    got = {r.doc_id: r.n_removed for r in repeated_lines.dedup_lines(table(spark, texts)).collect()}
+    assert got == {0: 0, 1: 40}
+
+
 def test_leaks_are_found_inside_long_documents(spark):
     items = [prose(i, 30) for i in range(6)] + [None, "", "two words"]
     long = prose(99, 3_000)
