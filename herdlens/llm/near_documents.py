@@ -1,4 +1,4 @@
-"""Near-duplicate documents by ProbMinHash over weighted word shingles."""
+"""Near-duplicate documents by ProbMinHash over word shingles."""
 
 from __future__ import annotations
 
@@ -35,6 +35,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     since nothing could name their class. Texts are told apart by 64-bit hashes.
 
     A signature has 16 bands of 4 registers, so a pair at 0.8 is missed once in 5,000.
+    Every shingle has weight 1 in it, however often it occurs, as in the similarity.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     signed = cut_lineage(rows.withColumn("digest", F.md5(F.coalesce("text", F.lit(""))))
@@ -89,8 +90,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in _by_length(batch):
-            shingles, counts, owner = counted_shingles(part.column("text"), SHINGLE_WORDS)
-            registers = prob_minhash(shingles, counts, owner, part.num_rows, BANDS * ROWS_PER_BAND)
+            shingles, _, owner = counted_shingles(part.column("text"), SHINGLE_WORDS)
+            registers = prob_minhash(shingles, np.ones(len(shingles)), owner, part.num_rows, BANDS * ROWS_PER_BAND)
             keys = np.zeros((part.num_rows, BANDS), np.uint64)
             for row in range(ROWS_PER_BAND):
                 keys = mix(keys ^ registers[:, row::ROWS_PER_BAND])

@@ -68,6 +68,13 @@ def test_links_in_crowded_buckets_are_all_found(spark):
     assert {(r.a, r.b) for r in got} == {(399 - i, i) for i in range(200)}
 
 
+def test_a_line_repeated_often_does_not_hide_a_near_copy(spark):
+    base = [prose(i, 200) for i in range(20)]
+    copies = [f"{text} {' '.join([prose(100 + i, 10)] * 50)}" for i, text in enumerate(base)]
+    got = {r.id: r.class_id for r in near_documents.near_duplicate_classes(table(spark, [*base, *copies])).collect()}
+    assert got == {i: i % 20 for i in range(40)}
+
+
 def test_dropping_near_copies_keeps_columns_and_one_of_each(spark):
     docs = table(spark, [prose(1, 50), prose(1, 50), None, None])
     kept = near_documents.drop_near_duplicates(docs)
