@@ -203,6 +203,17 @@ def test_every_document_has_a_row_and_spans_can_be_redacted(spark):
     assert got[0] == "mail [email] or [phone]" and got[1] == "host [ip]."
 
 
+def test_spans_that_strict_forms_miss_are_added(spark):
+    # Made-up personal data and part numbers.
+    r = random.Random(8)
+    texts = [f"call +1 ({r.randrange(200, 999)}) 555-{r.randrange(1000, 9999)} or mail {prose(i, 1)}@example.com today" for i in range(200)]
+    texts += [f"part {r.randrange(10**8, 10**9)} of lot {r.randrange(10**7, 10**8)}" for _ in range(200)]
+    texts += ["call (407) 555-0199 today", "mail ann [at] example [dot] com today"]
+    added = personal_data.find_spans(table(spark, texts)).where("not strict").collect()
+    assert {(s.id, s.kind, texts[s.id][s.start:s.end]) for s in added} == {
+        (400, "phone", "(407) 555-0199"), (401, "email", "ann [at] example [dot] com")}
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up languages: each has its own syllables.
     def say(lang, seed):
