@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from herdlens.llm.banding import broadcast_if_few
 from herdlens.llm.boosting import BoostedTrees
 from herdlens.llm.samples import bounded_sample, part_of
+from herdlens.session import cut_lineage
 
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -41,6 +43,13 @@ def matching_rule(rules: dict[str, str], host: str = "host", path: str = "path")
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
 
 
+def suffixes(url_col: str) -> dict[str, Column]:
+    """The last three and last two labels of a URL's host."""
+    labels = F.split(host(F.col(url_col)), r"\.")
+    return {name: F.array_join(F.slice(labels, F.greatest(F.size(labels) - (n - 1), F.lit(1)), n), ".")
+            for name, n in (("site", 3), ("domain", 2))}
+
+
 def lexical_features(urls: DataFrame, url_col: str = "url") -> DataFrame:
     """Add what a URL's text alone tells: length, path depth, share of digits, entropy, number of parameters.
 
@@ -51,45 +60,54 @@ def lexical_features(urls: DataFrame, url_col: str = "url") -> DataFrame:
     share = lambda c: (n - F.length(F.replace(url, c, F.lit("")))) / n
     entropy = F.aggregate(F.array_distinct(F.split(url, "")), F.lit(0.0),
                           lambda total, c: total - F.when(c == "", 0.0).otherwise(share(c) * F.log2(share(c))))
-    labels = F.split(host(url), r"\.")
     return urls.withColumns({
         "length": n.cast("double"), "depth": F.size(F.array_remove(F.split(path(url), "/"), "")).cast("double"),
         "digit_ratio": F.length(F.regexp_replace(url, "[^0-9]", "")) / F.greatest(n, F.lit(1)),
         "entropy": F.when(n > 0, entropy).otherwise(0.0),
         "parameters": F.regexp_count(F.regexp_extract(url, r"\?([^#]*)", 1), F.lit("[^&=]+=?[^&]*")).cast("double"),
-        "site": F.array_join(F.slice(labels, F.greatest(F.size(labels) - 2, F.lit(1)), 3), "."),
-        "domain": F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".")})
+        **suffixes(url_col)})
 
 
 class UrlClassifier:
     """Boosted trees that tell unwanted URLs from others by their text.
 
-    ``labelled`` has ``url_col`` and a boolean ``label_col``, true for unwanted. A sample
-    of about ``sample_size`` URLs is used. Half of it gives suffix statistics, the
-    smoothed share of unwanted URLs for each site and domain; the other half trains the
-    trees, so they learn how far statistics from other URLs can be trusted. Suffixes
-    never seen get the overall share.
+    ``labelled`` has ``url_col`` and a boolean ``label_col``, true for unwanted. All of
+    it gives suffix statistics, the smoothed share of unwanted URLs for each site and
+    domain. A sample of about ``sample_size`` URLs trains the trees. Its statistics come
+    from the half of the labelled URLs that a URL isn't in, so the trees learn how far
+    statistics from other URLs can be trusted. Suffixes never seen get the overall share.
     """
 
     def __init__(self, labelled: DataFrame, url_col: str = "url", label_col: str = "unwanted", sample_size: int = SAMPLE_URLS):
         self.url_col = url_col
         known = labelled.select(url_col, F.col(label_col).cast("double").alias("unwanted")).where(F.col(url_col).isNotNull() & F.col("unwanted").isNotNull())
-        sample = bounded_sample(known, F.col(url_col), sample_size).withColumn("half", part_of(F.col(url_col), 2))
-        counted = lexical_features(sample.where("half = 0"), url_col)
-        self.overall = counted.agg(F.avg("unwanted")).first()[0] or 0.0
-        self.rates = {suffix: self._rates(counted, suffix) for suffix in ("site", "domain")}
-        self.trees = BoostedTrees(self._features(sample.where("half = 1")), LEXICAL, "unwanted")
-
-    def _rates(self, counted: DataFrame, suffix: str) -> DataFrame:
-        """Never more rows than the sample has, so it can be broadcast."""
-        rate = (F.sum("unwanted") + F.lit(PRIOR_URLS * self.overall)) / (F.count("*") + PRIOR_URLS)
-        rows = counted.groupBy(suffix).agg(rate.alias(f"{suffix}_rate")).collect()
-        return counted.sparkSession.createDataFrame(rows, f"{suffix} string, {suffix}_rate double")
-
-    def _features(self, urls: DataFrame) -> DataFrame:
+        self.overall = known.agg(F.avg("unwanted")).first()[0] or 0.0
+        half = part_of(F.col(url_col), 2)
+        sites = cut_lineage(self._counts(known.withColumns({"half": half, **suffixes(url_col)}), "site", "domain"))
+        self.counts = {suffix: broadcast_if_few(cut_lineage(self._sums(sites, suffix))) for suffix in ("site", "domain")}
+        sample = bounded_sample(known, F.col(url_col), sample_size)
+        self.trees = BoostedTrees(self._features(sample, 1 - half), LEXICAL, "unwanted")
+
+    @staticmethod
+    def _counts(urls: DataFrame, *keys: str) -> DataFrame:
+        """Numbers of URLs and of unwanted ones for each half."""
+        return urls.groupBy(*keys).agg(*[f(F.when(F.col("half") == h, F.col("unwanted"))).alias(f"{name}{h}")
+                                         for h in (0, 1) for name, f in (("urls", F.count), ("bad", F.sum))])
+
+    @staticmethod
+    def _sums(sites: DataFrame, suffix: str) -> DataFrame:
+        return sites.groupBy(suffix).agg(F.array(*[F.struct(F.sum(f"urls{h}").alias("urls"), F.coalesce(F.sum(f"bad{h}"), F.lit(0.0)).alias("bad"))
+                                                   for h in (0, 1)]).alias(f"{suffix}_counts"))
+
+    def _features(self, urls: DataFrame, half: Column | None = None) -> DataFrame:
+        """Lexical features and suffix statistics, of one half of the labelled URLs or of both."""
         out = lexical_features(urls, self.url_col)
-        for suffix, rates in self.rates.items():
-            out = out.join(F.broadcast(rates), suffix, "left").fillna(self.overall, [f"{suffix}_rate"])
+        for suffix, counts in self.counts.items():
+            halves = F.col(f"{suffix}_counts")
+            total = lambda name: (halves[0][name] + halves[1][name]) if half is None else F.get(halves, half.cast("int"))[name]
+            rate = (total("bad") + F.lit(PRIOR_URLS * self.overall)) / (total("urls") + PRIOR_URLS)
+            out = (out.join(counts, suffix, "left").withColumn(f"{suffix}_rate", F.coalesce(rate, F.lit(self.overall)))
+                   .drop(f"{suffix}_counts"))
         return out
 
     def score(self, urls: DataFrame, out: str = "unwanted_score") -> DataFrame:

@@ -249,3 +249,12 @@ def test_trees_block_unwanted_sites(spark):
     got = {r.id: r.verdict for r in url_filter.judge(new, {}, url_filter.UrlClassifier(known)).collect()}
     assert len(got) == 202
     assert sum((got[i] == "block") == bad for i, (_, bad) in enumerate(urls[600:])) >= 190
+
+
+def test_sites_outside_the_training_sample_are_known_by_their_labels(spark):
+    # Made-up sites whose URLs say nothing; each has 20 labelled URLs.
+    urls = [(f"http://{prose(i, 2).replace(' ', '')}.org/{k:03}", i % 2 == 0) for i in range(400) for k in range(21)]
+    known = spark.createDataFrame([u for i, u in enumerate(urls) if i % 21], "url string, unwanted boolean")
+    new = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls) if i % 21 == 0], "page_id long, url string")
+    got = url_filter.judge(new, {}, url_filter.UrlClassifier(known, sample_size=300)).collect()
+    assert sum((r.verdict == "block") == urls[r.id][1] for r in got) >= 390
