@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdlens.llm import benchmark_leaks, byte_pairs, chats, language, near_documents, personal_data, repeated_lines, repeated_passages, url_filter
+from herdlens.llm import benchmark_leaks, byte_pairs, chats, language, near_documents, personal_data, repeated_lines, repeated_passages, toxicity, url_filter
 from herdlens.sources.tables import read_table
 
 
@@ -87,3 +87,12 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every text without the passages that stand earlier in the corpus."""
     return (repeated_passages.remove_repeats(read_table(spark, root, "documents"))
             .select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every text is, by a model that never saw the labels of the held-out fifth of the documents."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    docs = read_table(spark, root, "documents")
+    model = toxicity.train(toxicity.labelled_texts(docs.where(~held_out), read_table(spark, root, "labels").where(~held_out)))
+    return (toxicity.score_texts(docs, model).withColumnRenamed("id", "doc_id")
+            .select("doc_id", held_out.alias("held_out"), "score", F.col("toxic").alias("predicted")))
