@@ -48,7 +48,8 @@ def rule_anomalies(readings: DataFrame) -> DataFrame:
     return readings.select(*MESSAGE_KEY, "entity_id", "sensor_id", "timestamp", *carry, F.inline(arr))
 
 
-def _long_metrics(readings: DataFrame) -> DataFrame:
+def metric_values(readings: DataFrame) -> DataFrame:
+    """One row for each value of a tested metric; NULL isn't a value."""
     arr = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in ZSCORE_LIMITS])
     carry = [c for c in CARRY + ["sensor_id"] if c in readings.columns]
     return readings.select(*MESSAGE_KEY, "entity_id", "timestamp", *carry, F.inline(arr)) \
@@ -58,19 +59,26 @@ def _long_metrics(readings: DataFrame) -> DataFrame:
 def zscore_anomalies(readings: DataFrame, history: int = HISTORY) -> DataFrame:
     """statistical_outlier rows: |z| above the metric's limit against the up to
     ``history`` previous non-NULL values (needs 10 and a positive deviation)."""
-    long = _long_metrics(readings)
+    return outliers(metric_values(readings), history=history)
+
+
+def outliers(values: DataFrame, earlier: DataFrame | None = None, history: int = HISTORY) -> DataFrame:
+    """The outliers among ``metric_values``. ``earlier`` ones only serve as history."""
+    long = values.withColumn("__new", F.lit(True))
+    if earlier is not None:
+        long = long.unionByName(earlier.withColumn("__new", F.lit(False)))
     order = [F.col(c) for c in READING_ORDER]
     ctx = with_context(long, ["entity_id", "metric"], order, lookback=history)
     w = Window.partitionBy(*partition_keys(["entity_id", "metric"])).orderBy(*context_order(order)) \
         .rowsBetween(-history, -1)
     s = real_rows(ctx.select("*", F.count("value").over(w).alias("__n"), F.avg("value").over(w).alias("__mean"),
-                             F.stddev_samp("value").over(w).alias("__sd")))
+                             F.stddev_samp("value").over(w).alias("__sd"))).filter("__new")
     limit = F.element_at(F.create_map(*[x for m, lim in ZSCORE_LIMITS.items() for x in (F.lit(m), F.lit(lim))]),
                          F.col("metric"))
     z = (F.col("value") - F.col("__mean")) / F.col("__sd")
     s = s.filter((F.col("__n") >= MIN_HISTORY) & (F.col("__sd") > 0)).withColumn("z", z) \
         .filter(F.abs(F.col("z")) > limit)
-    carry = [c for c in CARRY + ["sensor_id"] if c in readings.columns]
+    carry = [c for c in CARRY + ["sensor_id"] if c in values.columns]
     return s.select(*MESSAGE_KEY, "entity_id", "timestamp", *carry, "metric", "value", "z",
                     F.lit("statistical_outlier").alias("anomaly_type"),
                     F.when(F.abs(F.col("z")) >= 4, "high").otherwise("medium").alias("severity"))

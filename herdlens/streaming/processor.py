@@ -37,10 +37,7 @@ def parse_and_publish(out_root: str, entities_loader: Callable[[SparkSession], D
         try:
             parsed = P.parsed_readings(checked)
             parsed.write.mode("overwrite").parquet(_batch_dir(out_root, "parsed", batch_id))
-            dead = checked.filter(F.col("error").isNotNull()).select(
-                "topic", "kafka_partition", "kafka_offset", "value", "error",
-                F.lit(P.CONSUMER_GROUP).alias("consumer_group"), F.current_timestamp().alias("failed_at"))
-            dead.write.mode("overwrite").parquet(_batch_dir(out_root, "dead_letter", batch_id))
+            P.dead_letters(checked).write.mode("overwrite").parquet(_batch_dir(out_root, "dead_letter", batch_id))
             readings = spark.read.parquet(_batch_dir(out_root, "parsed", batch_id))
             enriched = E.stream_enrich(readings, entities_loader(spark))
             alerts = A.stream_alerts(N.rule_anomalies(readings).withColumn("z", F.lit(None).cast("double")))

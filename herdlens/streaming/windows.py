@@ -35,9 +35,10 @@ def window_aggs():
     ]
 
 
-def with_lateness(readings: DataFrame) -> DataFrame:
+def with_lateness(readings: DataFrame, newest: int | None = None) -> DataFrame:
     """Tag each reading ``late`` when its window ends at or before W - 1 min,
     W being the greatest event time among readings that arrived before it.
+    ``newest`` is that time, in microseconds, for readings that aren't in the table.
 
     The prefix maximum over arrival order is computed without a global sort:
     a running maximum inside each minute of arrival, plus the maximum of all
@@ -51,7 +52,7 @@ def with_lateness(readings: DataFrame) -> DataFrame:
         Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("__prior"))
     w = Window.partitionBy("__bucket").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
     r = r.withColumn("__inbucket", F.max("timestamp").over(w)).join(prior, "__bucket", "left")
-    wm = F.greatest(F.col("__inbucket"), F.col("__prior"))
+    wm = F.greatest(F.col("__inbucket"), F.col("__prior"), F.timestamp_micros(F.lit(newest).cast("long")))
     win = F.window("timestamp", WIDTH)
     r = r.withColumn("window_start", win.start).withColumn("window_end", win.end)
     late = wm.isNotNull() & (F.col("window_end") <= wm - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS"))
@@ -69,6 +70,29 @@ def window_metrics(kept: DataFrame) -> DataFrame:
     return kept.groupBy("entity_id", "window_start", "window_end").agg(*window_aggs())
 
 
+MEANS = {"avg_heart_rate": "heart_rate", "avg_activity": "activity_level", "avg_temperature": "temperature",
+         "avg_data_quality": "data_quality_score"}
+
+
+def window_sums(kept: DataFrame) -> DataFrame:
+    """Sums and counts behind the window metrics, which can be added up over several parts of the readings."""
+    parts = [f(c).alias(f"{name}_{c}") for c in MEANS.values() for name, f in (("sum", F.sum), ("n", F.count))]
+    return kept.groupBy("entity_id", "window_start", "window_end").agg(
+        F.count("*").alias("reading_count"), *parts, F.sum("step_count").alias("total_steps"), F.count_if("has_anomaly").alias("anomaly_count"))
+
+
+def merged_windows(sums: DataFrame) -> DataFrame:
+    """Window metrics from ``window_sums`` of one or more parts."""
+    def mean(c: str):
+        return F.sum(f"sum_{c}") / F.nullif(F.sum(f"n_{c}"), F.lit(0))
+
+    means = {name: mean(c) if name == "avg_data_quality" else F.coalesce(mean(c), F.lit(0.0)) for name, c in MEANS.items()}
+    return sums.groupBy("entity_id", "window_start", "window_end").agg(
+        F.sum("reading_count").alias("reading_count"), *[means[c].alias(c) for c in ("avg_heart_rate", "avg_activity", "avg_temperature")],
+        F.sum("total_steps").alias("total_steps"), means["avg_data_quality"].alias("avg_data_quality"),
+        F.sum("anomaly_count").alias("anomaly_count"))
+
+
 def count_flush(kept: DataFrame, every: int = FLUSH_EVERY) -> DataFrame:
     """The same metrics for consecutive groups of ``every`` readings of each
     (entity, window), in reading order; the last group holds the remainder."""
