@@ -11,15 +11,19 @@ higher-order functions, with no cross join and no Python per row.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdlens.functions import geometry as G
 from herdlens.operators.quality import fence_errors
-from herdlens.operators.sequences import context_order, global_row_number, partition_keys, real_rows, with_context
-from herdlens.session import broadcast_if_small, cut_lineage, utc
+from herdlens.operators.sequences import (DEFAULT_TARGET_ROWS, context_order, global_row_number, partition_keys, real_rows, running_max,
+                                          with_context)
+from herdlens.session import EPOCH, broadcast_if_small, cut_lineage, utc
 
 DEFAULT_BUFFER_M = 10.0
 DEFAULT_DELAY_S = 30
@@ -264,33 +268,65 @@ _COOLDOWN_KEYS = ["entity_id", "fence_id"]
 
 
 def _cooldown_batches(batches):
-    """Scan rows sorted by (entity, fence, order): keep the first of each key,
-    then rows at least ``delay`` seconds after the last kept one."""
-    key = None
-    last_kept = None
+    """Mark kept rows of batches sorted by pair and time.
+
+    Rows are cut into runs at restart points: the first row of a pair, and every row at
+    least ``delay`` after the one before it, is kept whatever came earlier. All runs of a
+    batch are then walked at once, one place at a time.
+    """
+    pair, seen, kept_at = None, 0, 0
     for batch in batches:
-        ent = batch.column("entity_id").to_pylist()
-        fen = batch.column("fence_id").to_pylist()
-        ts = batch.column("__us").to_pylist()
-        delay = batch.column("delay").to_pylist()
-        keep = []
-        for e, f, t, d in zip(ent, fen, ts, delay):
-            k = (e, f)
-            if k != key:
-                key, last_kept = k, t
-                keep.append(True)
-            elif t - last_kept >= d * 1_000_000:
-                last_kept = t
-                keep.append(True)
-            else:
-                keep.append(False)
-        yield batch.filter(pa.array(keep, type=pa.bool_()))
+        n = batch.num_rows
+        if not n:
+            continue
+        keys = [batch.column(c) for c in (*_COOLDOWN_KEYS, "__segment")]
+        times = batch.column("__us").to_numpy()
+        delays = batch.column("delay").to_numpy(zero_copy_only=False).astype(np.int64) * 1_000_000
+        restarts = np.ones(n, bool)
+        restarts[1:] = np.diff(times) >= delays[1:]
+        for column in keys:
+            restarts[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        goes_on = pair == tuple(column[0].as_py() for column in keys) and times[0] - seen < delays[0]
+        starts = np.flatnonzero(restarts)
+        lengths = np.diff(np.append(starts, n))
+        keep = restarts
+        last = times[starts]
+        if goes_on:  # the first run began in an earlier batch
+            keep[0] = times[0] - kept_at >= delays[0]
+            last[0] = times[0] if keep[0] else kept_at
+        runs = np.arange(len(starts))
+        for place in range(1, lengths.max()):
+            runs = runs[lengths[runs] > place]
+            rows = starts[runs] + place
+            far = times[rows] - last[runs] >= delays[rows]
+            keep[rows[far]] = True
+            last[runs[far]] = times[rows[far]]
+        pair, seen, kept_at = tuple(column[n - 1].as_py() for column in keys), times[-1], last[-1]
+        yield batch.filter(pa.array(keep))
 
 
 def _scan_cooldown(v: DataFrame) -> DataFrame:
-    ordered = v.repartition(*_COOLDOWN_KEYS).sortWithinPartitions(
-        *_COOLDOWN_KEYS, "timestamp", "latitude", "longitude", "violation_type")
-    return ordered.mapInArrow(_cooldown_batches, ordered.schema)
+    keys = [*_COOLDOWN_KEYS, "__segment"]
+    ordered = v.repartition(*keys).sortWithinPartitions(*keys, "timestamp", "latitude", "longitude", "violation_type")
+    return ordered.mapInArrow(_cooldown_batches, ordered.schema).drop("__segment")
+
+
+def with_restarts(v: DataFrame, target_rows: int, known_from: int | None = None) -> DataFrame:
+    """Add ``__segment``: the time of the last restart point, at or before each row of its pair.
+
+    A violation at least ``delay`` after the one before it is kept for certain, so what
+    follows it doesn't depend on what came before, and any task can go on from there.
+    If ``v`` only holds violations since ``known_from`` (in microseconds), rows before the
+    first certain restart point get NULL.
+    """
+    order = [F.col(c) for c in ("timestamp", "latitude", "longitude", "violation_type")]
+    ctx = with_context(v, _COOLDOWN_KEYS, order, lookback=1, target_rows=target_rows)
+    before = F.lag("__us").over(Window.partitionBy(*partition_keys(_COOLDOWN_KEYS)).orderBy(*context_order(order)))
+    rows = real_rows(ctx.withColumn("__before", before))
+    before = F.coalesce("__before", F.lit(known_from).cast("long"))
+    restart = F.when(before.isNull() | (F.col("__us") - before >= F.col("delay").cast("long") * 1_000_000), F.col("__us"))
+    rows = rows.withColumn("__restart", restart).drop("__before")
+    return running_max(rows, _COOLDOWN_KEYS, order, "timestamp", F.col("__restart"), "__segment", target_rows).drop("__restart")
 
 
 def _doubling_cooldown(v: DataFrame, target_rows: int) -> DataFrame:
@@ -338,9 +374,10 @@ def alert_cooldown(violations: DataFrame, target_rows: int = 2_000_000, fixes: D
     fence's delay after the last kept one.
 
     Ordinary pairs are hash-partitioned, sorted within partitions and scanned
-    batch by batch with Arrow, holding one key and one time as state. Pairs
-    with more than ``target_rows`` rows take the parallel pointer-doubling
-    path instead, so no pair has to be scanned by a single task.
+    in Arrow batches, holding one key and one time as state. Pairs with more
+    than ``target_rows`` rows are cut at restart points first, so that many
+    tasks share them. Only runs that are still longer, without any pause of the
+    delay's length, take the parallel pointer-doubling path.
 
     ``fixes`` may name the positions that the violations come from. An animal has
     at most one violation of a fence for each fix, so counting its fixes finds all
@@ -351,14 +388,55 @@ def alert_cooldown(violations: DataFrame, target_rows: int = 2_000_000, fixes: D
     counts = (v if fixes is None else fixes).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")) \
         .filter(F.col("__n") > target_rows).select(*keys)
     if counts.isEmpty():
-        return _scan_cooldown(v).drop("__us")
+        return _scan_cooldown(v.withColumn("__segment", F.lit(0).cast("long"))).select(*violations.columns)
     counts = cut_lineage(counts)
     # Fewer than total_rows / target_rows keys can be hot, which bounds this side.
     hot = F.broadcast(counts.withColumn("__hot", F.lit(True)))
     tagged = v.join(hot, keys, "left")
-    normal = _scan_cooldown(tagged.filter(F.col("__hot").isNull()).drop("__hot"))
-    heavy = _doubling_cooldown(tagged.filter(F.col("__hot").isNotNull()).drop("__hot"), target_rows)
-    return normal.unionByName(heavy.select(*normal.columns)).drop("__us")
+    normal = tagged.filter(F.col("__hot").isNull()).drop("__hot").withColumn("__segment", F.lit(0).cast("long"))
+    busy = cut_lineage(with_restarts(tagged.filter(F.col("__hot").isNotNull()).drop("__hot"), target_rows))
+    segment = [*_COOLDOWN_KEYS, "__segment"]
+    endless = busy.groupBy(*segment).count().filter(F.col("count") > target_rows).select(*segment)
+    if endless.isEmpty():
+        return _scan_cooldown(normal.unionByName(busy)).select(*violations.columns)
+    endless = F.broadcast(cut_lineage(endless))  # as few as the hot keys
+    scanned = _scan_cooldown(normal.unionByName(busy.join(endless, segment, "left_anti")))
+    doubled = _doubling_cooldown(busy.join(endless, segment, "left_semi").drop("__segment"), target_rows)
+    return scanned.unionByName(doubled).select(*violations.columns)
+
+
+def recent_cooldown(fixes: DataFrame, entities: DataFrame, fences: DataFrame, since: dt.datetime, until: dt.datetime,
+                    reach: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
+    """The violations from ``since`` to before ``until`` that ``alert_cooldown`` keeps over the whole history.
+
+    Fixes are read back only to a restart point of each pair: ``reach`` before ``since``
+    at first, and four times as far for animals that broke a fence without a pause.
+    """
+    since_us, first_fix, animals, kept = _micros(since), None, None, []
+    while True:
+        start = since - reach
+        part = fixes.filter((F.col("timestamp") >= utc(start)) & (F.col("timestamp") < utc(until)))
+        if animals is not None:
+            part = part.join(broadcast_if_small(animals), "entity_id", "left_semi")
+        v = fence_violations(locate_in_fences(part, entities, fences)).withColumn("__us", F.unix_micros("timestamp"))
+        whole = first_fix is not None and _micros(start) <= first_fix
+        v = cut_lineage(with_restarts(v, DEFAULT_TARGET_ROWS, None if whole else _micros(start)))
+        open_animals = v.filter(F.col("__segment").isNull() & (F.col("__us") >= since_us)).select("entity_id").distinct()
+        done = open_animals.isEmpty()
+        sure = v.filter(F.col("__segment").isNotNull()).drop("__segment", "__us")
+        if not done:
+            open_animals = cut_lineage(open_animals)
+            sure = sure.join(broadcast_if_small(open_animals), "entity_id", "left_anti")
+        kept.append(alert_cooldown(sure).filter(F.col("timestamp") >= utc(since)))
+        if done:
+            return reduce(DataFrame.unionByName, kept)
+        if first_fix is None:
+            first_fix = fixes.agg(F.min(F.unix_micros("timestamp"))).first()[0]
+        animals, reach = open_animals, reach * 4
+
+
+def _micros(moment: dt.datetime) -> int:
+    return (moment.replace(tzinfo=moment.tzinfo or dt.timezone.utc) - EPOCH) // dt.timedelta(microseconds=1)
 
 
 def fence_status(fences: DataFrame, kept: DataFrame, as_of: dt.datetime, hours: int = 24) -> DataFrame:

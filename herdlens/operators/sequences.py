@@ -166,3 +166,24 @@ def global_row_number(df: DataFrame, keys: list[str], order: list[Column], time_
     j = local.join(before, cond, "left")
     return j.withColumn(out, F.col("__r") - 1 + F.coalesce(F.col("__before"), F.lit(0))) \
         .drop("__r", "__before", "__s_chunk", CHUNK, *[f"__s_{k}" for k in keys])
+
+
+def running_max(df: DataFrame, keys: list[str], order: list[Column], time_col: str, value: Column, out: str,
+                target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Add ``out`` = the greatest ``value`` of the key's rows up to this one by ``order``,
+    per time chunk plus the greatest of the earlier chunks."""
+    c, any_hot = _chunked(df, keys, time_col, target_rows)
+    c = c.drop(HOT).withColumn("__value", value)
+    part = [*keys, CHUNK]
+    local = c.withColumn(out, F.max("__value").over(
+        Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    if not any_hot:
+        return local.drop("__value", CHUNK)
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    before = c.groupBy(*part).agg(F.max("__value").alias("__most")) \
+        .select(*[F.col(k).alias(f"__s_{k}") for k in keys], F.col(CHUNK).alias("__s_chunk"), F.max("__most").over(earlier).alias("__before"))
+    cond = F.col(CHUNK) == F.col("__s_chunk")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__s_{k}"))
+    return local.join(before, cond, "left").withColumn(out, F.greatest(out, "__before")) \
+        .drop("__value", "__before", "__s_chunk", CHUNK, *[f"__s_{k}" for k in keys])

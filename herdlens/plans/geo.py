@@ -68,16 +68,20 @@ def alert_cooldown(spark: SparkSession, root: str) -> DataFrame:
     return kept_violations(Tables(spark, root)).select(*GO.VIOLATION_COLUMNS)
 
 
+def _last_day(t: Tables, as_of: dt.datetime) -> DataFrame:
+    return GO.recent_cooldown(t.fixes, t.entities, t.fences, as_of - dt.timedelta(days=1), as_of)
+
+
 def fence_status(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per active fence: violations and animals of the last day."""
     t = Tables(spark, root)
-    return GO.fence_status(t.fences, kept_violations(t), as_of)
+    return GO.fence_status(t.fences, _last_day(t, as_of), as_of)
 
 
 def animal_status(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per animal: last fix, recent activity and position against its farm's fences."""
     t = Tables(spark, root)
-    return GO.animal_status(t.fixes, t.entities, t.fences, kept_violations(t), as_of)
+    return GO.animal_status(t.fixes, t.entities, t.fences, _last_day(t, as_of), as_of)
 
 
 def movement_summary(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
