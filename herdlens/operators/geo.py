@@ -11,6 +11,7 @@ higher-order functions, with no cross join and no Python per row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -27,6 +28,7 @@ from herdlens.session import EPOCH, broadcast_if_small, cut_lineage, utc
 
 DEFAULT_BUFFER_M = 10.0
 DEFAULT_DELAY_S = 30
+DAWN = -62_135_596_800_000_000  # microseconds from 1970 back to the year 1
 
 
 def usable_fences(fences: DataFrame, active_only: bool = True) -> DataFrame:
@@ -251,12 +253,12 @@ def confidence(accuracy: Column, speed: Column, distance: Column) -> Column:
     return F.least(total, F.lit(1).cast("decimal(4,2)")).cast("double")
 
 
-def scored_violations(fixes: DataFrame, entities: DataFrame, fences: DataFrame) -> DataFrame:
+def scored_violations(fixes: DataFrame, entities: DataFrame, fences: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Violations of every fix with confidence; one window shuffle for the
     track, then the farm-fence join."""
     f = fixes_with_speed(fixes)
-    located = locate_in_fences(f, entities, fences, keep=["accuracy_meters", "prev_speed_kmh"])
-    v = fence_violations(located, keep=["accuracy_meters", "prev_speed_kmh"])
+    keep = ["accuracy_meters", "prev_speed_kmh", *(keep or [])]
+    v = fence_violations(locate_in_fences(f, entities, fences, keep=keep), keep=keep)
     return v.withColumn("confidence_score", confidence(F.col("accuracy_meters"), F.col("prev_speed_kmh"),
                                                        F.col("distance_from_boundary")))
 
@@ -311,19 +313,19 @@ def _scan_cooldown(v: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_cooldown_batches, ordered.schema).drop("__segment")
 
 
-def with_restarts(v: DataFrame, target_rows: int, known_from: int | None = None) -> DataFrame:
+def with_restarts(v: DataFrame, target_rows: int, known_from: Column | None = None) -> DataFrame:
     """Add ``__segment``: the time of the last restart point, at or before each row of its pair.
 
     A violation at least ``delay`` after the one before it is kept for certain, so what
     follows it doesn't depend on what came before, and any task can go on from there.
-    If ``v`` only holds violations since ``known_from`` (in microseconds), rows before the
+    If ``v`` only holds violations since ``known_from`` (in microseconds, NULL for all), rows before the
     first certain restart point get NULL.
     """
     order = [F.col(c) for c in ("timestamp", "latitude", "longitude", "violation_type")]
     ctx = with_context(v, _COOLDOWN_KEYS, order, lookback=1, target_rows=target_rows)
     before = F.lag("__us").over(Window.partitionBy(*partition_keys(_COOLDOWN_KEYS)).orderBy(*context_order(order)))
     rows = real_rows(ctx.withColumn("__before", before))
-    before = F.coalesce("__before", F.lit(known_from).cast("long"))
+    before = F.coalesce("__before", F.lit(None).cast("long") if known_from is None else known_from)
     restart = F.when(before.isNull() | (F.col("__us") - before >= F.col("delay").cast("long") * 1_000_000), F.col("__us"))
     rows = rows.withColumn("__restart", restart).drop("__before")
     return running_max(rows, _COOLDOWN_KEYS, order, "timestamp", F.col("__restart"), "__segment", target_rows).drop("__restart")
@@ -405,33 +407,49 @@ def alert_cooldown(violations: DataFrame, target_rows: int = 2_000_000, fixes: D
     return scanned.unionByName(doubled).select(*violations.columns)
 
 
-def recent_cooldown(fixes: DataFrame, entities: DataFrame, fences: DataFrame, since: dt.datetime, until: dt.datetime,
-                    reach: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
-    """The violations from ``since`` to before ``until`` that ``alert_cooldown`` keeps over the whole history.
+def recent_cooldown(fixes: DataFrame, entities: DataFrame, fences: DataFrame, since: dt.datetime, until: dt.datetime) -> DataFrame:
+    """The violations from ``since`` to before ``until`` that ``alert_cooldown`` keeps over the whole history."""
+    start = _micros(since)
 
-    Fixes are read back only to a restart point of each pair: ``reach`` before ``since``
-    at first, and four times as far for animals that broke a fence without a pause.
+    def read(low: int) -> DataFrame:
+        return fixes.filter((F.col("timestamp") >= F.timestamp_micros(F.lit(low))) & (F.col("timestamp") < utc(until))) \
+            .withColumn("__since", F.lit(start))
+    return cooldown_since(read, start, lambda part: fence_violations(locate_in_fences(part, entities, fences, keep=["__since"]), keep=["__since"]))
+
+
+def cooldown_since(read: Callable[[int], DataFrame], earliest: int, violations: Callable[[DataFrame], DataFrame],
+                   reach: dt.timedelta = dt.timedelta(hours=6), lead: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    """The violations from each animal's ``__since`` on that ``alert_cooldown`` keeps over the whole history.
+
+    ``read`` gives the fixes from a moment on, with the column ``__since``, the same for
+    all rows of an animal and ``earliest`` at least (all in microseconds); ``violations``
+    derives violations and keeps that column. Fixes are read back only to a restart point
+    of each pair: ``reach`` before ``__since`` at first, and four times as far for animals
+    that broke a fence without a pause. ``lead`` is how much earlier the fixes begin that
+    a violation depends on.
     """
-    since_us, first_fix, animals, kept = _micros(since), None, None, []
+    first_fix, animals, kept = None, None, []
     while True:
-        start = since - reach
-        part = fixes.filter((F.col("timestamp") >= utc(start)) & (F.col("timestamp") < utc(until)))
+        reach_us, lead_us = (t // dt.timedelta(microseconds=1) for t in (reach, lead))
+        start = F.col("__since") - F.lit(reach_us)
+        part = read(earliest - reach_us - lead_us).filter(F.col("timestamp") >= F.timestamp_micros(start - F.lit(lead_us)))
         if animals is not None:
             part = part.join(broadcast_if_small(animals), "entity_id", "left_semi")
-        v = fence_violations(locate_in_fences(part, entities, fences)).withColumn("__us", F.unix_micros("timestamp"))
-        whole = first_fix is not None and _micros(start) <= first_fix
-        v = cut_lineage(with_restarts(v, DEFAULT_TARGET_ROWS, None if whole else _micros(start)))
-        open_animals = v.filter(F.col("__segment").isNull() & (F.col("__us") >= since_us)).select("entity_id").distinct()
+        v = violations(part).withColumn("__us", F.unix_micros("timestamp")).filter(F.col("__us") >= start)
+        known_from = F.when(start > F.lit(first_fix), start) if first_fix is not None else start
+        v = cut_lineage(with_restarts(v, DEFAULT_TARGET_ROWS, known_from))
+        recent = F.col("__us") >= F.col("__since")
+        open_animals = v.filter(F.col("__segment").isNull() & recent).select("entity_id").distinct()
         done = open_animals.isEmpty()
-        sure = v.filter(F.col("__segment").isNotNull()).drop("__segment", "__us")
+        sure = v.filter(F.col("__segment").isNotNull())
         if not done:
             open_animals = cut_lineage(open_animals)
             sure = sure.join(broadcast_if_small(open_animals), "entity_id", "left_anti")
-        kept.append(alert_cooldown(sure).filter(F.col("timestamp") >= utc(since)))
+        kept.append(alert_cooldown(sure.drop("__segment")).filter(recent).drop("__us", "__since"))
         if done:
             return reduce(DataFrame.unionByName, kept)
         if first_fix is None:
-            first_fix = fixes.agg(F.min(F.unix_micros("timestamp"))).first()[0]
+            first_fix = read(DAWN).agg(F.min(F.unix_micros("timestamp"))).first()[0]
         animals, reach = open_animals, reach * 4
 
 

@@ -5,30 +5,30 @@ fixes may arrive late or out of order. Each micro-batch therefore:
 
 1. appends its fixes to a fix store partitioned by (date, batch);
 2. for every animal in the batch, takes t0 = the earliest new fix time and
-   re-derives violations only for its stored fixes at or after t0 (fixes from
-   the 24 hours before t0 supply predecessors, as speed needs a gap of at
-   most 24 hours);
-3. re-runs the cooldown from t0 on, seeded per (animal, fence) with the last
-   kept alert before t0 (decisions before t0 cannot change);
-4. replaces, in the touched alert buckets (entities hashed into ``BUCKETS``),
-   the animal's alerts at or after t0.
-
-Work per batch is bounded by the late window, not by the history, and a
-replayed batch rewrites the same folders with the same rows.
+   derives its alerts from t0 on anew. Stored fixes are read back only to the
+   last restart point of the alert delay before t0, and 24 hours more for the
+   speed of the first one;
+3. appends these alerts to the alert log, and t0 to the log of withdrawals: what
+   earlier batches said about the animal from t0 on no longer holds.
+
+No alert is ever rewritten. ``read_alerts`` puts the two logs together. Work per
+batch is bounded by the late window, not by the history, and a replayed batch
+rewrites its own folders with the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from herdlens import schemas
 from herdlens.operators import geo as GO
-from herdlens.session import cut_lineage, path_exists
+from herdlens.session import broadcast_if_small, path_exists
 
-BUCKETS = 16
-LOOKBACK_HOURS = 24
+LOOKBACK = dt.timedelta(hours=24)
 
 ALERT_COLUMNS = ["violation_id", "entity_id", "fence_id", "violation_type", "timestamp", "severity",
                  "distance_from_boundary", "confidence_score"]
@@ -37,14 +37,10 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("fence_id", T.StringType()), T.StructField("violation_type", T.StringType()),
     T.StructField("timestamp", T.TimestampType()), T.StructField("severity", T.StringType()),
     T.StructField("distance_from_boundary", T.DoubleType()), T.StructField("confidence_score", T.DoubleType()),
-    T.StructField("bucket", T.IntegerType())])
-STORE_SCHEMA = T.StructType(list(schemas.FIXES.fields) + [
-    T.StructField("bucket", T.IntegerType()), T.StructField("date", T.DateType()),
     T.StructField("batch_id", T.LongType())])
-
-
-def entity_bucket(col: str = "entity_id", buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+WITHDRAWAL_SCHEMA = T.StructType([
+    T.StructField("entity_id", T.StringType()), T.StructField("since", T.TimestampType()), T.StructField("batch_id", T.LongType())])
+STORE_SCHEMA = T.StructType(list(schemas.FIXES.fields) + [T.StructField("date", T.DateType()), T.StructField("batch_id", T.LongType())])
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -53,58 +49,30 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def fence_alert_batches(store: str, alerts: str, entities_loader, fences_loader, buckets: int = BUCKETS):
-    """foreachBatch function maintaining the fix store and the alert table."""
+def fence_alert_batches(store: str, alerts: str, entities_loader, fences_loader):
+    """foreachBatch function maintaining the fix store and the two logs under ``alerts``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.withColumn("date", F.to_date("timestamp")).withColumn("bucket", entity_bucket(buckets=buckets)) \
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch_id").parquet(store)
-        # This micro-batch's start times are small and used several times;
-        # they are cached for the batch and released at its end.
-        starts = new.groupBy("entity_id", "bucket").agg(F.min("timestamp").alias("__t0")).persist()
-        try:
-            _recompute(spark, starts, store, alerts, entities_loader, fences_loader, buckets)
-        finally:
-            starts.unpersist()
+        batch.withColumn("date", F.to_date("timestamp")).withColumn("batch_id", F.lit(batch_id).cast("long")) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch_id").parquet(store)
+        withdrawn = f"{alerts}/withdrawals/batch_id={batch_id}"
+        batch.groupBy("entity_id").agg(F.min("timestamp").alias("since")).write.mode("overwrite").parquet(withdrawn)
+        starts = spark.read.parquet(withdrawn).select("entity_id", F.unix_micros("since").alias("__since"))
+        earliest = starts.agg(F.min("__since")).first()[0]
+        if earliest is None:
+            return
+
+        def read(low: int) -> DataFrame:
+            moment = F.timestamp_micros(F.lit(low))
+            fixes = _read(spark, store, STORE_SCHEMA).filter((F.col("date") >= F.to_date(moment)) & (F.col("batch_id") <= batch_id))
+            return fixes.filter(F.col("timestamp") >= moment).select(*schemas.FIXES.fieldNames()).join(broadcast_if_small(starts), "entity_id")
+
+        kept = GO.cooldown_since(
+            read, earliest, lambda part: GO.scored_violations(part, entities_loader(spark), fences_loader(spark), keep=["__since"]), lead=LOOKBACK)
+        kept.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{alerts}/log/batch_id={batch_id}")
     return handle
 
 
-def _recompute(spark, starts, store, alerts, entities_loader, fences_loader, buckets) -> None:
-    """Re-derive and replace the alerts of the animals in ``starts`` from their t0 on."""
-    if starts.isEmpty():
-        return
-    lo_date = starts.agg(F.min(F.to_date("__t0"))).first()[0]
-    window = _read(spark, store, STORE_SCHEMA) \
-        .filter(F.col("date") >= F.date_sub(F.lit(str(lo_date)).cast("date"), 1)) \
-        .join(starts.select("entity_id", "__t0"), "entity_id") \
-        .filter(F.col("timestamp") >= F.col("__t0") - F.expr(f"INTERVAL {LOOKBACK_HOURS} HOURS"))
-    fixes = window.select(*[f.name for f in schemas.FIXES.fields], "__t0")
-    scored = GO.scored_violations(fixes.drop("__t0"), entities_loader(spark), fences_loader(spark)) \
-        .join(starts.select("entity_id", "__t0"), "entity_id").filter(F.col("timestamp") >= F.col("__t0"))
-    old = _read(spark, alerts, ALERT_SCHEMA).join(starts.select("bucket").distinct(), "bucket", "left_semi")
-    marked = old.join(starts.select("entity_id", "__t0"), "entity_id", "left")
-    before = marked.filter(F.col("__t0").isNull() | (F.col("timestamp") < F.col("__t0")))
-    # Seed each (animal, fence) with its last kept alert before t0 as a
-    # first row, which the cooldown always keeps; it is dropped afterwards.
-    seeds = before.join(starts.select("entity_id"), "entity_id", "left_semi") \
-        .groupBy("entity_id", "fence_id").agg(F.max_by(F.struct(*ALERT_COLUMNS), "timestamp").alias("s")) \
-        .select("s.*").withColumn("__seed", F.lit(True))
-    delays = scored.select("fence_id", "delay").distinct()
-    seed_rows = seeds.join(delays, "fence_id").select(
-        "violation_id", "entity_id", "fence_id", "violation_type", "timestamp", "severity",
-        F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"),
-        "distance_from_boundary", "delay", "confidence_score", "__seed")
-    fresh = scored.select("violation_id", "entity_id", "fence_id", "violation_type", "timestamp", "severity",
-                          "latitude", "longitude", "distance_from_boundary", "delay", "confidence_score") \
-        .withColumn("__seed", F.lit(False))
-    kept = GO.alert_cooldown(seed_rows.unionByName(fresh)).filter(~F.col("__seed"))
-    result = before.select(*ALERT_COLUMNS).unionByName(kept.select(*ALERT_COLUMNS)) \
-        .withColumn("bucket", entity_bucket(buckets=buckets))
-    result = cut_lineage(result)
-    result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(alerts)
-
-
 def start_fence_alerts(spark: SparkSession, fixes: DataFrame, entities_loader, fences_loader, store: str,
                        alerts: str, checkpoint: str, available_now: bool = True):
     w = fixes.writeStream.foreachBatch(fence_alert_batches(store, alerts, entities_loader, fences_loader)) \
@@ -114,4 +82,12 @@ def start_fence_alerts(spark: SparkSession, fixes: DataFrame, entities_loader, f
 
 
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    return _read(spark, alerts, ALERT_SCHEMA).select(*ALERT_COLUMNS)
+    """The alerts that hold now: those that no later batch has withdrawn.
+
+    Of all later withdrawals only the earliest moment counts, so each animal and batch
+    needs one row of them.
+    """
+    later = Window.partitionBy("entity_id").orderBy(F.desc("batch_id")).rowsBetween(Window.unboundedPreceding, -1)
+    cuts = _read(spark, f"{alerts}/withdrawals", WITHDRAWAL_SCHEMA).select("entity_id", "batch_id", F.min("since").over(later).alias("__cut"))
+    return _read(spark, f"{alerts}/log", ALERT_SCHEMA).join(cuts, ["entity_id", "batch_id"]) \
+        .filter(F.col("__cut").isNull() | (F.col("timestamp") < F.col("__cut"))).select(*ALERT_COLUMNS)
