@@ -65,33 +65,70 @@ def latency_stats(requests: DataFrame, by: str = "method", value: str = "process
                     F.when(F.col("mean") != 0, 1000.0 / F.col("mean")).alias("throughput_per_s"))
 
 
-def _windowed(requests: DataFrame, width: str, slide: str) -> DataFrame:
-    w = F.window("logged_at", width, slide)
-    return requests.select(w.start.alias("window_start"), w.end.alias("window_end"), "status_code", "process_time_ms")
-
-
-def request_rates(requests: DataFrame, width: str = "5 minutes", slide: str = "30 seconds",
-                  width_seconds: int = 300, accuracy: int = 10000) -> DataFrame:
-    """Sliding-window request and 5xx rates per second and approximate p95 latency
-    (rank error at most 1/accuracy of the window's count)."""
-    w = _windowed(requests, width, slide)
-    errors = F.col("status_code").between(500, 599)
-    g = w.groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if(errors).alias("errors"),
-        F.percentile_approx("process_time_ms", 0.95, accuracy).alias("p95_ms"))
-    return g.select("window_start", "window_end", "requests", "errors",
-                    (F.col("requests") / width_seconds).alias("request_rate"),
-                    (F.col("errors") / width_seconds).alias("error_rate"),
-                    (F.col("errors") / F.col("requests")).alias("error_ratio"), "p95_ms")
-
-
-def window_series(requests: DataFrame, width: str = "5 minutes", slide: str = "30 seconds") -> DataFrame:
-    """Sliding windows with the error ratio and the exact rank-based p95."""
-    w = _windowed(requests, width, slide)
-    counts = w.groupBy("window_start").agg(F.count(F.lit(1)).alias("requests"),
-                                           F.count_if(F.col("status_code").between(500, 599)).alias("errors"))
-    p95 = exact_percentiles(w, ["window_start"], "process_time_ms", [0.95]).select("window_start", F.col("p0").alias("p95"))
-    return counts.join(p95, "window_start", "left").withColumn("error_ratio", F.col("errors") / F.col("requests"))
+PANE_SECONDS = 30
+WINDOW_PANES = 10
+SKETCH_SIZE = 4_000  # rank errors stay near a thousandth; windows with fewer requests are exact
+
+
+def _pane(requests: DataFrame) -> DataFrame:
+    """Requests with the number of their 30-second pane. Windows are put together from panes, not from requests."""
+    return requests.filter(F.col("logged_at").isNotNull()).select(
+        F.floor(F.unix_seconds("logged_at") / PANE_SECONDS).alias("pane"), F.col("status_code").between(500, 599).alias("failed"),
+        F.col("process_time_ms").cast("double").alias("ms"))
+
+
+def _in_windows(panes: DataFrame) -> DataFrame:
+    """Each row of a pane in the ten windows that begin with one of the panes up to it."""
+    return panes.withColumn("window", F.explode(F.sequence(F.col("pane") - (WINDOW_PANES - 1), F.col("pane"))))
+
+
+def _start(pane: Column) -> Column:
+    return F.timestamp_seconds(pane * PANE_SECONDS)
+
+
+def request_rates(requests: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Request and 5xx rates per second and approximate p95 latency of the five minutes from every half minute on.
+
+    Requests are counted and sketched once, by pane; windows merge the sketches of ten panes.
+    """
+    panes = _pane(requests).groupBy("pane").agg(F.count("*").alias("n"), F.count_if("failed").alias("failed"),
+                                               F.kll_sketch_agg_double("ms", sketch_size).alias("sketch"))
+    w = _in_windows(panes).groupBy("window").agg(F.sum("n").alias("requests"), F.sum("failed").alias("errors"),
+                                                 F.kll_merge_agg_double("sketch").alias("sketch"))
+    seconds = WINDOW_PANES * PANE_SECONDS
+    p95 = F.when(F.kll_sketch_get_n_double("sketch") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(0.95).cast("double")))
+    return w.select(_start(F.col("window")).alias("window_start"), _start(F.col("window") + WINDOW_PANES).alias("window_end"), "requests", "errors",
+                    (F.col("requests") / seconds).alias("request_rate"), (F.col("errors") / seconds).alias("error_rate"),
+                    (F.col("errors") / F.col("requests")).alias("error_ratio"), p95.alias("p95_ms"))
+
+
+def window_series(requests: DataFrame) -> DataFrame:
+    """The same windows with the error ratio and the exact rank-based p95.
+
+    Requests are shuffled once, as counts of equal times by pane. Histograms of ten panes
+    then tell in which narrow range a window's p95 lies, and only the times in that
+    range are ranked.
+    """
+    times = _pane(requests).groupBy("pane", "ms").agg(F.count("*").alias("n"), F.count_if("failed").alias("failed")) \
+        .withColumn("range", _bucket(F.col("ms")))
+    hist = _in_windows(times.groupBy("pane", "range").agg(F.sum("n").alias("n"), F.sum("failed").alias("failed"))) \
+        .groupBy("window", "range").agg(F.sum("n").alias("n"), F.sum("failed").alias("failed"))
+    all_of = Window.partitionBy("window")
+    up_to = all_of.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
+    timed = F.when(F.col("range").isNotNull(), F.col("n"))
+    hist = hist.select("window", "range", F.sum("n").over(all_of).alias("requests"), F.sum("failed").over(all_of).alias("errors"),
+                       F.sum(timed).over(all_of).alias("timed"), F.sum(timed).over(up_to).alias("up_to"), timed.alias("n"))
+    rank = F.least(F.floor(F.col("timed") * 0.95), F.col("timed") - 1)
+    place = rank - (F.col("up_to") - F.col("n"))
+    # One range of each window holds the wanted rank; a window without any time keeps its one row.
+    found = hist.filter((place.between(0, F.col("n") - 1)) | F.col("timed").isNull()).select("window", "range", "requests", "errors", place.alias("place"))
+    wanted = found.select("window", "range", "place", F.explode(F.sequence(F.col("window"), F.col("window") + WINDOW_PANES - 1)).alias("pane"))
+    ranked = Window.partitionBy("window").orderBy("ms").rowsBetween(Window.unboundedPreceding, 0)
+    p95 = times.join(wanted, ["pane", "range"]).groupBy("window", "place", "ms").agg(F.sum("n").alias("n")) \
+        .withColumn("up_to", F.sum("n").over(ranked)).filter((F.col("up_to") - F.col("n") <= F.col("place")) & (F.col("place") < F.col("up_to"))) \
+        .select("window", F.col("ms").alias("p95"))
+    return found.join(p95, "window", "left").select(_start(F.col("window")).alias("window_start"), "requests", "errors", "p95",
+                                                    (F.col("errors") / F.col("requests")).alias("error_ratio"))
 
 
 def sustained_breaches(series: DataFrame, conditions: dict[str, tuple[str, float]], slide_seconds: int = 30,
