@@ -107,7 +107,7 @@ def score_unseen(df: DataFrame, model: LinearModel, store: DataFrame | None = No
         todo = firsts.join(known, "content_hash", "left_anti")
     else:
         todo = firsts
-    fresh = score_batch(todo, model, vector_col, keep=["content_hash"])
+    fresh = cut_lineage(score_batch(todo, model, vector_col, keep=["content_hash"]))  # used below and by the caller
     results = fresh if store is None else fresh.unionByName(
         store.filter(F.col("model_version") == model.version).select(*fresh.columns))
     seen_before = store.filter(F.col("model_version") == model.version).select("content_hash").distinct() \
@@ -123,6 +123,25 @@ def score_unseen(df: DataFrame, model: LinearModel, store: DataFrame | None = No
     return out, fresh
 
 
+STORE_BUCKETS = 64
+
+
+def score_with_store(df: DataFrame, model: LinearModel, table: str, path: str) -> tuple[DataFrame, dict]:
+    """``score_unseen`` against a stored table of results, which new results are appended to.
+
+    The catalog table ``table``, kept in ``path``, is bucketed by content hash, so looking
+    results up shuffles none of the stored ones. Returns the predictions and the numbers of
+    ``hits`` and ``misses`` with the ``hit_rate``.
+    """
+    spark = df.sparkSession
+    store = spark.table(table) if spark.catalog.tableExists(table) else None
+    scored, fresh = score_unseen(df, model, store)
+    scored = cut_lineage(scored)  # before its misses become hits
+    (fresh.write.mode("append").format("parquet").option("path", path).bucketBy(STORE_BUCKETS, "content_hash")
+     .sortBy("content_hash").saveAsTable(table))
+    return scored, cache_report(scored).first().asDict()
+
+
 def cache_report(scored: DataFrame) -> DataFrame:
     """Hits, misses and hit rate of a scoring run."""
     return scored.agg(F.count_if("cache_hit").alias("hits"), F.count_if(~F.col("cache_hit")).alias("misses")) \

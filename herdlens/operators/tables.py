@@ -23,19 +23,35 @@ from herdlens.session import EPOCH, broadcast_if_small, cut_lineage, path_exists
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None,
                       max_records_per_file: int = 1_000_000, mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by ``partition_by``, clustered and sorted within
-    files, replacing only the partitions written (dynamic overwrite). Tasks take
-    ranges of rows, so a large partition is written by several of them."""
-    out = df.repartitionByRange(*partition_by, *(cluster_by or [])) if partition_by else df
+    files, replacing only the partitions written (dynamic overwrite). Rows are
+    rebalanced at runtime: a large partition is written by several tasks, and
+    small ones share a task."""
+    out = df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
     if cluster_by:
         out = out.sortWithinPartitions(*partition_by, *cluster_by)
     (out.write.mode(mode).option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(*partition_by).parquet(path))
 
 
+def store_partitioned(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` with ``write_partitioned`` and return the stored rows."""
+    write_partitioned(df, path, partition_by, cluster_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def refresh_statistics(spark: SparkSession, path: str, name: str, schema, partition_by: list[str] | None = None) -> int:
+    """Register the folder with ``register_table`` and compute table statistics;
+    returns the row count recorded in them."""
+    register_table(spark, path, name, schema, partition_by)
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Statistics").first()
+    found = re.search(r"(\d+) rows", described["data_type"]) if described else None
+    return int(found.group(1)) if found else 0
+
+
+def register_table(spark: SparkSession, path: str, name: str, schema, partition_by: list[str] | None = None) -> None:
     """Register the Parquet folder as an external catalog table (``schema``,
-    partitioned by ``partition_by``), pick up its partitions and compute table
-    statistics; returns the row count recorded in them."""
+    partitioned by ``partition_by``) and pick up its partitions."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     parts = partition_by or []
     cols = [f for f in schema.fields if f.name not in parts] + [schema[c] for c in parts]
@@ -44,10 +60,6 @@ def refresh_statistics(spark: SparkSession, path: str, name: str, schema, partit
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{clause} LOCATION '{path}'")
     if parts:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Statistics").first()
-    found = re.search(r"(\d+) rows", described["data_type"]) if described else None
-    return int(found.group(1)) if found else 0
 
 
 def publish_snapshot(mart: DataFrame, target: str, as_of: dt.datetime, days: int = 7) -> int:
@@ -180,22 +192,36 @@ def register(registry: str, animals: DataFrame, collars: DataFrame) -> DataFrame
     return decisions
 
 
+PATCHED_COLUMNS = ["name", "description", "is_active"]
+PATCHED_METADATA = ["weight_kg", "health_status"]
+
+
 def patch_entities(entities: DataFrame, patches: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Apply partial updates: non-NULL patch fields replace current values and
     stamp ``updated_at``. ``patches`` has id and any of name, description,
-    weight_kg, health_status, is_active (NULL = unchanged)."""
-    e = with_metadata(entities.select("id", "name", "description", "is_active", "updated_at", "entity_metadata")) \
-        .select("id", "name", "description", "weight_kg", "health_status", "is_active", "updated_at")
-    p = patches.select(F.col("id"), F.lit(True).alias("__p"),
-                       *[F.col(c).alias("p_" + c) for c in ["name", "description", "weight_kg", "health_status", "is_active"]])
-    j = e.join(p, "id", "left")
-    patched = F.coalesce(F.col("__p"), F.lit(False))
-    return j.select(
-        "id",
-        *[F.coalesce(F.col("p_" + c), F.col(c)).alias(c) for c in ["name", "description", "weight_kg", "health_status", "is_active"]],
-        F.when(patched, utc(as_of)).otherwise(F.col("updated_at")).alias("updated_at"),
-        patched.alias("patched"),
-    )
+    weight_kg, health_status, is_active (NULL = unchanged).
+
+    Returns the whole entity table, with ``patched`` added. Weight and status are
+    replaced inside the metadata, whose other fields stay as they are.
+    """
+    fields = [*PATCHED_COLUMNS, *PATCHED_METADATA]
+    p = patches.select("id", F.lit(True).alias("patched"), *[F.col(c).alias("p_" + c) for c in fields])
+    j = entities.join(p, "id", "left").withColumn("patched", F.coalesce("patched", F.lit(False)))
+    news = F.to_json(F.struct(*[F.col("p_" + c).alias(c) for c in PATCHED_METADATA]))  # leaves NULL fields out
+    kept = F.to_json(F.map_filter(F.from_json("entity_metadata", "map<string,variant>"), lambda key, _: F.coalesce(
+        *[F.when((key == c) & F.col("p_" + c).isNotNull(), False) for c in PATCHED_METADATA], F.lit(True))))
+    kept = F.coalesce(kept, F.lit("{}"))
+    merged = F.when(kept == "{}", news).when(news == "{}", kept).otherwise(
+        F.concat(F.substring(kept, F.lit(1), F.length(kept) - 1), F.lit(","), F.substring(news, F.lit(2), F.length(news))))
+    changed = {c: F.coalesce(F.col("p_" + c), F.col(c)) for c in PATCHED_COLUMNS}
+    changed["entity_metadata"] = F.when(news != "{}", merged).otherwise(F.col("entity_metadata"))
+    changed["updated_at"] = F.when(F.col("patched"), utc(as_of)).otherwise(F.col("updated_at"))
+    return j.select(*[changed.get(c, F.col(c)).alias(c) for c in entities.columns], "patched")
+
+
+def patchable_fields(entities: DataFrame) -> DataFrame:
+    """The fields of each entity that patches may change."""
+    return with_metadata(entities).select("id", "name", "description", "weight_kg", "health_status", "is_active", "updated_at")
 
 
 def upsert_by_key(target: DataFrame, incoming: DataFrame, keys: list[str], update_cols: list[str]) -> DataFrame:
@@ -256,6 +282,30 @@ def apply_retention(df: DataFrame, as_of: dt.datetime, keep_days: int = 90, time
     return df.filter(~old | F.col(time_col).isNull()), report
 
 
+def retain_partitions(spark: SparkSession, table: str, as_of: dt.datetime, new_folder: str, keep_days: int = 90,
+                      date_col: str = "date", time_col: str = "timestamp") -> tuple[int, int]:
+    """Remove old rows from a day-partitioned catalog table; returns the rows kept and dropped.
+
+    Days before the cutoff leave the catalog as whole partitions. Only the cutoff's own day
+    is written again, to ``new_folder``, and its partition moves there. Rows without a time
+    stay. The files of dropped partitions are left to the storage's own clean-up.
+    """
+    cutoff = as_of - dt.timedelta(days=keep_days)
+    day = F.lit(str(cutoff.date())).cast("date")
+    old = F.col(time_col) < utc(cutoff)
+    rows = spark.table(table)
+    kept, dropped = rows.agg(F.count_if(F.coalesce(~old, F.lit(True))), F.count_if(old)).first()
+    past = [r[0] for r in rows.filter(F.col(date_col) < day).select(date_col).distinct().collect()]
+    cut = rows.filter(F.col(date_col) == day)
+    if not cut.filter(old).isEmpty():
+        cut.filter(~old).drop(date_col).write.parquet(new_folder)
+        spark.sql(f"ALTER TABLE {table} PARTITION ({date_col}='{cutoff.date()}') SET LOCATION '{new_folder}'")
+    if past:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(f"PARTITION ({date_col}='{d}')" for d in past))
+    spark.catalog.refreshTable(table)
+    return kept, dropped
+
+
 def partition_stats(spark: SparkSession, path: str, date_col: str = "date") -> DataFrame:
     """Per partition: time range, rows, files and bytes, newest first, plus a total row."""
     t = spark.read.parquet(path).select(date_col, "timestamp", "_metadata.file_path", "_metadata.file_size")

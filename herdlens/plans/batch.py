@@ -15,7 +15,7 @@ from herdlens.operators import health as H
 from herdlens.operators import weather as W
 from herdlens.operators.rollups import join_hourly_weather, livestock_readings
 from herdlens.operators.staging import join_entities
-from herdlens.operators.tables import refresh_statistics, write_partitioned
+from herdlens.operators.tables import refresh_statistics, store_partitioned, write_partitioned
 from herdlens.plans.health import RANGE_END, RANGE_START, batch_readings
 from herdlens.session import scratch_path
 from herdlens.sources.tables import Tables
@@ -43,7 +43,8 @@ BEHAVIOR_COLUMNS = ["entity_id", "date", "feeding_hours", "resting_hours", "peak
 def batch_behavior_analytics(spark: SparkSession, root: str) -> DataFrame:
     """Hourly activity rolled into daily behaviour scores for every animal."""
     t = Tables(spark, root)
-    return behavior_patterns(t.telemetry, t.entities).select(*BEHAVIOR_COLUMNS)
+    patterns = behavior_patterns(t.telemetry, t.entities).select(*BEHAVIOR_COLUMNS)
+    return store_partitioned(patterns, scratch_path(spark, "behaviour"), ["date"], ["entity_id"])
 
 
 def _hourly_weather(t: Tables) -> DataFrame:
@@ -95,9 +96,10 @@ def ml_features(telemetry: DataFrame, entities: DataFrame, start=RANGE_START, en
 
 
 def batch_ml_features(spark: SparkSession, root: str) -> DataFrame:
-    """The 40-column training table for the batch date range."""
+    """The 40-column training table for the batch date range, stored by farm and date."""
     t = Tables(spark, root)
-    return ml_features(t.telemetry, t.entities)
+    return store_partitioned(ml_features(t.telemetry, t.entities), scratch_path(spark, "ml-features"), ["farm_id", "date"],
+                             ["entity_id", "timestamp"])
 
 
 def batch_outputs(telemetry: DataFrame, entities: DataFrame, start=RANGE_START, end=RANGE_END) -> dict[str, DataFrame]:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from herdlens.operators import geo as GO
 from herdlens.operators.quality import validate_fences as validate_fences_op
+from herdlens.operators.tables import store_partitioned
 from herdlens.session import scratch_path
 from herdlens.sources.tables import Tables, read_table, table_path
 from herdlens.streaming import fences as SF
@@ -97,8 +99,9 @@ def track_segments(spark: SparkSession, root: str) -> DataFrame:
 def fence_monitoring(spark: SparkSession, root: str) -> DataFrame:
     """The fence monitor's stored violations: every violation of every fix,
     graded, with confidence, after the per-fence alert delay."""
-    t = Tables(spark, root)
-    return kept_violations(t).select(*GO.VIOLATION_COLUMNS, "confidence_score")
+    kept = kept_violations(Tables(spark, root)).select(*GO.VIOLATION_COLUMNS, "confidence_score")
+    by_day = store_partitioned(kept.withColumn("date", F.to_date("timestamp")), scratch_path(spark, "violations"), ["date"], ["fence_id", "timestamp"])
+    return by_day.drop("date")
 
 
 def stream_fence_alerts(spark: SparkSession, root: str) -> DataFrame:

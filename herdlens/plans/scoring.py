@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from herdlens.sources.images import decode_images
 from herdlens.sources.tables import Tables, stream_files, table_path
 from herdlens.streaming.images import classify_pictures, publish_pictures
 
+log = logging.getLogger(__name__)
+
 PERIOD = (dt.datetime(2024, 3, 4), dt.datetime(2024, 4, 1))
 
 
@@ -24,7 +27,9 @@ def score_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def score_unseen(spark: SparkSession, root: str) -> DataFrame:
     """Scores with each distinct embedding content scored once, and cache hits."""
-    scored, _ = SC.score_unseen(Tables(spark, root).embeddings, SC.cosine_model())
+    path = scratch_path(spark, "scores")
+    scored, report = SC.score_with_store(Tables(spark, root).embeddings, SC.cosine_model(), f"scores_{path.rpartition('-')[2]}", path)
+    log.info("scores from the store: %s", report)
     return scored
 
 
@@ -48,7 +53,9 @@ def stream_image_predictions(spark: SparkSession, root: str) -> DataFrame:
     folder = scratch_path(spark, "fish-pictures")
     arriving = stream_files(spark, table_path(root, "images"), schemas.IMAGES)
     publish_pictures(classify_pictures(arriving, SC.cosine_model(dim=3)), folder)
-    return (spark.read.parquet(f"{folder}/messages")
+    published = spark.read.parquet(f"{folder}/messages")
+    log.info("pictures by topic: %s", {r.topic: r["count"] for r in published.groupBy("topic").count().collect()})
+    return (published
             .select("image_id", "topic", "species_id", "confidence", "error"))
 
 

@@ -13,10 +13,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from herdlens.functions.fields import as_double, json_kind, parse_doc
 from herdlens.operators import tables as U
-from herdlens.operators.ingest import ingest_payloads
+from herdlens.operators.ingest import ACCEPTED, append_payloads, stored_payloads
 from herdlens.session import scratch_path, utc
 from herdlens.sources.tables import Tables
 
@@ -35,10 +36,11 @@ def day_partitioned_copy(spark: SparkSession, telemetry: DataFrame, name: str) -
 
 
 def telemetry_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Telemetry rows from device messages of registered devices."""
+    """Telemetry rows appended from device messages of registered devices; the others are kept as rejects."""
     t = Tables(spark, root)
-    rows, _ = ingest_payloads(t.messages, t.sensors)
-    return rows
+    table = scratch_path(spark, "ingested")
+    log.info("device messages: %s", append_payloads(t.messages, t.sensors, table))
+    return stored_payloads(spark, table, ACCEPTED)
 
 
 def warehouse_sync(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -97,11 +99,12 @@ def patch_entities(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -
         .select("id", F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("description"),
                 F.lit(None).cast("double").alias("weight_kg"), F.lit("monitoring").alias("health_status"),
                 F.lit(None).cast("boolean").alias("is_active"))
-    patched = U.patch_entities(t.entities, patches, as_of)
-    # The patched rows are written back as a new version of the entity table.
+    # The whole table is written back, as a new version of it.
     target = scratch_path(spark, "entities-patched")
-    patched.write.parquet(target)
-    return spark.read.schema(patched.schema).parquet(target)
+    U.patch_entities(t.entities, patches, as_of).drop("patched").write.parquet(target)
+    stored = U.patchable_fields(spark.read.schema(t.entities.schema).parquet(target))
+    moved = patches.select("id", F.lit(True).alias("patched"))
+    return stored.join(moved, "id", "left").withColumn("patched", F.coalesce("patched", F.lit(False)))
 
 
 def compact_partitions(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -112,10 +115,13 @@ def compact_partitions(spark: SparkSession, root: str, as_of: dt.datetime = AS_O
 
 
 def apply_retention(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Kept and dropped row counts of the 90-day retention, with kept rows written to a new table."""
-    kept, report = U.apply_retention(Tables(spark, root).telemetry, as_of, 90)
-    U.write_partitioned(kept.withColumn("date", F.to_date("timestamp")), scratch_path(spark, "retained"), ["date"])
-    return report
+    """Rows kept and dropped when telemetry older than 90 days is removed from a day-partitioned table."""
+    telemetry = Tables(spark, root).telemetry
+    path = day_partitioned_copy(spark, telemetry, "telemetry-by-day")
+    table = f"telemetry_by_day_{path.rpartition('-')[2]}"
+    U.register_table(spark, path, table, StructType([*telemetry.schema, StructField("date", DateType())]), ["date"])
+    counts = U.retain_partitions(spark, table, as_of, scratch_path(spark, "cut-day"))
+    return spark.createDataFrame([counts], "kept_rows long, dropped_rows long")
 
 
 def partition_stats(spark: SparkSession, root: str) -> DataFrame:
