@@ -11,6 +11,7 @@ higher-order functions, with no cross join and no Python per row.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable
 from functools import reduce
 
@@ -24,8 +25,9 @@ from herdlens.functions import geometry as G
 from herdlens.operators.quality import fence_errors
 from herdlens.operators.sequences import (DEFAULT_TARGET_ROWS, context_order, global_row_number, partition_keys, real_rows, running_max,
                                           with_context)
-from herdlens.session import EPOCH, broadcast_if_small, cut_lineage, utc
+from herdlens.session import BROADCAST_LIMIT_BYTES, EPOCH, broadcast_if_small, cut_lineage, utc
 
+CELL_BYTES = 64  # of one fence cell in memory, at most
 DEFAULT_BUFFER_M = 10.0
 DEFAULT_DELAY_S = 30
 DAWN = -62_135_596_800_000_000  # microseconds from 1970 back to the year 1
@@ -95,35 +97,72 @@ def nearest_fence(fixes: DataFrame, entities: DataFrame, fences: DataFrame) -> D
         (F.col("__b.d") * G.METERS_PER_DEGREE).alias("distance_m"))
 
 
+CELL_LEVELS = 10  # the largest cells are 2^10 times as wide as the smallest
+
+
+def fence_cells(fences: DataFrame, margin: float, cell_deg: float) -> DataFrame:
+    """Cells that cover each fence and ``margin`` degrees around it: ``fence_id``, ``level``, ``cx``, ``cy``, ``within``.
+
+    A cell that the ring or its margin may cross is cut into four, down to ``cell_deg``; one
+    that lies inside the fence as a whole stays large and is marked ``within``. So the number
+    of cells grows with the length of a ring, not with its area. Cells of a fence don't overlap.
+    """
+    def width(level: Column) -> Column:
+        return F.lit(cell_deg) * F.pow(F.lit(2.0), level)
+
+    def judged(cell: Column, level: Column) -> Column:
+        """A cell with the distance of its centre to the ring, and whether the centre is inside."""
+        x, y = (cell["x"] + 0.5) * width(level), (cell["y"] + 0.5) * width(level)
+        d = G.edge_distance_deg(x, y, F.col("edges"))
+        return F.struct(cell["x"].alias("x"), cell["y"].alias("y"), d.alias("d"), G.strictly_inside(x, y, F.col("edges"), d).alias("inside"))
+
+    def step(state: Column, level: Column) -> Column:
+        reach = width(level) * (math.sqrt(0.5) * 1.000001) + F.lit(margin * 1.000001)
+        cells = state["seen"]
+        crossed = F.filter(cells, lambda c: c["d"] <= reach)
+        done = F.filter(cells, lambda c: (c["d"] > reach) & c["inside"])
+        leaves = F.transform(done, lambda c: F.struct(level.alias("level"), c["x"].alias("cx"), c["y"].alias("cy"), F.lit(True).alias("within")))
+        last = F.transform(crossed, lambda c: F.struct(level.alias("level"), c["x"].alias("cx"), c["y"].alias("cy"), F.lit(False).alias("within")))
+        parts = F.flatten(F.transform(crossed, lambda c: F.array(*[
+            F.struct((c["x"] * 2 + i).alias("x"), (c["y"] * 2 + j).alias("y")) for i in (0, 1) for j in (0, 1)])))
+        return F.struct(
+            F.when(level > 0, F.transform(parts, lambda c: judged(c, level - 1))).otherwise(F.slice(cells, 1, 0)).alias("seen"),
+            F.concat(state["leaves"], leaves, F.when(level == 0, last).otherwise(F.slice(last, 1, 0))).alias("leaves"))
+
+    top = cell_deg * 2**CELL_LEVELS
+    lons, lats = F.col("boundary.lon"), F.col("boundary.lat")
+    xs, ys = (F.sequence(G.grid_cell(F.array_min(v) - margin, top), G.grid_cell(F.array_max(v) + margin, top)) for v in (lons, lats))
+    corners = fences.select("fence_id", "edges", F.explode(xs).alias("x"), ys.alias("ys")).select("fence_id", "edges", "x", F.explode("ys").alias("y"))
+    first = F.array(judged(F.struct("x", "y"), F.lit(CELL_LEVELS)))
+    none = F.expr("cast(array() as array<struct<level: int, cx: bigint, cy: bigint, within: boolean>>)")
+    leaves = F.aggregate(F.sequence(F.lit(CELL_LEVELS), F.lit(0)), F.struct(first.alias("seen"), none.alias("leaves")), step, lambda state: state["leaves"])
+    return corners.select("fence_id", F.inline(leaves))
+
+
 def within_fence_buffer(fixes: DataFrame, fences: DataFrame, meters: float = 50.0,
                         cell_deg: float = 0.01) -> DataFrame:
     """Every (fix, fence) pair, across all farms, with the fix strictly inside
     the fence or within ``meters`` of its ring.
 
-    A grid-cell equi-join: each fence is listed under the cells its bounding
-    box, grown by the margin, covers; each fix under its own cell; the exact
-    test runs only on matching pairs. A fix lies in one cell, so no pair
-    repeats.
+    An equi-join on the cells of ``fence_cells``: a fix looks its own cell up on
+    every level in use. A fence has one cell for each place at most, so no pair
+    repeats. The exact test runs only in cells that a ring may cross.
     """
     margin = meters / G.METERS_PER_DEGREE
-    f = usable_fences(fences)
-    lons = F.transform("boundary", lambda v: v["lon"])
-    lats = F.transform("boundary", lambda v: v["lat"])
-    f = f.select("fence_id", "edges",
-                 G.grid_cell(F.array_min(lons) - margin, cell_deg).alias("cx0"),
-                 G.grid_cell(F.array_max(lons) + margin, cell_deg).alias("cx1"),
-                 G.grid_cell(F.array_min(lats) - margin, cell_deg).alias("cy0"),
-                 G.grid_cell(F.array_max(lats) + margin, cell_deg).alias("cy1"))
-    cells = f.select("fence_id", "edges", F.explode(F.sequence("cx0", "cx1")).alias("cx"), "cy0", "cy1") \
-        .select("fence_id", "edges", "cx", F.explode(F.sequence("cy0", "cy1")).alias("cy"))
-    pts = fixes.select("entity_id", "timestamp", "latitude", "longitude",
-                       G.grid_cell(F.col("longitude"), cell_deg).alias("cx"),
-                       G.grid_cell(F.col("latitude"), cell_deg).alias("cy"))
-    j = pts.join(broadcast_if_small(cells), ["cx", "cy"], "inner")
-    d = G.edge_distance_deg(F.col("longitude"), F.col("latitude"), F.col("edges"))
+    usable = usable_fences(fences).select("fence_id", "boundary", "edges")
+    cells = cut_lineage(fence_cells(usable, margin, cell_deg))
+    levels, total = cells.agg(F.collect_set("level"), F.count("*")).first()
+    if total * CELL_BYTES <= BROADCAST_LIMIT_BYTES:
+        cells = F.broadcast(cells)
+    level = F.explode(F.array(*[F.lit(n) for n in sorted(levels)]).cast("array<int>"))
+    cx, cy = (G.grid_cell(F.col(c), cell_deg) for c in ("longitude", "latitude"))
+    pts = fixes.select("entity_id", "timestamp", "latitude", "longitude", cx.alias("x"), cy.alias("y"), level.alias("level")) \
+        .withColumns({"cx": F.expr("shiftright(x, level)"), "cy": F.expr("shiftright(y, level)")})
+    j = pts.join(cells, ["level", "cx", "cy"]).join(broadcast_if_small(usable.select("fence_id", "edges")), "fence_id")
+    px, py = F.col("longitude"), F.col("latitude")
+    d = F.when(~F.col("within"), G.edge_distance_deg(px, py, F.col("edges")))
     j = j.withColumn("d_deg", d)
-    hit = G.strictly_inside(F.col("longitude"), F.col("latitude"), F.col("edges"), F.col("d_deg")) | \
-        (F.col("d_deg") <= margin)
+    hit = F.col("within") | G.strictly_inside(px, py, F.col("edges"), F.col("d_deg")) | (F.col("d_deg") <= margin)
     return j.filter(hit).select("entity_id", "timestamp", "latitude", "longitude", "fence_id")
 
 

@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,23 @@ def test_buffer_join_equals_brute_force(spark):
     assert got == want
 
 
+def test_large_fence_has_few_cells_and_equals_brute_force(spark):
+    corners = [(-3.0, 0.0), (7.0, 1.0), (6.0, 9.0), (2.0, 4.0), (-2.0, 10.0)]
+    ring = [dict(lon=x, lat=y) for x, y in corners]
+    fences = table(spark, schemas.FENCES, [dict(fence_id="wide", fence_type="exclusion", boundary=ring, is_active=True)])
+    cells = GO.fence_cells(GO.usable_fences(fences), 50 / 111320, 0.01)
+    assert 3_000 < cells.count() < 20_000 and cells.where("within and level > 5").count() > 0
+    r = random.Random(4)
+    pts = [("a", T0 + dt.timedelta(seconds=k), r.uniform(-4, 8), r.uniform(-1, 11), None) for k in range(400)]
+    for k in range(400):  # close to the ring, on both sides
+        (x1, y1), (x2, y2) = corners[k % 5], corners[(k + 1) % 5]
+        f = r.random()
+        pts.append(("b", T0 + dt.timedelta(seconds=k), x1 + f * (x2 - x1) + r.uniform(-1, 1) * 1e-3, y1 + f * (y2 - y1), None))
+    want = sorted((t, x, y) for _, t, x, y, _ in pts if _brute_inside(x, y, corners) or _brute_dist(x, y, corners) <= 50 / 111320)
+    got = sorted((r.timestamp, r.longitude, r.latitude) for r in GO.within_fence_buffer(_fixes(spark, pts), fences, 50.0).collect())
+    assert got == want and 300 < len(want) < 700
+
+
 def test_nearest_fence_ties_to_smallest_id(spark):
     extra = [dict(fence_id="aa", farm_id="F1", boundary=SQUARE, fence_type="exclusion", is_active=True)]
     fixes = _fixes(spark, [("a", T0, 0.002, 0.0, None)])
@@ -136,7 +154,6 @@ def test_movement_summary_zero_segments(spark):
 
 
 def test_parallel_cooldown_equals_scan(spark):
-    import random
     rnd = random.Random(5)
     rows = []
     for key, delay in (("a", 30), ("b", 0), ("c", 45)):
