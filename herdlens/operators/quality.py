@@ -326,7 +326,7 @@ def _const(spark, suite: str, rule_id: str, ok: bool) -> DataFrame:
 
 def run_quality_suites(telemetry: DataFrame, entities: DataFrame, alerts: DataFrame, as_of: dt.datetime,
                        good_rate: float = 0.9) -> DataFrame:
-    """Run the telemetry (16 rules), entity (9) and alert (7) suites over whole
+    """Run the telemetry (16 rules), entity (8) and alert (7) suites over whole
     tables. One row per suite with its pass rate and success, and an overall
     row with the share of suites passing, the mean pass rate and advice."""
     spark = telemetry.sparkSession

@@ -2,8 +2,8 @@
 softmax with the best class and its confidence, scoring each distinct
 content once per model version, image preparation and prediction summaries.
 
-Scoring is expressed with Spark's array functions, so it stays inside
-generated code on the executors; only image resizing uses Arrow batches.
+Scoring and image resizing run in NumPy on Arrow batches on the executors;
+everything else is plain column expressions.
 """
 
 from __future__ import annotations
