@@ -214,6 +214,25 @@ def test_spans_that_strict_forms_miss_are_added(spark):
         (400, "phone", "(407) 555-0199"), (401, "email", "ann [at] example [dot] com")}
 
 
+def test_numbers_that_only_look_like_phones_stay(spark):
+    # Made-up phone and order numbers of the same form.
+    r = random.Random(9)
+    number = lambda: f"{r.randrange(200, 999)}-{r.randrange(200, 999)}-{r.randrange(1000, 9999)}"
+    texts = [f"{prose(i, 3)}, call +1-{number()} today" for i in range(300)] + [f"{prose(i, 3)}, order {number()} was sent" for i in range(300)]
+    hidden = [f"{prose(i, 3)}, call {number()} today" for i in range(40)]
+    added = personal_data.find_spans(table(spark, texts + hidden)).where("not strict").collect()
+    assert not [s for s in added if s.id < 600]
+    assert len({s.id for s in added if s.kind == "phone"}) >= 36
+
+
+def test_spans_apart_from_others():
+    r = random.Random(2)
+    for _ in range(2_000):
+        taken, spans = ([("k", s := r.randrange(30), s + r.randrange(1, 9)) for _ in range(r.randrange(6))] for _ in range(2))
+        want = [s for s in spans if not any(t[1] < s[2] and s[1] < t[2] for t in taken)]
+        assert personal_data.apart_from(taken, spans) == want
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up languages: each has its own syllables.
     def say(lang, seed):
