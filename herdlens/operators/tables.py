@@ -94,14 +94,11 @@ def sync_incremental(telemetry: DataFrame, entities: DataFrame, target: DataFram
     ``as_of``, keyed by (timestamp, sensor_id) and never appending a known key.
 
     A key repeated in the source yields one row: the earliest arrival, then the
-    smallest metrics text.
+    smallest metrics text. Known keys are only looked for from the start of the
+    loaded range on; a target partitioned by ``date`` reads just those days.
     """
     end = utc(as_of)
-    if target is not None:
-        micros = target.agg(F.unix_micros(F.max("timestamp"))).first()[0]
-        newest = None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
-    else:
-        newest = None
+    newest = None if target is None else _newest(target)
     start = (newest - dt.timedelta(hours=lookback_hours)) if newest is not None else as_of - dt.timedelta(days=empty_days)
     src = telemetry.filter((F.col("timestamp") >= utc(start)) & (F.col("timestamp") < end) &
                            (F.col("data_quality_score") >= min_quality))
@@ -121,10 +118,21 @@ def sync_incremental(telemetry: DataFrame, entities: DataFrame, target: DataFram
     best = src.groupBy("timestamp", "sensor_id").agg(
         F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("r")).select("r.*")
     if target is not None:
-        best = best.join(target.select("timestamp", "sensor_id"), ["timestamp", "sensor_id"], "left_anti")
+        known = target.filter((F.col("timestamp") >= utc(start)) & (F.col("timestamp") < end))
+        if "date" in target.columns:
+            known = known.filter(F.col("date") >= F.to_date(utc(start)))
+        best = best.join(known.select("timestamp", "sensor_id"), ["timestamp", "sensor_id"], "left_anti")
     return best.select(*cols, utc(as_of).alias("ingestion_timestamp"))
 
 
+def _newest(target: DataFrame) -> dt.datetime | None:
+    """The greatest timestamp of a table; of one partitioned by ``date``, only the last day is read."""
+    if "date" in target.columns:
+        target = target.filter(F.col("date") == F.lit(target.agg(F.max("date")).first()[0]).cast("date"))
+    micros = target.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    return None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
+
+
 def run_sync(spark: SparkSession, telemetry: DataFrame, entities: DataFrame, target_path: str,
              as_of: dt.datetime) -> int:
     """Append the new rows to the day-partitioned target; returns the row count appended."""

@@ -47,7 +47,7 @@ def warehouse_sync(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -
     """First incremental sync into an empty warehouse table: the rows appended."""
     t = Tables(spark, root)
     target = scratch_path(spark, "warehouse")
-    U.run_sync(spark, t.telemetry, t.entities, target, as_of)
+    log.info("rows appended to the warehouse table: %s", U.run_sync(spark, t.telemetry, t.entities, target, as_of))
     return U.read_evolving(spark, target).drop("date")
 
 
