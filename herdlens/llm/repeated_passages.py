@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdlens.llm.banding import broadcast_if_few, is_few
+from herdlens.llm.banding import broadcast_if_few
 from herdlens.llm.word_arrays import mix
 from herdlens.session import cut_lineage
 
@@ -55,15 +55,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeated = (marks.select("key", F.struct("gram", "place").alias("mark"),
                              (F.lag(place).over(same) != place).alias("after"), (F.lead(place).over(same) != place).alias("before"))
                 .where("after or before").groupBy("key").agg(F.collect_set("mark").alias("marks")))
-    suffixes = (named.join(repeated.join(texts, "key").select(F.col("first").alias("id"), "marks"), "id")
+    # Both joins ask for the texts by id in the same form, so that they are shuffled only once.
+    wanted = repeated.join(texts, "key").select(F.col("first").alias("id"), "marks")
+    suffixes = (rows.join(wanted, "id", "left").select("id", F.when(F.col("marks").isNotNull(), F.col("text")).alias("text"), "marks")
                 .mapInArrow(_suffixes, "gram long, id long, place long, around binary"))
     spans = (suffixes.repartitionByRange("gram").sortWithinPartitions("gram", "id", "place")
              .mapInArrow(_repeats, "id long, start int, end int")
              .distinct())
-    spans = cut_lineage(spans)
     found = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    judged = (rows.join(F.broadcast(found) if is_few(spans) else found, "id", "left")
-              .join(broadcast_if_few(cut_lineage(copies)), "id", "left"))
+    judged = rows.join(found, "id", "left").join(broadcast_if_few(cut_lineage(copies)), "id", "left")
     kind = rows.schema["id"].dataType.simpleString()
     return (judged.select("id", "text", F.transform("spans", lambda s: s["start"]).alias("starts"),
                           F.transform("spans", lambda s: s["end"]).alias("ends"), "copied")
@@ -118,23 +118,32 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each mark."""
+    """The bytes of all strings that each mark stands for; rows without text are passed over."""
     for batch in batches:
         for i, (doc, text) in enumerate(zip(*[batch.column(c).to_pylist() for c in ("id", "text")])):
+            if text is None:
+                continue
             padded = np.concatenate([np.zeros(LEFT, np.uint8), np.frombuffer(text.encode(), np.uint8), np.zeros(PASSAGE, np.uint8)])
             marks = batch.column("marks").slice(i, 1).flatten()
             for first in range(0, len(marks), ROWS_AT_ONCE):
                 gram, place = marks.slice(first, ROWS_AT_ONCE).flatten()
                 place = place.to_numpy()
                 at = place >> 16
-                around = padded[at[:, None] + np.arange(WIDTH)]
-                offsets = np.arange(0, around.size + 1, WIDTH, dtype=np.int32)
+                used = _used(place)
+                around = padded[at[:, None] + np.arange(WIDTH)][used]
+                offsets = np.concatenate([[0], np.cumsum(used.sum(axis=1))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [gram, pa.array(np.full(len(at), doc)), pa.array(place),
                      pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(around)])],
                     ["gram", "id", "place", "around"])
 
 
+def _used(place: np.ndarray) -> np.ndarray:
+    """Which of the bytes around each mark belong to a string that it marks, shape (marks, WIDTH)."""
+    low, high = place >> 8 & 255, place & 255
+    return (np.arange(WIDTH) >= low[:, None]) & (np.arange(WIDTH) < high[:, None] + PASSAGE)
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of bytes whose strings start earlier, from suffixes in order of mark, id and place.
 
@@ -147,7 +156,9 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(start, ROWS_AT_ONCE)
             gram, doc, place = (part.column(i).to_numpy() for i in range(3))
             at, low, high = place >> 16, place >> 8 & 255, place & 255
-            one, two = _halves(np.frombuffer(b"".join(part.column(3).to_pylist()), np.uint8).reshape(-1, WIDTH))
+            around = np.zeros((len(place), WIDTH), np.uint8)
+            around[_used(place)] = np.frombuffer(b"".join(part.column(3).to_pylist()), np.uint8)
+            one, two = _halves(around)
             offsets = np.arange(LEFT + 1)
             row, offset = np.nonzero((offsets >= low[:, None]) & (offsets <= high[:, None]))
             strings = [one[row, offset], two[row, offset], doc[row], at[row] + offset - LEFT, gram[row]]
