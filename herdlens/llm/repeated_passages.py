@@ -40,30 +40,27 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sorted. They are range-partitioned by the mark's hash, with splitters that Spark
     samples; equal marks never straddle a boundary. A task sorts its suffixes by their
     first half and only ties by the second, each half being a 64-bit hash. Whole copies
-    of a text are settled by their digest.
+    of a text are settled by their digest and leave no marks.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    named = rows.where("id is not null")
-    digests = named.select("id", F.xxhash64("text").alias("key"), F.md5("text").alias("digest"))
+    digests = rows.where("id is not null").select("id", F.xxhash64("text").alias("key"), F.md5("text").alias("digest"))
     texts = digests.groupBy("digest", "key").agg(F.min("id").alias("first"), F.count("*").alias("times"))
-    copies = (digests.join(texts.where("times > 1"), ["digest", "key"]).where("id <> first").select("id").distinct()
-              .withColumn("copied", F.lit(True)))
-
-    marks = (named.select(F.xxhash64("text").alias("key"), "text")
-             .mapInArrow(_marks, "key long, gram long, place long"))
-    same, place = Window.partitionBy("gram").orderBy("key", "place"), F.struct("key", F.shiftright("place", 16))
-    repeated = (marks.select("key", F.struct("gram", "place").alias("mark"),
-                             (F.lag(place).over(same) != place).alias("after"), (F.lead(place).over(same) != place).alias("before"))
-                .where("after or before").groupBy("key").agg(F.collect_set("mark").alias("marks")))
-    # Both joins ask for the texts by id in the same form, so that they are shuffled only once.
-    wanted = repeated.join(texts, "key").select(F.col("first").alias("id"), "marks")
+    copies = broadcast_if_few(cut_lineage(
+        digests.join(texts.where("times > 1"), ["digest", "key"]).where("id <> first").select("id").distinct()))
+
+    marks = rows.join(copies, "id", "left_anti").mapInArrow(_marks, "id long, gram long, place long")
+    same, place = Window.partitionBy("gram").orderBy("id", "place"), F.struct("id", F.shiftright("place", 16))
+    # The joins ask for the texts by id in the same form, so that they are shuffled only once.
+    wanted = (marks.select("id", F.struct("gram", "place").alias("mark"),
+                           (F.lag(place).over(same) != place).alias("after"), (F.lead(place).over(same) != place).alias("before"))
+              .where("after or before").groupBy("id").agg(F.collect_set("mark").alias("marks")))
     suffixes = (rows.join(wanted, "id", "left").select("id", F.when(F.col("marks").isNotNull(), F.col("text")).alias("text"), "marks")
                 .mapInArrow(_suffixes, "gram long, id long, place long, around binary"))
     spans = (suffixes.repartitionByRange("gram").sortWithinPartitions("gram", "id", "place")
              .mapInArrow(_repeats, "id long, start int, end int")
              .distinct())
     found = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    judged = rows.join(found, "id", "left").join(broadcast_if_few(cut_lineage(copies)), "id", "left")
+    judged = rows.join(found, "id", "left").join(copies.withColumn("copied", F.lit(True)), "id", "left")
     kind = rows.schema["id"].dataType.simpleString()
     return (judged.select("id", "text", F.transform("spans", lambda s: s["start"]).alias("starts"),
                           F.transform("spans", lambda s: s["end"]).alias("ends"), "copied")
@@ -105,15 +102,17 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All marks; ``place`` packs the position with the first and last offset (8 bits each) of the strings it marks."""
     powers, inverses = _powers(BASE, BLOCK), _powers(INVERSE, BLOCK)
     for batch in batches:
-        for key, text in zip(*[c.to_pylist() for c in batch.columns]):
+        for doc, text in zip(*[c.to_pylist() for c in batch.columns]):
+            if doc is None:
+                continue
             data, start = np.frombuffer(text.encode(), np.uint8), 0
             while len(data) - start >= PASSAGE:
                 at, hashes, first, last = marked(data[start:start + BLOCK], powers, inverses)
                 more = start + BLOCK < len(data)  # then the last mark may go on in the next block
                 n = len(at) - more
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, key)), pa.array(hashes[:n].view(np.int64)),
-                     pa.array((at + start << 16 | first - at + LEFT << 8 | last - at + LEFT)[:n])], ["key", "gram", "place"])
+                    [pa.array(np.full(n, doc, np.int64)), pa.array(hashes[:n].view(np.int64)),
+                     pa.array((at + start << 16 | first - at + LEFT << 8 | last - at + LEFT)[:n])], ["id", "gram", "place"])
                 start = start + int(first[-1]) if more else len(data)
 
 
