@@ -43,7 +43,7 @@ def classify_pictures(images: DataFrame, model: LinearModel) -> DataFrame:
                 ["image_id", "error", "content", "species_id", "confidence"])
 
     error = image_problems(F.col("image"))
-    checked = decode_images(images).select("image_id", error.alias("error"), F.when(error.isNotNull(), F.col("content")).alias("content"),
+    checked = decode_images(images.select("image_id", "content")).select("image_id", error.alias("error"), F.when(error.isNotNull(), F.col("content")).alias("content"),
                                            F.col("image.data").alias("data"))
     failed = F.col("error").isNotNull()
     return (checked.mapInArrow(predict, "image_id string, error string, content binary, species_id int, confidence double")
