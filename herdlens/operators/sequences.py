@@ -18,6 +18,8 @@ task), and the one shuffle the window needs anyway.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ from herdlens.session import cut_lineage
 CHUNK = "__chunk"
 CONTEXT = "__ctx"
 HOT = "__hot"
-DEFAULT_TARGET_ROWS = 2_000_000
+DEFAULT_TARGET_ROWS = 1_000_000
+TASK_ROWS = 250_000  # rows that one task sorts, unless a single key has more
 
 
 def chunked(df: DataFrame, keys: list[str], time_col: str = "timestamp",
@@ -36,16 +39,28 @@ def chunked(df: DataFrame, keys: list[str], time_col: str = "timestamp",
     return _chunked(df, keys, time_col, target_rows)[0]
 
 
-def _chunked(df: DataFrame, keys: list[str], time_col: str, target_rows: int) -> tuple[DataFrame, bool]:
+def _spread(df: DataFrame, part: list[str], total: int) -> DataFrame:
+    """Deal rows to enough tasks that each sorts about ``TASK_ROWS``.
+
+    Tasks are otherwise sized by their compressed bytes, which says little about the memory
+    that a sort of repetitive rows needs. Small inputs are left to the planner.
+    """
+    tasks = math.ceil(total / TASK_ROWS)
+    return df.repartition(tasks, *part) if tasks > df.sparkSession.sparkContext.defaultParallelism else df
+
+
+def _chunked(df: DataFrame, keys: list[str], time_col: str, target_rows: int) -> tuple[DataFrame, bool, int]:
+    """The rows with their chunks, whether any key is hot, and the number of rows."""
     t = F.unix_micros(time_col)
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > target_rows) \
-        .withColumn("__parts", F.ceil(F.col("__n") / F.lit(target_rows)).cast("int"))
-    if stats.isEmpty():
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    most, total = counts.agg(F.max("__n"), F.coalesce(F.sum("__n"), F.lit(0))).first()
+    if not total or most <= target_rows:
         # The common case: no key needs splitting, so no chunk lookup is joined.
-        return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False)), False
+        return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False)), False, total
+    stats = counts.filter(F.col("__n") > target_rows).withColumn("__parts", F.ceil(F.col("__n") / F.lit(target_rows)).cast("int"))
     # Every hot key has more than target_rows rows, so there are fewer than
     # total_rows / target_rows of them, and fewer than twice as many cuts: with
-    # the default two million, a trillion-row input has under a million cuts.
+    # the default million, a trillion-row input has under two million cuts.
     # That bound, not a size estimate, is why this side is broadcast.
     stats = cut_lineage(stats)
     most = stats.agg(F.max("__parts")).first()[0]
@@ -57,7 +72,7 @@ def _chunked(df: DataFrame, keys: list[str], time_col: str, target_rows: int) ->
         lambda i: F.get("__all", F.floor(i * F.lit(most) / F.col("__parts")).cast("int") - 1)).alias("__cuts")))
     chunk = F.when(~F.col(HOT), 0).when(t.isNull(), -1).otherwise(F.size(F.filter("__cuts", lambda cut: cut < t)))
     out = _join_hot(df, cuts.withColumn(HOT, F.lit(True)), keys, "left").withColumn(HOT, F.coalesce(HOT, F.lit(False)))
-    return out.withColumn(CHUNK, chunk.cast("long")).select(*df.columns, CHUNK, HOT), True
+    return out.withColumn(CHUNK, chunk.cast("long")).select(*df.columns, CHUNK, HOT), True, total
 
 
 def _join_hot(df: DataFrame, hot: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -77,11 +92,11 @@ def with_context(df: DataFrame, keys: list[str], order: list[Column], lookback:
 
     ``order`` lists plain ascending expressions (NULLs first), led by the time column.
     """
-    c, any_hot = _chunked(df, keys, time_col, target_rows)
+    c, any_hot, total = _chunked(df, keys, time_col, target_rows)
     c = c.withColumn(CONTEXT, F.lit(False))
     if not any_hot:
         # No key needs splitting: every key is one chunk with no context.
-        return c.drop(HOT)
+        return _spread(c.drop(HOT), keys, total)
     part = [*keys, CHUNK]
     # Tails: the last ``lookback`` rows of every chunk of a hot key. The
     # filter on row_number becomes a group limit applied before the shuffle.
@@ -105,7 +120,7 @@ def with_context(df: DataFrame, keys: list[str], order: list[Column], lookback:
         cond = cond & F.col(k).eqNullSafe(F.col(f"__w_{k}"))
     ctx = tails.join(wanted, cond).filter(F.col(CHUNK) < F.col("__target")) \
         .withColumn(CHUNK, F.col("__target")).withColumn(CONTEXT, F.lit(True))
-    return c.unionByName(ctx.select(*c.columns)).drop(HOT)
+    return _spread(c.unionByName(ctx.select(*c.columns)).drop(HOT), part, total)
 
 
 def partition_keys(keys: list[str]) -> list[str]:
@@ -127,12 +142,12 @@ def global_rank(df: DataFrame, keys: list[str], order: list[Column], time_col: s
     rank), computed per time chunk plus the row count of the key's earlier
     chunks, so a hot key is ranked by many tasks. ``order`` must lead with
     ``time_col`` (ascending, NULLs first)."""
-    c, any_hot = _chunked(df, keys, time_col, target_rows)
+    c, any_hot, total = _chunked(df, keys, time_col, target_rows)
     if not any_hot:
-        return df.withColumn(out, F.rank().over(Window.partitionBy(*keys).orderBy(*order)))
+        return _spread(df, keys, total).withColumn(out, F.rank().over(Window.partitionBy(*keys).orderBy(*order)))
     c = c.drop(HOT)
     part = [*keys, CHUNK]
-    local = c.withColumn("__r", F.rank().over(Window.partitionBy(*part).orderBy(*order)))
+    local = _spread(c, part, total).withColumn("__r", F.rank().over(Window.partitionBy(*part).orderBy(*order)))
     sizes = c.groupBy(*part).agg(F.count(F.lit(1)).alias("__size"))
     before = sizes.withColumn("__before", F.coalesce(F.sum("__size").over(
         Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))) \
@@ -150,12 +165,12 @@ def global_row_number(df: DataFrame, keys: list[str], order: list[Column], time_
     """Add ``out`` = 0-based row_number of each row within its key by ``order``,
     per time chunk plus the earlier chunks' counts (rows equal in ``order`` get
     distinct, arbitrary positions)."""
-    c, any_hot = _chunked(df, keys, time_col, target_rows)
+    c, any_hot, total = _chunked(df, keys, time_col, target_rows)
     if not any_hot:
-        return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
+        return _spread(df, keys, total).withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
     c = c.drop(HOT)
     part = [*keys, CHUNK]
-    local = c.withColumn("__r", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    local = _spread(c, part, total).withColumn("__r", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
     sizes = c.groupBy(*part).agg(F.count(F.lit(1)).alias("__size"))
     before = sizes.withColumn("__before", F.coalesce(F.sum("__size").over(
         Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))) \
@@ -172,10 +187,10 @@ def running_max(df: DataFrame, keys: list[str], order: list[Column], time_col: s
                 target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Add ``out`` = the greatest ``value`` of the key's rows up to this one by ``order``,
     per time chunk plus the greatest of the earlier chunks."""
-    c, any_hot = _chunked(df, keys, time_col, target_rows)
+    c, any_hot, total = _chunked(df, keys, time_col, target_rows)
     c = c.drop(HOT).withColumn("__value", value)
     part = [*keys, CHUNK]
-    local = c.withColumn(out, F.max("__value").over(
+    local = _spread(c, part if any_hot else keys, total).withColumn(out, F.max("__value").over(
         Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     if not any_hot:
         return local.drop("__value", CHUNK)

@@ -69,3 +69,13 @@ def test_global_rank_equals_plain_rank(spark):
     got_df = Q.global_rank(df, ["k"], order, "timestamp", "r", target_rows=40)
     got = sorted((tuple(r) for r in got_df.select("k", "timestamp", "sensor_id", "v", "r").collect()), key=key)
     assert [g[-1] for g in got] == [w[-1] for w in want] and got == want
+
+
+def test_rows_of_many_keys_are_dealt_to_enough_tasks(spark, monkeypatch):
+    monkeypatch.setattr(Q, "TASK_ROWS", 50)
+    rows = spark.range(5_000).select((F.col("id") % 500).alias("k"), F.timestamp_seconds("id").alias("timestamp"))
+    ordered = Q.with_context(rows, ["k"], [F.col("timestamp")], lookback=1)
+    w = Window.partitionBy(*Q.partition_keys(["k"])).orderBy(*Q.context_order([F.col("timestamp")]))
+    placed = Q.real_rows(ordered.withColumn("before", F.lag("timestamp").over(w))).groupBy(F.spark_partition_id()).count()
+    sizes = [r["count"] for r in placed.collect()]
+    assert sum(sizes) == 5_000 and len(sizes) > 50 and max(sizes) < 500
