@@ -161,6 +161,29 @@ def arrival_time(flags: Column | str = "processing_flags") -> Column:
     return parse_doc(flags, ["ingested_at"])["ingested_at"].try_cast("timestamp")
 
 
+def _distinct_rows(df: DataFrame) -> DataFrame:
+    """``distinct_rows``: the number of different rows, told apart by 128 bits of hashes and by which cells are NULL.
+
+    Only these are grouped and shuffled, so a task's memory doesn't depend on how wide rows are.
+    """
+    # Hashes pass over NULL, so equal values in different columns need the second part.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
+    marks = df.select(F.xxhash64(*df.columns).alias("a"), F.xxhash64(F.lit(1), *df.columns, nulls).alias("b"))
+    return marks.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+
+
+def _rows_in_order(df: DataFrame, arrival: Column | None, key: str) -> DataFrame:
+    """``ok``: rows whose rank within their key is the same by arrival as by time; those without an arrival are never in order."""
+    if arrival is None:
+        return df.sparkSession.range(1).select(F.lit(0).cast("long").alias("ok"))
+    has = df.select(key, "timestamp", "sensor_id", arrival.alias("__arr")).filter(F.col("__arr").isNotNull())
+    # Both ranks are computed per time chunk plus earlier chunks' counts, so
+    # a very busy entity is ranked by many tasks.
+    by_arrival = global_rank(has, [key], [F.col("__arr"), F.col("timestamp"), F.col("sensor_id")], "__arr", "__ra")
+    ranked = global_rank(by_arrival, [key], [F.col("timestamp"), F.col("sensor_id"), F.col("__arr")], "timestamp", "__rt")
+    return ranked.agg(F.count_if(F.col("__ra") == F.col("__rt")).alias("ok"))
+
+
 def quality_scorecard(df: DataFrame, as_of: dt.datetime, arrival: Column | None = None,
                       key: str = "entity_id") -> DataFrame:
     """Weighted quality score: .25 completeness + .2 accuracy + .2 consistency +
@@ -168,35 +191,20 @@ def quality_scorecard(df: DataFrame, as_of: dt.datetime, arrival: Column | None
     cols = df.columns
     ncols = len(cols)
     lon, lat = point_lon("location"), point_lat("location")
-    if arrival is not None:
-        witharr = df.withColumn("__arr", arrival)
-        has = witharr.filter(F.col("__arr").isNotNull())
-        # Both ranks are computed per time chunk plus earlier chunks' counts, so
-        # a very busy entity is ranked by many tasks.
-        by_arrival = global_rank(has, [key], [F.col("__arr"), F.col("timestamp"), F.col("sensor_id")], "__arr", "__ra")
-        ranked = global_rank(by_arrival, [key], [F.col("timestamp"), F.col("sensor_id"), F.col("__arr")],
-                             "timestamp", "__rt")
-        flagged = ranked.withColumn("__ok", F.col("__ra") == F.col("__rt")).drop("__ra", "__rt", "__arr")
-        # Rows without an arrival time are never in order; they still count everywhere else.
-        base = flagged.unionByName(witharr.filter(F.col("__arr").isNull()).drop("__arr").withColumn("__ok", F.lit(False)))
-    else:
-        base = df.withColumn("__ok", F.lit(False))
     nonnull = sum(F.count(F.col(c)) for c in cols)
-    g = base.agg(
+    g = df.agg(
         F.count(F.lit(1)).alias("n"),
         nonnull.alias("cells"),
         F.count_if((F.col("temperature") >= -10) & (F.col("temperature") <= 50)).alias("a1"),
         F.count_if((F.col("battery_level") >= 0) & (F.col("battery_level") <= 100)).alias("a2"),
         F.count_if((lat >= -90) & (lat <= 90)).alias("a3"),
         F.count_if((lon >= -180) & (lon <= 180)).alias("a4"),
-        F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("distinct_rows"),
         F.count_if(utc(as_of) - F.col("timestamp") <= F.expr("INTERVAL 30 MINUTES"))
         .alias("fresh"),
         F.count("timestamp").alias("v1"), F.count("sensor_id").alias("v2"), F.count("entity_id").alias("v3"),
         F.count_if(F.col("timestamp").isNull() | F.col("sensor_id").isNull() | F.col("entity_id").isNull())
         .alias("null_keys"),
-        F.count_if("__ok").alias("ok"),
-    )
+    ).crossJoin(_distinct_rows(df)).crossJoin(_rows_in_order(df, arrival, key))
     n = F.col("n").cast("double")
     empty = F.col("n") == 0
 

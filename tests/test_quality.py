@@ -41,6 +41,14 @@ def test_scorecard_empty_and_duplicates(spark):
     assert card["accuracy"] == pytest.approx(1.0) and card["consistency"] == pytest.approx(0.75)
 
 
+def test_scorecard_groups_hashes_instead_of_whole_rows(spark):
+    rows = telemetry_rows(spark, [dict(sensor_id="s"), dict(entity_id="s"), dict(entity_id="s"), dict(temperature=0.0), dict(temperature=-0.0)])
+    card = Q.quality_scorecard(rows, dt.datetime(2024, 4, 1), arrival=Q.arrival_time("processing_flags"))
+    assert card.first()["duplicate_pct"] == pytest.approx(40.0)
+    shuffled = [line for line in card._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert not any("struct(" in line for line in shuffled)
+
+
 def test_validate_records_and_fences(spark):
     ents = entity_rows(spark, [
         dict(id="a", external_id="x", farm_id="F", entity_type="livestock",
