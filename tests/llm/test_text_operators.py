@@ -225,6 +225,13 @@ def test_numbers_that_only_look_like_phones_stay(spark):
     assert len({s.id for s in added if s.kind == "phone"}) >= 36
 
 
+def test_every_strict_span_is_an_example(spark):
+    # Made-up addresses; each can be hidden in three ways.
+    texts = [f"mail {'abcdefghij'[i % 10]}{i}@example.com today" for i in range(6_000)]
+    rows = table(spark, texts).select("text")
+    assert personal_data._hidden_examples(rows).count() == 3 * len(texts)
+
+
 def test_spans_apart_from_others():
     r = random.Random(2)
     for _ in range(2_000):
