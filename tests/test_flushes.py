@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,3 +53,12 @@ def test_late_readings_of_a_closed_window_are_dropped(spark):
         flushes.start_count_flushes(stream, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
     got = flushes.all_groups(spark, f"{folder}/out", f"{folder}/checkpoint").collect()
     assert sorted((r.window_start, r.reading_count) for r in got) == [(T0, 1), (T0 + dt.timedelta(seconds=900), 2)]
+
+
+def test_small_groups_are_cheap():
+    reading = (0, "s", "t", 0, 1, 60.0, None, 38.5, None, 0.9, True)
+    assert flushes.group_metrics([reading, reading]) == (2, 60.0, 0.0, 38.5, None, 0.9, 2)
+    start = time.process_time()
+    for _ in range(2_000):
+        flushes.group_metrics([reading] * 10)
+    assert time.process_time() - start < 1  # a data frame for each group takes several times as long
