@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from herdlens.operators.sequences import context_order, partition_keys, real_rows, with_context
+from herdlens.session import cut_lineage
 
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 READING_ORDER = ["timestamp", "sensor_id", "topic", "kafka_partition", "kafka_offset"]
@@ -87,14 +88,16 @@ def outliers(values: DataFrame, earlier: DataFrame | None = None, history: int =
 def inactivity_anomalies(readings: DataFrame) -> DataFrame:
     """prolonged_inactivity (high) whenever the last 5 non-NULL activity values,
     the current one included, are all below 1."""
-    r = readings.filter(F.col("activity_level").isNotNull())
+    carry = [c for c in CARRY + ["sensor_id"] if c in readings.columns]
+    needed = dict.fromkeys([*READING_ORDER, "entity_id", *carry, "activity_level"])
+    # Stored first: rows are counted before they are dealt out, and both would parse every message.
+    r = cut_lineage(readings.filter(F.col("activity_level").isNotNull()).select(*needed))
     order = [F.col(c) for c in READING_ORDER]
     ctx = with_context(r, ["entity_id"], order, lookback=INACTIVE_RUN - 1)
     w = Window.partitionBy(*partition_keys(["entity_id"])).orderBy(*context_order(order)) \
         .rowsBetween(-(INACTIVE_RUN - 1), 0)
     r = real_rows(ctx.select("*", F.count("activity_level").over(w).alias("__n"),
                              F.max("activity_level").over(w).alias("__max")))
-    carry = [c for c in CARRY + ["sensor_id"] if c in readings.columns]
     return r.filter((F.col("__n") == INACTIVE_RUN) & (F.col("__max") < INACTIVE_BELOW)).select(
         *MESSAGE_KEY, "entity_id", "timestamp", *carry, "activity_level",
         F.lit("prolonged_inactivity").alias("anomaly_type"), F.lit("high").alias("severity"))
