@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from herdlens.operators import sequences as Q
+from herdlens.operators.features import lag_features
 
 
 def _data(spark):
@@ -79,3 +80,17 @@ def test_rows_of_many_keys_are_dealt_to_enough_tasks(spark, monkeypatch):
     placed = Q.real_rows(ordered.withColumn("before", F.lag("timestamp").over(w))).groupBy(F.spark_partition_id()).count()
     sizes = [r["count"] for r in placed.collect()]
     assert sum(sizes) == 5_000 and len(sizes) > 50 and max(sizes) < 500
+
+
+def test_lag_features_do_not_depend_on_how_rows_are_dealt(spark, monkeypatch):
+    i = F.col("id")
+    rows = spark.range(2_000).select((i % 90).cast("string").alias("entity_id"), F.timestamp_seconds(i).alias("timestamp"), F.lit("s").alias("sensor_id"),
+                                     *[(i * k % 17).cast("double").alias(c) for k, c in enumerate(["heart_rate", "activity_level", "temperature", "step_count"], 3)])
+
+    def features():
+        return sorted((r.entity_id, r.timestamp, r.hr_lag_4, r.hr_change, r.hr_zscore, r.activity_ratio) for r in lag_features(rows).collect())
+
+    want = [tuple(map(str, r)) for r in features()]
+    monkeypatch.setattr(Q, "TASK_ROWS", 20)
+    assert [tuple(map(str, r)) for r in features()] == want
+    assert lag_features(rows).select(F.spark_partition_id()).distinct().count() > 40
