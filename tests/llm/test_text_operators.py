@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from herdlens.llm import (banding, benchmark_leaks, components, fingerprints, language, near_documents, personal_data,
-                          repeated_lines, repeated_passages, url_filter)
+                          repeated_lines, repeated_passages, url_filter, word_arrays)
 
 ODD_TEXTS = [None, "", " ", "\n\n", "word", "...", "é 漢字 😀", "x" * 30_000, "a b " * 8_000]
 
@@ -68,6 +68,36 @@ def test_links_in_crowded_buckets_are_all_found(spark):
     assert {(r.a, r.b) for r in got} == {(399 - i, i) for i in range(200)}
 
 
+def test_pairs_that_cannot_be_similar_are_never_made(spark):
+    import numpy as np
+    sets = [{10 * i + k for k in range(100)} for i in range(120)]  # neighbours share 90 of 110, the next but one 80 of 120
+    sketches = word_arrays.outlines(np.array([word_arrays.mix(np.array([e], np.uint64))[0] for s in sets for e in sorted(s)]),
+                                    np.repeat(np.arange(120), 100), 120)
+    outlines = spark.createDataFrame([(i, 100, row.tolist()) for i, row in enumerate(sketches)], "key long, size long, outline array<long>")
+    shared = banding.shared_buckets(spark.range(120).select(F.col("id").alias("key"), F.array(F.lit(1).cast("long")).alias("bands")))
+    compared = []
+
+    def none_similar(pairs):
+        compared.append({(r.a, r.b) for r in pairs.collect()})
+        return pairs.where("false")
+
+    banding.links_in_buckets(shared, none_similar, outlines, 0.8).collect()
+    assert {(i + 1, i) for i in range(119)} <= compared[0] | compared[1]
+    assert len(compared[1]) < 500
+
+
+def test_line_similarity_is_exact():
+    import pyarrow as pa
+    lines = [prose(i, 30) for i in range(5)] + ["é 漢字 😀 ab", "漢", "", "abcde", "aaaaaaaaaa"]
+    others = [edited(lines[0], [3]), lines[1], *lines[3:5], lines[2], "é 漢字 😀 abc", "漢", "", "abcdef", "aaaaab"]
+
+    def runs(line):
+        return {line[i:i + 5] for i in range(max(1, len(line) - 4))}
+
+    got = repeated_lines._jaccard(pa.array(lines), pa.array(others))
+    assert got.tolist() == [len(runs(a) & runs(b)) / len(runs(a) | runs(b)) for a, b in zip(lines, others)]
+
+
 def test_a_line_repeated_often_does_not_hide_a_near_copy(spark):
     base = [prose(i, 200) for i in range(20)]
     copies = [f"{text} {' '.join([prose(100 + i, 10)] * 50)}" for i, text in enumerate(base)]
