@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from herdlens.llm import (banding, benchmark_leaks, components, fingerprints, language, near_documents, personal_data,
                           repeated_lines, repeated_passages, url_filter, word_arrays)
+from herdlens.session import estimated_bytes
 
 ODD_TEXTS = [None, "", " ", "\n\n", "word", "...", "é 漢字 😀", "x" * 30_000, "a b " * 8_000]
 
@@ -39,6 +40,14 @@ def test_components_of_paths_stars_and_loops(spark):
     assert components.components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_size_estimates_stay_small_over_many_passes(spark):
+    r = random.Random(2)
+    order = r.sample(range(300), 300)
+    got = components.components(spark.createDataFrame(list(zip(order, order[1:])), "a long, b long"))
+    assert estimated_bytes(got) < 1_000_000
+    assert {x.root for x in got.collect()} == {0}
+
+
 def test_near_copies_share_a_class(spark):
     base = [prose(i, 200) for i in range(30)]
     copies = [edited(base[i], [50]) for i in range(10)] + [base[3]] + [edited(base[20], range(0, 200, 6))]
