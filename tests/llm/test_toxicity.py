@@ -67,3 +67,15 @@ def test_threshold_lies_in_the_widest_gap():
     answers, toxic = np.array([0.0, 1.0, 5.0, 6.0]), np.array([False, False, True, True])
     assert toxicity.threshold(answers, toxic, np.ones(4)) == 3.0
     assert toxicity.threshold(answers, np.zeros(4, bool), np.ones(4)) == 0.0
+
+
+def test_words_that_few_texts_hold_are_learned_from_all_of_them(spark, rows):
+    r = random.Random(7)
+    rare = [(1000 + i, f"{text(r, 'xx', 0)} {'plumfizzle' if i % 2 else 'meadow'}", "xx", "clash", i % 2) for i in range(600)]
+    docs = spark.createDataFrame(rows + rare, SCHEMA).coalesce(2)
+    model = toxicity.train(toxicity.labelled_texts(docs, docs), start_texts=300)
+    held = [(i, text(r, "xx", 0) + (" plumfizzle" if i % 2 else " meadow"), "xx", "clash", i % 2) for i in range(100)]
+    got = toxicity.score_texts(spark.createDataFrame(held, SCHEMA), model).collect()
+    assert np.mean([x.toxic == x.id % 2 for x in got]) > 0.95
+    many = spark.range(6_000).selectExpr("id doc_id", "string(id) text", "'xx' lang", "int(id % 2) toxic")
+    assert toxicity.labelled_texts(many, many).count() == 6_000
