@@ -59,3 +59,11 @@ def test_compaction_keeps_rows(spark):
         spark, path, dt.datetime(2024, 4, 1), staging=scratch_path(spark, "compact-stage")).collect()}
     assert counts == {1: 6, 2: 6}
     assert sorted(spark.read.parquet(path).collect()) == before
+
+
+def test_small_output_of_many_partitions_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(40_000).select((F.col("id") % 200).alias("part"), F.xxhash64("id").alias("value"))
+    U.write_partitioned(rows, str(tmp_path / "out"), ["part"], ["value"])
+    files = list((tmp_path / "out").glob("part=*/*.parquet"))
+    assert len(files) == 200 and len({f.name.split("-")[1] for f in files}) > 1
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 40_000
