@@ -95,6 +95,31 @@ def test_pairs_that_cannot_be_similar_are_never_made(spark):
     assert len(compared[1]) < 500
 
 
+def test_first_pairs_that_cannot_be_similar_are_never_fetched(spark):
+    shared = banding.shared_buckets(spark.range(40).select(F.col("id").alias("key"), F.array(F.lit(1).cast("long")).alias("bands")))
+    bits = F.when(F.col("id") < 2, F.lit(0)).otherwise(F.xxhash64("id"))
+    outlines = spark.range(40).select(F.col("id").alias("key"), F.lit(20).cast("long").alias("size"),
+                                      F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.when(i == 0, bits).otherwise(bits * 0)).alias("outline"))
+    fetched = []
+
+    def similar(pairs):
+        fetched.extend(tuple(r) for r in pairs.collect())
+        return pairs
+
+    banding.links_in_buckets(shared, similar, outlines, 0.8).collect()
+    assert set(fetched) <= {(1, 0)}
+
+
+def test_many_pairs_of_few_sets_are_compared_like_few_pairs(spark):
+    sets = near_documents.cut_lineage(spark.range(12).select(F.col("id").alias("key"), F.sequence(F.lit(1), 10 + F.col("id")).alias("shingles")))
+    all_pairs = near_documents.cut_lineage(sets.select(F.col("key").alias("a")).crossJoin(sets.select(F.col("key").alias("b"))).where("a > b"))
+    few = near_documents.cut_lineage(all_pairs.where("a - b < 3"))
+    assert near_documents._is_crowded(sets, all_pairs) and not near_documents._is_crowded(sets, few)
+    for pairs in (all_pairs, few):
+        expected = {(r.a, r.b) for r in pairs.collect() if (10 + r.b) / (10 + r.a) >= 0.8}
+        assert {(r.a, r.b) for r in near_documents._similar(sets, pairs, 0.8).collect()} == expected
+
+
 def test_line_similarity_is_exact():
     import pyarrow as pa
     lines = [prose(i, 30) for i in range(5)] + ["é 漢字 😀 ab", "漢", "", "abcde", "aaaaaaaaaa"]
